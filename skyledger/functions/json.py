@@ -8,8 +8,8 @@ every value, so all of this stays in built-in, code-generated expressions:
 * ``try_parse_json`` rejects single quotes, ``NaN`` and duplicate keys, but
   stops after the first value. Parsing the text wrapped in ``[`` ``]`` and
   requiring exactly one element also rejects trailing text.
-* ``schema_of_variant`` on one field names its JSON type, which decides
-  whether the value fits the declared column.
+* The first character of a member's own JSON text names its JSON type,
+  which decides whether the value fits the declared column.
 """
 
 from __future__ import annotations
@@ -29,9 +29,8 @@ NULL, STRING, INTEGER, NUMBER, BOOLEAN, ARRAY, OBJECT = (
     "object",
 )
 
-# Variant type names of whole numbers (a decimal of scale 0 is one too).
-_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-_INTEGRAL_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\)|VOID)>$"
+# JSON text of an array whose elements are all integers or null.
+_INTEGER_ARRAY = r"^\[((-?[0-9]+|null)(,(-?[0-9]+|null))*)?\]$"
 
 
 def utf8_text(binary: Column | str) -> Column:
@@ -64,17 +63,24 @@ def member(doc: Column, name: str) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """The JSON type of a VARIANT value, or null when the value is missing."""
-    schema = F.schema_of_variant(value)
+    """The JSON type of a VARIANT value, or null when the value is missing.
+
+    Read from the first character of the value's own JSON text, which for a
+    scalar is a few bytes: a quote, ``t``/``f``, ``n``, a bracket, a brace,
+    or a number (an integer when it is only digits). A number written with a
+    zero fraction, such as ``1.0``, is held as a whole decimal and counts as
+    an integer.
+    """
+    text = F.to_json(value)
+    first = F.substring(text, 1, 1)
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", F.lit(NULL))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema.rlike(_INTEGRAL), F.lit(INTEGER))
-        .when(schema.rlike(r"^(DECIMAL|DOUBLE|FLOAT)"), F.lit(NUMBER))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .otherwise(F.lit(OBJECT))
+        F.when(first == '"', F.lit(STRING))
+        .when(first.isin("t", "f"), F.lit(BOOLEAN))
+        .when(first == "n", F.lit(NULL))
+        .when(first == "[", F.lit(ARRAY))
+        .when(first == "{", F.lit(OBJECT))
+        .when(text.rlike(r"^-?[0-9]+$"), F.lit(INTEGER))
+        .when(text.isNotNull(), F.lit(NUMBER))
     )
 
 
@@ -101,7 +107,7 @@ def as_boolean(value: Column, kind: Column) -> Column:
 def as_int_array(value: Column) -> Column:
     """A JSON array of integers as ``array<int>``; null for anything else."""
     return F.when(
-        F.schema_of_variant(value).rlike(_INTEGRAL_ARRAY),
+        F.to_json(value).rlike(_INTEGER_ARRAY),
         F.try_variant_get(value, "$", "array<int>"),
     )
 

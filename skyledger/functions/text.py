@@ -38,15 +38,13 @@ def coerce_measure(value: Column) -> tuple[Column, Column]:
     fine; anything else gives null and is bad.
     """
     kind = J.json_kind(value)
-    text = J.as_string(value, kind)
-    numeric_text = is_numeric_text(text)
-    number = (
-        F.when(kind.isin(J.INTEGER, J.NUMBER), F.try_variant_get(value, "$", "double"))
-        .when((kind == J.STRING) & numeric_text, strip_white(text).try_cast("double"))
-    )
-    bad = kind.isNotNull() & (kind != J.NULL) & ~kind.isin(J.INTEGER, J.NUMBER) & ~(
-        (kind == J.STRING) & F.coalesce(numeric_text, F.lit(False))
+    is_number = kind.isin(J.INTEGER, J.NUMBER)
+    text = F.when(kind == J.STRING, F.variant_get(value, "$", "string"))
+    numeric_text = F.coalesce(is_numeric_text(text), F.lit(False))
+    number = F.when(is_number, F.try_variant_get(value, "$", "double")).when(
+        numeric_text, strip_white(text).try_cast("double")
     )
+    bad = F.coalesce(~kind.isin(J.NULL, J.INTEGER, J.NUMBER) & ~numeric_text, F.lit(False))
     return number, bad
 
 

@@ -45,9 +45,22 @@ def read_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, table_path(tables_dir, STORED_TABLE))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing JSON text is CPU-bound; a small input held in one Parquet row
+    group would otherwise run in a single task. A large input already scans
+    in many tasks and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     """Topic records landed as Parquet with the Kafka source's columns."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path))
 
 
 def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,7 +69,7 @@ def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFra
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Landed API responses: one row per fetch with its status and body."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    return spread(spark.read.schema(SNAPSHOT_SCHEMA).parquet(path))
 
 
 def read_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
