@@ -9,6 +9,8 @@ would be stored, so the valid rows and the quarantine come from one pass.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ MALFORMED, NOT_OBJECT, BAD_NUMBER, NULL_KEY, TOO_LONG, OUT_OF_RANGE = (
     "out_of_range",
 )
 
+_METRIC_IDS = itertools.count()
+
 # Arrival order of topic records.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -142,7 +146,7 @@ def classify_states(records: DataFrame) -> DataFrame:
         .when(too_long, F.lit(TOO_LONG))
         .when(out_of_range, F.lit(OUT_OF_RANGE))
     )
-    return staged.select(
+    classified = staged.select(
         *records.columns,
         TEXT,
         *[
@@ -151,6 +155,34 @@ def classify_states(records: DataFrame) -> DataFrame:
         ],
         reason.alias(REASON),
     )
+    return with_quality_metrics(classified)
+
+
+def with_quality_metrics(classified: DataFrame) -> DataFrame:
+    """Observe record and reject counts as the classified rows flow past.
+
+    The counts reach query listeners (and a stream's progress reports)
+    without a second pass. The metrics node also keeps later filters on the
+    reason above it: the optimizer does not push predicates through observed
+    metrics, so the decoding is computed once per record instead of being
+    copied into every filter.
+    """
+    name = f"state_quality_{next(_METRIC_IDS)}"
+    return classified.observe(
+        name,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
+    )
+
+
+def valid_states(classified: DataFrame) -> DataFrame:
+    """Records that may be stored."""
+    return classified.where(F.col(REASON).isNull())
+
+
+def rejected_states(classified: DataFrame) -> DataFrame:
+    """Records that may not be stored, as the quarantine keeps them."""
+    return quarantine_rows(classified.where(F.col(REASON).isNotNull()))
 
 
 STATUS, VALID, REJECTED = "status", "valid", "rejected"
