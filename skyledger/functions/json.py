@@ -119,7 +119,11 @@ def typed_member(doc: Column, name: str, data_type: T.DataType) -> Column:
     columns (numeric text gives null), whole numbers for integer columns,
     strings for text, ``true``/``false`` for booleans.
     """
-    value = member(doc, name)
+    return typed_value(member(doc, name), data_type)
+
+
+def typed_value(value: Column, data_type: T.DataType) -> Column:
+    """A VARIANT value when its JSON type fits ``data_type``, else null."""
     kind = json_kind(value)
     if isinstance(data_type, T.StringType):
         return as_string(value, kind)

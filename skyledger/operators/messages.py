@@ -116,8 +116,9 @@ def _converted_fields(doc: Column) -> tuple[list[Column], Column, Column]:
 def classify_states(records: DataFrame) -> DataFrame:
     """Each record with its rejection ``reason`` (null when it may be stored) and converted fields.
 
-    Output: the record columns, ``text`` and the 17 fields as the stored table
-    types them (position_source as smallint), plus ``reason``.
+    Output: the record columns, ``text``, the 17 fields as the stored table
+    types them (position_source as smallint), ``reason`` and ``event_time``
+    (the message's fetch time, else the record time).
     """
     parsed = parse_records(records)
     doc = F.col(DOC)
@@ -130,6 +131,7 @@ def classify_states(records: DataFrame) -> DataFrame:
         bad.alias("_bad"),
         source_is_integer.alias("_source_is_integer"),
         *fields,
+        event_time(doc, F.col("timestamp")).alias("event_time"),
     )
     too_long = F.lit(False)
     for name, limit in MAX_LENGTHS.items():
@@ -154,6 +156,7 @@ def classify_states(records: DataFrame) -> DataFrame:
             for n in STATE_COLUMNS
         ],
         reason.alias(REASON),
+        F.col("event_time"),
     )
     return with_quality_metrics(classified)
 

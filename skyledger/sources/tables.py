@@ -24,6 +24,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob matching table ``name`` whether it is one file or a folder of files.
+
+    Streaming file sources take a folder or a glob, never a single file.
+    """
+    return f"{table_path(tables_dir, name)}*"
+
+
 def read_parquet_history(spark: SparkSession, pattern: str) -> DataFrame:
     """Scan the Parquet archive of state vectors by path or glob pattern.
 
