@@ -327,3 +327,35 @@ def start_closed_windows_to_parquet(records: DataFrame, run: StreamRun):
         .option("checkpointLocation", run.checkpoint)
     )
     return _trigger(writer, run).start()
+
+
+def window_trace(records: DataFrame, run: StreamRun) -> DataFrame:
+    """Replay records through the windowed statistics and trace each micro-batch.
+
+    Returns every window row each micro-batch emitted (update mode), with
+    that batch's input rows, the rows the watermark dropped as late and the
+    watermark in force. Progress reports are one small row per micro-batch.
+    """
+    spark = records.sparkSession
+    result = windowed_country_stats(narrow_stream(records))
+    query = run_updates(result, run)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    progress = []
+    for p in query.recentProgress:
+        operators = p.get("stateOperators") or [{}]
+        progress.append(
+            (
+                int(p["batchId"]),
+                int(p.get("numInputRows", 0)),
+                int(operators[0].get("numRowsDroppedByWatermark", 0)),
+                (p.get("eventTime") or {}).get("watermark"),
+            )
+        )
+    trace = spark.createDataFrame(progress, "batch_id long, input_rows long, dropped_late long, watermark string")
+    emitted = spark.read.parquet(run.output)
+    return emitted.join(F.broadcast(trace), BATCH, "right").select(
+        BATCH, "input_rows", "dropped_late", F.to_timestamp("watermark").alias("watermark"),
+        "window_start", "window_end", COUNTRY, "flight_count", "avg_velocity",
+    )
