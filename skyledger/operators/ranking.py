@@ -5,6 +5,10 @@ into a single task. Here the rows are range-partitioned on the order instead;
 each task numbers its own slice, and a table of per-slice counts (one row per
 partition, so its size is bounded by the partition count) gives each slice
 its starting offset through a broadcast join.
+
+The sliced rows are checkpointed to the shared folder before counting, so
+the counts and the numbered rows come from one materialized placement (two
+independent range shuffles could sample different bounds).
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import ensure_checkpoint_dir
+
 _PART, _MID, _COUNT, _START = "_slice", "_slice_row_id", "_slice_rows", "_slice_start"
 
 
@@ -30,6 +36,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank", partitio
         # Within a partition the id counts up from (partition << 33) in row order.
         .withColumn(_MID, F.monotonically_increasing_id())
     )
+    ensure_checkpoint_dir(spark)
+    sliced = sliced.checkpoint(eager=True)
     counts = sliced.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     starts = counts.select(
         _PART,
