@@ -34,7 +34,7 @@ from skyledger.session import run_dir
 from skyledger.sinks.files import utc_date, write_parquet_by_date
 from skyledger.sources.tables import HISTORY_TABLE, read_history, read_parquet_history, table_path
 
-# Reference instant of the "last hour" questions when no other is given.
+# Instant the "last hour" questions look back from when no other is given.
 DEFAULT_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
