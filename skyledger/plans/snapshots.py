@@ -95,7 +95,8 @@ def export_csv(responses: DataFrame, path: str) -> DataFrame:
     )
     write_csv_by(rows, path, S.EPOCH)
     spark = responses.sparkSession
-    back = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    # Quoted text may hold line breaks (callsigns wrapped in tabs and newlines).
+    back = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
     return back.select(S.EPOCH, "pos", *STATE_COLUMNS, "fetch_time")
 
 

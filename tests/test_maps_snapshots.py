@@ -84,3 +84,27 @@ def test_published_messages(spark, tables):
     got = [(r.snapshot_id, r.pos, json.dumps(json.loads(r.value), sort_keys=True))
            for r in snapshots.publish_snapshot_states(spark, tables).collect()]
     assert Counter(got) == Counter(expected)
+
+
+def test_csv_export_round_trip(spark, tables):
+    seen, expected = set(), []
+    for s, outcome, t, states in B.responses(_read(tables, "snapshots")):
+        if outcome not in ("ok", "empty") or (t, s["body"]) in seen:
+            continue
+        seen.add((t, s["body"]))
+        for p, e in enumerate(states):
+            if e is None or e == []:
+                continue
+            r = B.entry_row(e)
+            if not B.in_box(r, 35, 60, -10, 30):
+                continue
+            vals = []
+            for f, _ in B.FIELDS:
+                v = r[f]
+                if f == "sensors":
+                    v = None if v is None else json.dumps(list(v), separators=(",", ":"))
+                elif isinstance(v, str) and v == "":
+                    v = None
+                vals.append(v)
+            expected.append((t, p, *vals, B.epoch_ts(t)))
+    _assert_equal(snapshots.export_snapshot_csv(spark, tables), expected)
