@@ -222,18 +222,21 @@ def first_arrivals(classified: DataFrame, keep: list[str] | None = None) -> Data
     return first_per_key(flagged, key=STORED_KEY, order=ARRIVAL_ORDER, keep=keep, only_where="_valid")
 
 
-def new_keys_only(rows: DataFrame, stored: DataFrame, prune_by_range: bool = False) -> DataFrame:
+def key_range(rows: DataFrame) -> tuple[int, int] | None:
+    """Smallest and largest time_position of ``rows`` (two scalars), or None when empty."""
+    low, high = rows.agg(F.min("time_position"), F.max("time_position")).first()
+    return None if low is None else (low, high)
+
+
+def new_keys_only(rows: DataFrame, stored: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose (icao24, time_position) is not in ``stored``.
 
-    With ``prune_by_range`` the stored keys are first cut to the rows'
+    With ``bounds`` (see ``key_range``) the stored keys are first cut to that
     time_position range; the bounds reach the stored table's scan as pushed
     filters, so a small batch reads only the matching slice of a large table.
     """
     keys = stored.select(*STORED_KEY)
-    if prune_by_range:
-        bounds = rows.agg(F.min("time_position"), F.max("time_position")).first()
-        if bounds[0] is None:
-            return rows
+    if bounds is not None:
         keys = keys.where(F.col("time_position").between(bounds[0], bounds[1]))
     return rows.join(keys, STORED_KEY, "left_anti")
 

@@ -204,8 +204,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
         .parquet(tables.quarantine)
     )
     valid = M.read_split(spark, staged, M.VALID)
-    first = M.first_arrivals(valid.withColumn(M.REASON, F.lit(None).cast("string")))
-    fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=batch_id), prune_by_range=True)
+    bounds = M.key_range(valid)
+    if bounds is None:
+        valid = valid.limit(0)
+    first = M.first_arrivals(valid)
+    fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=batch_id), bounds)
     rows = fresh.select(*STATE_COLUMNS).withColumn("ingestion_time", F.current_timestamp())
     (
         rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -246,11 +249,12 @@ def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables) -> None
     spark = batch.sparkSession
     ingest_batch(batch, batch_id, tables.ingest)
     staged = f"{tables.ingest.staging}/{BATCH}={batch_id}"
-    valid = M.read_split(spark, staged, M.VALID).withColumn(M.REASON, F.lit(None).cast("string"))
+    valid = M.read_split(spark, staged, M.VALID)
     first = M.first_arrivals(valid, keep=[c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time"])
     earlier = _read_parquet_or_none(spark, tables.analytics)
-    if earlier is not None:
-        first = first.join(earlier.where(F.col(BATCH) != batch_id).select(*STORED_KEY), STORED_KEY, "left_anti")
+    bounds = M.key_range(valid)
+    if earlier is not None and bounds is not None:
+        first = M.new_keys_only(first, earlier.where(F.col(BATCH) != batch_id), bounds)
     rows = first.select(
         *[F.col(c).cast("int").alias(c) if c == "position_source" else F.col(c) for c in STATE_COLUMNS],
         F.col("event_time").alias("fetch_time"),

@@ -115,3 +115,30 @@ def test_late_rows_are_dropped_after_the_watermark_moves(spark, tmp_path):
     assert (3, 0.0, "A") not in emitted
     dropped = {r.batch_id: r.dropped_late for r in trace.select("batch_id", "dropped_late").distinct().collect()}
     assert dropped[3] == 1
+
+
+def test_stream_totals_dedupe_and_fan_out_equal_batch(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        narrow = messages.narrow_state_messages(spark, tables)
+        batch = narrow.groupBy("origin_country").agg(
+            F.count(F.lit(1)).alias("n"), F.max("velocity").alias("m"))
+        want = {r.origin_country: (r.n, r.m) for r in batch.collect()}
+        got = {r.origin_country: (r.total_flights, r.max_velocity)
+               for r in streams.stream_country_totals(spark, tables).collect()}
+        assert got == want
+
+        keys = {(r.icao24, r.time_position) for r in messages.dedupe_state_messages(spark, tables).collect()}
+        streamed = [(r.icao24, r.time_position) for r in streams.stream_dedupe_states(spark, tables).collect()]
+        assert len(streamed) == len(set(streamed)) and set(streamed) == keys
+
+        fanned = streams.stream_fan_out(spark, tables)
+        assert {(r.icao24, r.time_position) for r in fanned.collect()} == keys
+        assert dict(fanned.dtypes)["position_source"] == "int"
+
+
+def test_recent_filter_reaches_the_scan(spark, sf01):
+    from skyledger.plans import history
+
+    plan = history.recent_states_last_hour(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(fetch_time," in plan
