@@ -14,7 +14,7 @@ every value, so all of this stays in built-in, code-generated expressions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,3 +138,74 @@ def typed_value(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         return as_int_array(value)
     raise TypeError(f"no JSON typing for {data_type}")
+
+
+def kind_of_text(text: Column) -> Column:
+    """The JSON type named by a value's own JSON text (see ``json_kind``)."""
+    first = F.substring(text, 1, 1)
+    return (
+        F.when(first == '"', F.lit(STRING))
+        .when(first.isin("t", "f"), F.lit(BOOLEAN))
+        .when(first == "n", F.lit(NULL))
+        .when(first == "[", F.lit(ARRAY))
+        .when(first == "{", F.lit(OBJECT))
+        .when(text.rlike(r"^-?[0-9]+$"), F.lit(INTEGER))
+        .when(text.isNotNull(), F.lit(NUMBER))
+    )
+
+
+class Members:
+    """Staged columns of a document's members, each computed once per row.
+
+    Spark does not share a subexpression that only appears inside
+    conditional branches, so a member's JSON type written inline would be
+    recomputed by every test on it. ``with_members`` instead materializes,
+    per member, its VARIANT value, its JSON text and its kind as columns in
+    successive projections; later expressions read those columns.
+    """
+
+    def __init__(self, prefix: str, names: list[str]):
+        self.prefix = prefix
+        self.names = list(names)
+
+    def value(self, name: str) -> Column:
+        return F.col(f"{self.prefix}v_{name}")
+
+    def text(self, name: str) -> Column:
+        return F.col(f"{self.prefix}j_{name}")
+
+    def kind(self, name: str) -> Column:
+        return F.col(f"{self.prefix}k_{name}")
+
+    def columns(self) -> list[str]:
+        return [f"{self.prefix}{part}_{n}" for part in ("v", "j", "k") for n in self.names]
+
+    def string(self, name: str) -> Column:
+        return F.when(self.kind(name) == STRING, F.variant_get(self.value(name), "$", "string"))
+
+    def typed(self, name: str, data_type: T.DataType) -> Column:
+        """The member when its JSON type fits ``data_type``, else null (declared-schema typing)."""
+        kind, text = self.kind(name), self.text(name)
+        if isinstance(data_type, T.StringType):
+            return self.string(name)
+        if isinstance(data_type, T.LongType):
+            return F.when(kind == INTEGER, text.try_cast("bigint"))
+        if isinstance(data_type, T.IntegerType):
+            return F.when(kind == INTEGER, text.try_cast("int"))
+        if isinstance(data_type, T.DoubleType):
+            return F.when(kind.isin(INTEGER, NUMBER), text.try_cast("double"))
+        if isinstance(data_type, T.BooleanType):
+            return F.when(kind == BOOLEAN, text == "true")
+        if isinstance(data_type, T.ArrayType):
+            return F.when(text.rlike(_INTEGER_ARRAY), F.try_variant_get(self.value(name), "$", "array<int>"))
+        raise TypeError(f"no JSON typing for {data_type}")
+
+
+def with_members(df: DataFrame, doc: str, names: list[str], prefix: str = "_m") -> tuple[DataFrame, Members]:
+    """Add staged value, JSON text and kind columns for each member in ``names``."""
+    members = Members(prefix, names)
+    d = F.col(doc)
+    values = df.select("*", *[member(d, n).alias(f"{prefix}v_{n}") for n in names])
+    texts = values.select("*", *[F.to_json(members.value(n)).alias(f"{prefix}j_{n}") for n in names])
+    kinds = texts.select("*", *[kind_of_text(members.text(n)).alias(f"{prefix}k_{n}") for n in names])
+    return kinds, members

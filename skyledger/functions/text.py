@@ -84,3 +84,15 @@ def marker_popup(callsign: Column, speed: Column, altitude: Column) -> Column:
         whole_number_text(altitude),
         F.lit(" m"),
     )
+
+
+def coerce_member(members: J.Members, name: str) -> tuple[Column, Column]:
+    """``coerce_measure`` over a staged member (see ``functions.json.with_members``)."""
+    kind = members.kind(name)
+    text = members.string(name)
+    numeric_text = F.coalesce(is_numeric_text(text), F.lit(False))
+    number = F.when(kind.isin(J.INTEGER, J.NUMBER), members.text(name).try_cast("double")).when(
+        numeric_text, strip_white(text).try_cast("double")
+    )
+    bad = F.coalesce(~kind.isin(J.NULL, J.INTEGER, J.NUMBER) & ~numeric_text, F.lit(False))
+    return number, bad

@@ -8,14 +8,19 @@ counts: there is no per-aircraft deduplication.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions import json as J
 from skyledger.functions.text import marker_popup, speed_band
 from skyledger.operators.messages import DOC, json_objects
 from skyledger.schemas import RECORD_ID
 
+_METRIC_IDS = itertools.count()
+
 
 def positioned(records: DataFrame) -> DataFrame:
     """Map messages with numeric, non-zero ``lat`` and ``lon``, under the state field names.
@@ -24,24 +29,23 @@ def positioned(records: DataFrame) -> DataFrame:
     ``latitude``, ``longitude``, ``velocity``, ``baro_altitude`` (JSON
     numbers, else null).
     """
-    objects = json_objects(records)
-    doc = F.col(DOC)
-
-    def number(key: str):
-        value = J.member(doc, key)
-        return J.as_double(value, J.json_kind(value))
-
-    callsign = J.member(doc, "callsign")
-    decoded = objects.select(
+    staged, m = J.with_members(json_objects(records), DOC, ["callsign", "lat", "lon", "speed", "alt"])
+    decoded = staged.select(
         *RECORD_ID,
-        J.as_string(callsign, J.json_kind(callsign)).alias("callsign"),
-        number("lat").alias("latitude"),
-        number("lon").alias("longitude"),
-        number("speed").alias("velocity"),
-        number("alt").alias("baro_altitude"),
+        m.string("callsign").alias("callsign"),
+        m.typed("lat", T.DoubleType()).alias("latitude"),
+        m.typed("lon", T.DoubleType()).alias("longitude"),
+        m.typed("speed", T.DoubleType()).alias("velocity"),
+        m.typed("alt", T.DoubleType()).alias("baro_altitude"),
     )
     # A plain comparison drops nulls too, as the position test requires.
-    return decoded.where((F.col("latitude") != 0) & (F.col("longitude") != 0))
+    has_position = (F.col("latitude") != 0) & (F.col("longitude") != 0)
+    counted = decoded.observe(
+        f"map_positions_{next(_METRIC_IDS)}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.coalesce(has_position, F.lit(False))).alias("positioned"),
+    )
+    return counted.where(has_position)
 
 
 def with_speed_band(df: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions import json as J
-from skyledger.functions.text import clean_callsign, coerce_measure, display_label
+from skyledger.functions.text import clean_callsign, coerce_member, display_label
 from skyledger.operators.dedupe import first_per_key
 from skyledger.schemas import (
     MAX_LENGTHS,
@@ -47,9 +48,21 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``text`` (the value as UTF-8) and ``doc`` (its strict JSON parse, or null)."""
+    """Add ``text`` (the value as UTF-8) and ``doc`` (its strict JSON parse, or null).
+
+    The parse is followed by observed metrics (records, malformed values,
+    JSON objects). Besides reporting input quality, the metrics node keeps
+    later filters on the document from being pushed below the parse, which
+    would parse every value a second time inside the filter.
+    """
     text = J.utf8_text("value")
-    return records.withColumn(TEXT, text).withColumn(DOC, J.parse_strict(F.col(TEXT)))
+    parsed = records.withColumn(TEXT, text).withColumn(DOC, J.parse_strict(F.col(TEXT)))
+    return parsed.observe(
+        f"parsed_records_{next(_METRIC_IDS)}",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col(DOC).isNull()).alias("malformed"),
+        F.count_if(F.coalesce(J.is_object(F.col(DOC)), F.lit(False))).alias("objects"),
+    )
 
 
 def json_objects(records: DataFrame) -> DataFrame:
@@ -57,60 +70,84 @@ def json_objects(records: DataFrame) -> DataFrame:
     return parse_records(records).where(J.is_object(F.col(DOC)))
 
 
+# Members every state conversion reads.
+STATE_MEMBERS = [name for name, _ in STATE_FIELDS] + ["fetch_time"]
+
+
+def staged_members(objects: DataFrame, names: list[str] | None = None) -> tuple[DataFrame, J.Members]:
+    """``objects`` with each member's value, JSON text and kind staged as columns."""
+    return J.with_members(objects, DOC, names or STATE_MEMBERS)
+
+
 def decode_states(objects: DataFrame) -> DataFrame:
     """The 17 declared fields, typed as a declared-schema parse types them."""
-    doc = F.col(DOC)
-    return objects.select(
-        *RECORD_ID, *[J.typed_member(doc, name, dtype).alias(name) for name, dtype in STATE_FIELDS]
-    )
+    staged, m = staged_members(objects, [n for n, _ in STATE_FIELDS])
+    return staged.select(*RECORD_ID, *[m.typed(name, dtype).alias(name) for name, dtype in STATE_FIELDS])
 
 
 def coerce_numerics(objects: DataFrame) -> DataFrame:
     """The seven measures as doubles (numeric text accepted) and a ``bad_number`` flag."""
-    doc = F.col(DOC)
-    converted = [coerce_measure(J.member(doc, m)) for m in MEASURES]
+    staged, m = staged_members(objects, MEASURES)
+    converted = [coerce_member(m, name) for name in MEASURES]
     bad = F.lit(False)
     for _, is_bad in converted:
         bad = bad | is_bad
-    return objects.select(
-        *RECORD_ID, *[num.alias(m) for m, (num, _) in zip(MEASURES, converted)], bad.alias("bad_number")
+    return staged.select(
+        *RECORD_ID, *[num.alias(n) for n, (num, _) in zip(MEASURES, converted)], bad.alias("bad_number")
+    )
+
+
+def narrow_records(records: DataFrame) -> DataFrame:
+    """JSON-object records as aircraft, country, speed (a JSON number) and event time."""
+    staged, m = staged_members(json_objects(records), ["icao24", "origin_country", "velocity", "fetch_time"])
+    return staged.select(
+        *RECORD_ID,
+        m.string("icao24").alias("icao24"),
+        m.string("origin_country").alias("origin_country"),
+        m.typed("velocity", T.DoubleType()).alias("velocity"),
+        member_event_time(m, F.col("timestamp")).alias("event_time"),
     )
 
 
 def callsigns(objects: DataFrame) -> DataFrame:
     """The cleaned callsign of each record."""
-    raw = J.typed_member(F.col(DOC), "callsign", STATE_FIELDS[1][1])
-    return objects.select(*RECORD_ID, clean_callsign(raw).alias("callsign"))
+    staged, m = staged_members(objects, ["callsign"])
+    return staged.select(*RECORD_ID, clean_callsign(m.string("callsign")).alias("callsign"))
 
 
 def labels(objects: DataFrame) -> DataFrame:
     """The console label ``'callsign (icao24)'`` of each record."""
-    doc = F.col(DOC)
-    raw = J.typed_member(doc, "callsign", STATE_FIELDS[1][1])
-    icao24 = J.typed_member(doc, "icao24", STATE_FIELDS[0][1])
-    return objects.select(*RECORD_ID, display_label(clean_callsign(raw), icao24).alias("label"))
+    staged, m = staged_members(objects, ["callsign", "icao24"])
+    label = display_label(clean_callsign(m.string("callsign")), m.string("icao24"))
+    return staged.select(*RECORD_ID, label.alias("label"))
 
 
-def _converted_fields(doc: Column) -> tuple[list[Column], Column, Column]:
-    """Cleaned stored-row fields, the any-bad-measure flag and the position source as bigint."""
+def _converted_fields(m: J.Members) -> tuple[list[Column], Column, Column]:
+    """Cleaned stored-row fields, the any-bad-measure flag, and whether position_source is an integer."""
     out: dict[str, Column] = {}
     bad = F.lit(False)
     for name, dtype in STATE_FIELDS:
         if name in MEASURES:
-            number, is_bad = coerce_measure(J.member(doc, name))
+            number, is_bad = coerce_member(m, name)
             out[name] = number
             bad = bad | is_bad
         elif name == "callsign":
-            out[name] = clean_callsign(J.typed_member(doc, name, dtype))
+            out[name] = clean_callsign(m.string(name))
         elif name == "on_ground":
-            out[name] = F.coalesce(J.typed_member(doc, name, dtype), F.lit(False))
+            out[name] = F.coalesce(m.typed(name, dtype), F.lit(False))
         elif name == "position_source":
-            value = J.member(doc, name)
-            out[name] = J.as_long(value, J.json_kind(value))
+            out[name] = m.typed(name, T.LongType())
         else:
-            out[name] = J.typed_member(doc, name, dtype)
-    source_is_integer = J.json_kind(J.member(doc, "position_source")) == J.INTEGER
-    return [out[n].alias(n) for n in STATE_COLUMNS], bad, source_is_integer
+            out[name] = m.typed(name, dtype)
+    return [out[n].alias(n) for n in STATE_COLUMNS], bad, m.kind("position_source") == J.INTEGER
+
+
+def member_event_time(m: J.Members, record_time: Column) -> Column:
+    """The message's ``fetch_time`` (integer epoch seconds) when present, else the record time."""
+    seconds = m.typed("fetch_time", T.LongType())
+    # Years 1 to 9999; anything else cannot be a timestamp.
+    representable = seconds.between(-62135596800, 253402300799)
+    return F.coalesce(F.when(representable, F.timestamp_seconds(seconds)), record_time)
 
 
 def classify_states(records: DataFrame) -> DataFrame:
@@ -120,9 +157,9 @@ def classify_states(records: DataFrame) -> DataFrame:
     types them (position_source as smallint), ``reason`` and ``event_time``
     (the message's fetch time, else the record time).
     """
-    parsed = parse_records(records)
+    parsed, m = staged_members(parse_records(records))
     doc = F.col(DOC)
-    fields, bad, source_is_integer = _converted_fields(doc)
+    fields, bad, source_is_integer = _converted_fields(m)
     staged = parsed.select(
         *records.columns,
         TEXT,
@@ -131,7 +168,7 @@ def classify_states(records: DataFrame) -> DataFrame:
         bad.alias("_bad"),
         source_is_integer.alias("_source_is_integer"),
         *fields,
-        event_time(doc, F.col("timestamp")).alias("event_time"),
+        member_event_time(m, F.col("timestamp")).alias("event_time"),
     )
     too_long = F.lit(False)
     for name, limit in MAX_LENGTHS.items():

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions import json as J
 from skyledger.operators import messages as M
 from skyledger.schemas import RECORD_ID
 from skyledger.session import run_dir
@@ -88,18 +87,7 @@ def new_states_not_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def narrow_state_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft, country, speed and event time of each JSON-object record."""
-    objects = M.json_objects(_records(spark, tables_dir))
-    doc = F.col(M.DOC)
-    velocity = J.member(doc, "velocity")
-    return objects.select(
-        *RECORD_ID,
-        J.as_string(J.member(doc, "icao24"), J.json_kind(J.member(doc, "icao24"))).alias("icao24"),
-        J.as_string(J.member(doc, "origin_country"), J.json_kind(J.member(doc, "origin_country"))).alias(
-            "origin_country"
-        ),
-        J.as_double(velocity, J.json_kind(velocity)).alias("velocity"),
-        M.event_time(doc, F.col("timestamp")).alias("event_time"),
-    )
+    return M.narrow_records(_records(spark, tables_dir))
 
 
 def message_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

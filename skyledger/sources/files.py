@@ -23,9 +23,7 @@ def read_json_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 def decode_json_states(lines: DataFrame) -> DataFrame:
     """Lines that are strict JSON objects, typed into the 17 declared fields; other lines dropped."""
-    objects = M.json_objects(lines)
-    doc = F.col(M.DOC)
-    return objects.select(*[J.typed_member(doc, name, dtype).alias(name) for name, dtype in STATE_FIELDS])
+    return M.decode_states(M.json_objects(lines)).select(*[name for name, _ in STATE_FIELDS])
 
 
 def read_json_history(spark: SparkSession, pattern: str, observation: Observation | None = None) -> DataFrame:
@@ -41,7 +39,6 @@ def read_json_history(spark: SparkSession, pattern: str, observation: Observatio
             F.count(F.lit(1)).alias("lines"),
             F.count_if(~F.coalesce(J.is_object(F.col(M.DOC)), F.lit(False))).alias("dropped"),
         )
-        return parsed.where(J.is_object(F.col(M.DOC))).select(
-            *[J.typed_member(F.col(M.DOC), name, dtype).alias(name) for name, dtype in STATE_FIELDS]
-        )
+        objects = parsed.where(J.is_object(F.col(M.DOC)))
+        return M.decode_states(objects).select(*[name for name, _ in STATE_FIELDS])
     return decode_json_states(lines)

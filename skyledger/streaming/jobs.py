@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions import json as J
 from skyledger.operators import markers as K
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
@@ -31,20 +30,7 @@ WINDOW = "5 minutes"
 
 def narrow_stream(records: DataFrame) -> DataFrame:
     """JSON-object records as aircraft, country, speed (JSON number) and event time."""
-    objects = M.json_objects(records)
-    doc = F.col(M.DOC)
-
-    def text(key: str):
-        v = J.member(doc, key)
-        return J.as_string(v, J.json_kind(v))
-
-    velocity = J.member(doc, "velocity")
-    return objects.select(
-        text("icao24").alias("icao24"),
-        text(COUNTRY).alias(COUNTRY),
-        J.as_double(velocity, J.json_kind(velocity)).alias("velocity"),
-        M.event_time(doc, F.col("timestamp")).alias("event_time"),
-    )
+    return M.narrow_records(records).drop("topic", "partition", "offset")
 
 
 def windowed_country_stats(narrow: DataFrame, watermark: str = WATERMARK, size: str = WINDOW) -> DataFrame:
