@@ -9,6 +9,7 @@ happened in the last hour, per five-minute window, inside an area box.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,7 +33,9 @@ from skyledger.operators.stats import (
 from skyledger.schemas import HISTORY_SCHEMA, NARROW_BOX, WIDE_BOX
 from skyledger.session import run_dir
 from skyledger.sinks.files import utc_date, write_parquet_by_date
-from skyledger.sources.tables import HISTORY_TABLE, read_history, read_parquet_history, table_path
+from skyledger.sources.tables import HISTORY_TABLE, read_history, read_parquet_history, table_glob
+
+_METRIC_IDS = itertools.count()
 
 # Instant the "last hour" questions look back from when no other is given.
 DEFAULT_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -59,9 +62,15 @@ def country_top10_report(spark: SparkSession, pattern: str, k: int = 10) -> TopC
 
 
 def history_country_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten countries with the most state reports, with mean and top speed."""
-    scan = read_parquet_history(spark, table_path(tables_dir, HISTORY_TABLE))
-    return top_countries(country_stats(scan), 10)
+    """Ten countries with the most state reports, with mean and top speed.
+
+    The archive is scanned by path pattern; the scan's row count is observed
+    as the ``archive_rows`` metric of the query, reported to query listeners
+    without a second pass (``country_top10_report`` returns it directly).
+    """
+    scan = read_parquet_history(spark, table_glob(tables_dir, HISTORY_TABLE))
+    observed = scan.observe(f"archive_rows_{next(_METRIC_IDS)}", F.count(F.lit(1)).alias("rows"))
+    return top_countries(country_stats(observed), 10)
 
 
 def history_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,6 +105,18 @@ def run_console(result: DataFrame, checkpoint: str, mode: str = "update"):
     )
 
 
+def start_window_stats_console(records: DataFrame, checkpoint: str, processing_time: str = "10 seconds"):
+    """The windowed country statistics printed on the console, changed groups per micro-batch."""
+    result = windowed_country_stats(narrow_stream(records))
+    writer = (
+        result.writeStream.outputMode("update")
+        .format("console")
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(processingTime=processing_time).start()
+
+
 def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """Per key, the row emitted by the latest micro-batch: a stream's current result."""
     emitted = spark.read.parquet(path)

@@ -142,3 +142,19 @@ def test_recent_filter_reaches_the_scan(spark, sf01):
 
     plan = history.recent_states_last_hour(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(fetch_time," in plan
+
+
+def test_console_stream_and_top10_report(spark, data_root, tmp_path):
+    from skyledger.plans import history
+
+    sf001 = f"{data_root}/sf0.001"
+    query = jobs.start_window_stats_console(landed_stream(spark, f"{sf001}/state_messages.parquet*"),
+                                            str(tmp_path / "ck"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert sum(p["numInputRows"] for p in query.recentProgress) > 0
+    finally:
+        query.stop()
+    report = history.country_top10_report(spark, f"{sf001}/state_history.parquet*")
+    assert report.total_rows == spark.read.parquet(f"{sf001}/state_history.parquet").count()
+    assert len(report.top) == 10 and report.top[0]["rank"] == 1
