@@ -41,6 +41,8 @@ MALFORMED, NOT_OBJECT, BAD_NUMBER, NULL_KEY, TOO_LONG, OUT_OF_RANGE = (
     "out_of_range",
 )
 
+REASONS = [MALFORMED, NOT_OBJECT, BAD_NUMBER, NULL_KEY, TOO_LONG, OUT_OF_RANGE]
+
 _METRIC_IDS = itertools.count()
 
 # Arrival order of topic records.

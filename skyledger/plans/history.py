@@ -132,6 +132,24 @@ def history_dedupe_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("icao24", "time_position", "last_contact", "fetch_time", COUNTRY, "velocity")
 
 
+def stale_position_reports(spark: SparkSession, tables_dir: str, lag_seconds: int = 300) -> DataFrame:
+    """Per aircraft: reports, reports whose position is older than the snapshot by more than
+    ``lag_seconds``, and the largest such lag.
+
+    A transponder parked on the ground keeps repeating an old position; it
+    shows up here with most of its reports stale. Only aircraft with at
+    least one stale report are returned.
+    """
+    rows = read_history(spark, tables_dir).where(F.col("time_position").isNotNull())
+    lag = F.unix_seconds("fetch_time") - F.col("time_position")
+    stats = rows.groupBy("icao24").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(lag > lag_seconds).alias("stale_reports"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+    return stats.where(F.col("stale_reports") > 0)
+
+
 def archive_by_date(df: DataFrame, path: str) -> DataFrame:
     """Write archive rows as Parquet folders by UTC date of fetch time; return the written data."""
     write_parquet_by_date(df, path, "fetch_time", mode="overwrite")
@@ -230,6 +248,14 @@ SELECT origin_country, count(*) AS total_flights, count({_VALID_SPEED}) AS veloc
 FROM state_history GROUP BY origin_country
 """
 
+STALE_POSITIONS_SQL = """
+SELECT icao24, count(*) AS reports,
+       count(*) FILTER (WHERE epoch(fetch_time) - time_position > 300) AS stale_reports,
+       max(CAST(epoch(fetch_time) AS BIGINT) - time_position) AS max_lag_seconds
+FROM state_history WHERE time_position IS NOT NULL
+GROUP BY icao24 HAVING count(*) FILTER (WHERE epoch(fetch_time) - time_position > 300) > 0
+"""
+
 ARCHIVE_BY_DATE_SQL = "SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS date FROM state_history"
 
 

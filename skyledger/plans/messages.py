@@ -44,6 +44,20 @@ def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classified.groupBy(M.REASON).agg(F.count(F.lit(1)).alias("records"))
 
 
+def rejects_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of record time: records, rejected records and the count of each reason.
+
+    A quality view for watching the incoming stream hour by hour; the
+    reasons are those of ``validate_state_rows``.
+    """
+    classified = M.classify_states(_records(spark, tables_dir))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600).alias("hour")
+    counts = [F.count_if(F.col(M.REASON) == r).alias(r) for r in M.REASONS]
+    return classified.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("records"), F.count(M.REASON).alias("rejected"), *counts
+    )
+
+
 def json_object_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose value is a strict JSON object."""
     return M.json_objects(_records(spark, tables_dir)).select(*RECORD_ID)

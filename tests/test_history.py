@@ -24,6 +24,7 @@ CASES = [
     (H.history_dedupe_states, H.DEDUPE_STATES_SQL),
     (H.country_stats_rollup, H.ROLLUP_SQL),
     (H.archive_states_by_date, H.ARCHIVE_BY_DATE_SQL),
+    (H.stale_position_reports, H.STALE_POSITIONS_SQL),
     (S.stored_states_between, S.STORED_BETWEEN_SQL),
     (S.stored_country_stats, S.STORED_COUNTRY_STATS_SQL),
     (S.batch_process_stored_range, S.STORED_RANGE_STATS_SQL),

@@ -110,3 +110,21 @@ def test_dedupe_and_new_keys(spark, tables, recs):
     stored = {(r["icao24"], r["time_position"]) for r in B.records(tables, "flights_raw")}
     fresh = [row for row in expected if (row[0], row[1]) not in stored]
     _assert_equal(P.new_states_not_stored(spark, tables), fresh)
+
+
+def test_rejects_by_hour(spark, tables, recs):
+    import datetime as dt
+
+    reasons = ["malformed", "not_object", "bad_number", "null_key", "too_long", "out_of_range"]
+    hours: dict = {}
+    for r in recs:
+        ts = r["timestamp"]
+        hour = ts.replace(minute=0, second=0, microsecond=0).astimezone(dt.timezone.utc)
+        reason = B.reason_and_row(r)[0]
+        row = hours.setdefault(hour, {"records": 0, "rejected": 0, **{x: 0 for x in reasons}})
+        row["records"] += 1
+        if reason is not None:
+            row["rejected"] += 1
+            row[reason] += 1
+    expected = [(h, v["records"], v["rejected"], *[v[x] for x in reasons]) for h, v in hours.items()]
+    _assert_equal(P.rejects_by_hour(spark, tables), expected)
