@@ -65,6 +65,27 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str, mode: str = "over
     )
 
 
+def name_files_by_value(spark, path: str, partition_col: str, suffix: str) -> int:
+    """Rename the data file in each ``partition_col=<value>`` folder to ``<value><suffix>``.
+
+    A metadata-only step on the driver over the files this job just wrote
+    (one per folder), done through the Hadoop file system of ``path``.
+    Returns the number of files renamed.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    renamed = 0
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{partition_col}=*/part-*")) or []:
+        source = status.getPath()
+        value = source.getParent().getName().split("=", 1)[1]
+        target = jvm.org.apache.hadoop.fs.Path(source.getParent(), f"{value}{suffix}")
+        if not fs.rename(source, target):
+            raise OSError(f"could not rename {source} to {target}")
+        renamed += 1
+    return renamed
+
+
 def write_json_lines(text: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-column DataFrame of JSON text as JSON-lines files."""
     text.write.mode(mode).text(path)

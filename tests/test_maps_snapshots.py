@@ -108,3 +108,19 @@ def test_csv_export_round_trip(spark, tables):
                 vals.append(v)
             expected.append((t, p, *vals, B.epoch_ts(t)))
     _assert_equal(snapshots.export_snapshot_csv(spark, tables), expected)
+
+
+def test_csv_files_are_named_by_epoch(spark, tables, tmp_path):
+    import glob
+    import os
+
+    out = str(tmp_path / "csv")
+    snapshots.export_csv(snapshots._responses(spark, tables), out)
+    folders = glob.glob(f"{out}/fetch_epoch=*")
+    assert folders
+    for folder in folders:
+        epoch = folder.rsplit("=", 1)[1]
+        data = [f for f in os.listdir(folder) if not f.startswith((".", "_"))]
+        assert data == [f"{epoch}.csv"]
+        with open(os.path.join(folder, data[0]), encoding="utf-8") as fh:
+            assert fh.readline().startswith("pos,icao24,callsign")
