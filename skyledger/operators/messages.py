@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,13 +230,25 @@ def rejected_states(classified: DataFrame) -> DataFrame:
 STATUS, VALID, REJECTED = "status", "valid", "rejected"
 
 
-def write_classified(classified: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_classified(classified: DataFrame, path: str, mode: str = "overwrite",
+                     observation: Observation | None = None) -> None:
     """Write classified records once, split into ``status=valid`` and ``status=rejected`` folders.
 
     The reason is computed once per record in this single pass. Splitting by
     a filter on the reason instead would make the optimizer copy the whole
-    decoding into the filter and decode every record twice.
+    decoding into the filter and decode every record twice. With an
+    ``observation`` the same pass also reports ``valid``, ``rejected`` and
+    the valid rows' ``min_time_position`` and ``max_time_position``.
     """
+    if observation is not None:
+        valid = F.col(REASON).isNull()
+        classified = classified.observe(
+            observation,
+            F.count_if(valid).alias("valid"),
+            F.count_if(~valid).alias("rejected"),
+            F.min(F.when(valid, F.col("time_position"))).alias("min_time_position"),
+            F.max(F.when(valid, F.col("time_position"))).alias("max_time_position"),
+        )
     status = F.when(F.col(REASON).isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
     classified.withColumn(STATUS, status).write.mode(mode).partitionBy(STATUS).parquet(path)
 

@@ -68,8 +68,7 @@ def _ingest_tables(spark: SparkSession, tables_dir: str, base: str) -> jobs.Inge
     return jobs.IngestTables(
         stored=[table_path(tables_dir, STORED_TABLE)],
         appended=f"{base}/appended",
-        quarantine=f"{base}/quarantine",
-        staging=f"{base}/staging",
+        classified=f"{base}/classified",
     )
 
 

@@ -12,18 +12,22 @@ the at-least-once delivery of ``foreachBatch`` idempotent.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.operators import markers as K
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
-from skyledger.schemas import STATE_COLUMNS, STORED_KEY
+from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
 from skyledger.sinks.files import utc_date
 
 BATCH = "batch_id"
+# The stored table's row without its write time.
+STORED_ROW_SCHEMA = T.StructType([f for f in STORED_SCHEMA.fields if f.name != "ingestion_time"])
 WATERMARK = "1 minute"
 WINDOW = "5 minutes"
 
@@ -144,13 +148,14 @@ class IngestTables:
 
     ``stored`` lists folders whose union is the stored table as it was;
     ``appended`` is where this job appends (partitioned by batch id) and is
-    part of the stored table too. ``quarantine`` keeps rejected records.
+    part of the stored table too. ``classified`` keeps every record of every
+    batch with its reason, split by status; its rejected side is the
+    quarantine (see ``read_quarantine``).
     """
 
     stored: list[str]
     appended: str
-    quarantine: str
-    staging: str
+    classified: str
 
 
 def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -179,34 +184,34 @@ def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: int | N
     return keys
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
-    """Ingest one micro-batch idempotently.
+def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple[int, int] | None:
+    """Ingest one micro-batch idempotently in two passes; returns the valid rows' key range.
 
-    1. Classify every record once and write both sides to staging.
-    2. Rewrite this batch's quarantine partition from the rejected side.
-    3. Keep the first arrival per key among valid records, drop keys the
-       stored table already holds (batches other than this one), stamp one
-       ingestion time, and rewrite this batch's partition of the appended
-       table. A replay of the same batch id produces the same partitions.
+    1. Classify every record once and write it, with its reason, to this
+       batch's folder of the classified table; rejected records land in its
+       quarantine side. The same pass observes the valid rows' time_position
+       range.
+    2. Keep the first arrival per key among valid records, drop keys the
+       stored table already holds (cut to that range; batches other than
+       this one), stamp one ingestion time, and rewrite this batch's
+       partition of the appended table.
+
+    A replay of the same batch id rewrites the same folders with the same rows.
     """
     spark = batch.sparkSession
-    staged = f"{tables.staging}/{BATCH}={batch_id}"
-    M.write_classified(M.classify_states(batch), staged)
-    rejected = M.read_split(spark, staged, M.REJECTED)
-    (
-        M.quarantine_rows(rejected)
-        .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(tables.quarantine)
-    )
-    valid = M.read_split(spark, staged, M.VALID)
-    bounds = M.key_range(valid)
-    if bounds is None:
-        valid = valid.limit(0)
-    first = M.first_arrivals(valid)
-    fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=batch_id), bounds)
+    staged = f"{tables.classified}/{BATCH}={batch_id}"
+    observation = Observation(f"ingest_{uuid.uuid4().hex}")
+    M.write_classified(M.classify_states(batch), staged, observation=observation)
+    metrics = observation.get
+    if not metrics.get("valid"):
+        bounds = None
+        fresh = None
+    else:
+        bounds = (metrics["min_time_position"], metrics["max_time_position"])
+        first = M.first_arrivals(M.read_split(spark, staged, M.VALID))
+        fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=batch_id), bounds)
+    if fresh is None:
+        fresh = spark.createDataFrame([], STORED_ROW_SCHEMA)
     rows = fresh.select(*STATE_COLUMNS).withColumn("ingestion_time", F.current_timestamp())
     (
         rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -215,6 +220,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
         .partitionBy(BATCH)
         .parquet(tables.appended)
     )
+    return bounds
+
+
+def read_quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Every rejected record of the ingest so far, with its reason and batch id."""
+    classified = spark.read.parquet(tables.classified)
+    rejected = classified.where(F.col(M.STATUS) == M.REJECTED)
+    return rejected.select(
+        "topic", "partition", "offset", "timestamp", F.col(M.TEXT).alias("value"), M.REASON, BATCH
+    )
 
 
 def start_ingest(records: DataFrame, tables: IngestTables, run: StreamRun):
@@ -245,12 +260,11 @@ class FanOutTables:
 def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables) -> None:
     """Send one micro-batch of clean rows to every sink; a replay rewrites the same partitions."""
     spark = batch.sparkSession
-    ingest_batch(batch, batch_id, tables.ingest)
-    staged = f"{tables.ingest.staging}/{BATCH}={batch_id}"
+    bounds = ingest_batch(batch, batch_id, tables.ingest)
+    staged = f"{tables.ingest.classified}/{BATCH}={batch_id}"
     valid = M.read_split(spark, staged, M.VALID)
     first = M.first_arrivals(valid, keep=[c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time"])
     earlier = _read_parquet_or_none(spark, tables.analytics)
-    bounds = M.key_range(valid)
     if earlier is not None and bounds is not None:
         first = M.new_keys_only(first, earlier.where(F.col(BATCH) != batch_id), bounds)
     rows = first.select(

@@ -71,7 +71,7 @@ def test_stream_window_stats_equal_batch(spark, sf01):
 def test_ingest_equals_new_keys_and_second_run_appends_nothing(spark, sf01, tmp_path):
     expected = {(r.icao24, r.time_position) for r in messages.new_states_not_stored(spark, sf01).collect()}
     tables = jobs.IngestTables(stored=[f"{sf01}/flights_raw.parquet"], appended=str(tmp_path / "appended"),
-                               quarantine=str(tmp_path / "quarantine"), staging=str(tmp_path / "staging"))
+                               classified=str(tmp_path / "classified"))
     source = f"{sf01}/state_messages.parquet*"
     first = jobs.StreamRun(checkpoint=str(tmp_path / "ck1"), output=tables.appended)
     streams._drain(jobs.start_ingest(landed_stream(spark, source), tables, first))
@@ -86,7 +86,7 @@ def test_ingest_equals_new_keys_and_second_run_appends_nothing(spark, sf01, tmp_
     second = jobs.StreamRun(checkpoint=str(tmp_path / "ck2"), output=tables.appended)
     streams._drain(jobs.start_ingest(landed_stream(spark, source), tables, second))
     assert jobs.appended_rows(spark, tables).count() == len(expected)
-    quarantined = spark.read.parquet(tables.quarantine).where(F.col("batch_id") == 0).count()
+    quarantined = jobs.read_quarantine(spark, tables).where(F.col("batch_id") == 0).count()
     assert quarantined == messages.ingest_rejects(spark, sf01).count()
 
 
