@@ -32,7 +32,8 @@ def _drain(query) -> None:
 
 
 def _state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, table_glob(tables_dir, STATE_TOPIC_TABLE))
+    return landed_stream(spark, table_glob(tables_dir, STATE_TOPIC_TABLE),
+                         partitions=spark.sparkContext.defaultParallelism)
 
 
 def _run(spark: SparkSession, name: str) -> jobs.StreamRun:
@@ -96,7 +97,8 @@ def live_map_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The marker table as the map stream's refreshes leave it."""
     base = run_dir(spark, "live_map")
     run = jobs.StreamRun(checkpoint=f"{base}/checkpoint", output=f"{base}/markers")
-    records = landed_stream(spark, table_glob(tables_dir, MAP_TOPIC_TABLE))
+    records = landed_stream(spark, table_glob(tables_dir, MAP_TOPIC_TABLE),
+                            partitions=spark.sparkContext.defaultParallelism)
     _drain(jobs.start_live_map(records, run.output, run))
     return jobs.current_markers(spark, run.output)
 

@@ -19,11 +19,13 @@ KAFKA_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
 
 
 def kafka_stream_options(bootstrap: str, topic: str, starting: str = "earliest",
-                         max_records_per_trigger: int | None = None) -> dict[str, str]:
+                         max_records_per_trigger: int | None = None,
+                         min_partitions: int | None = None) -> dict[str, str]:
     """Options of an unbounded subscription to ``topic``.
 
     ``starting`` is ``earliest`` or ``latest``; a restarted query resumes from
-    its checkpoint instead. ``max_records_per_trigger`` caps each micro-batch.
+    its checkpoint instead. ``max_records_per_trigger`` caps each micro-batch;
+    ``min_partitions`` splits a topic with few partitions into more tasks.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap,
@@ -33,13 +35,16 @@ def kafka_stream_options(bootstrap: str, topic: str, starting: str = "earliest",
     }
     if max_records_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_records_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
 def read_topic_stream(spark: SparkSession, bootstrap: str, topic: str, starting: str = "earliest",
-                      max_records_per_trigger: int | None = None) -> DataFrame:
+                      max_records_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic as a stream."""
-    options = kafka_stream_options(bootstrap, topic, starting, max_records_per_trigger)
+    options = kafka_stream_options(bootstrap, topic, starting, max_records_per_trigger, min_partitions)
     return spark.readStream.format("kafka").options(**options).load().select(*KAFKA_COLUMNS)
 
 
@@ -60,12 +65,18 @@ def read_topic_range(spark: SparkSession, bootstrap: str, topic: str, starts: di
     return spark.read.format("kafka").options(**options).load().select(*KAFKA_COLUMNS)
 
 
-def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records landed as Parquet files, read as a stream in file order."""
+def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Records landed as Parquet files, read as a stream in file order.
+
+    With ``partitions`` each micro-batch is spread over that many tasks
+    before decoding, for landings of a few large files.
+    """
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    records = reader.parquet(path)
+    return records.repartition(partitions) if partitions else records
 
 
 def offset_range(records: DataFrame, bounds: DataFrame) -> DataFrame:

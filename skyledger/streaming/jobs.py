@@ -24,6 +24,7 @@ from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
 from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
 from skyledger.sinks.files import utc_date
+from skyledger.sources.tables import spread
 
 BATCH = "batch_id"
 # The stored table's row without its write time.
@@ -201,7 +202,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
     spark = batch.sparkSession
     staged = f"{tables.classified}/{BATCH}={batch_id}"
     observation = Observation(f"ingest_{uuid.uuid4().hex}")
-    M.write_classified(M.classify_states(batch), staged, observation=observation)
+    M.write_classified(M.classify_states(spread(batch)), staged, observation=observation)
     metrics = observation.get
     if not metrics.get("valid"):
         bounds = None
