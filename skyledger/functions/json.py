@@ -201,11 +201,19 @@ class Members:
         raise TypeError(f"no JSON typing for {data_type}")
 
 
-def with_members(df: DataFrame, doc: str, names: list[str], prefix: str = "_m") -> tuple[DataFrame, Members]:
-    """Add staged value, JSON text and kind columns for each member in ``names``."""
+def with_members(df: DataFrame, doc: str, names: list[str], prefix: str = "_m",
+                 paths: dict[str, str] | None = None) -> tuple[DataFrame, Members]:
+    """Add staged value, JSON text and kind columns for each member in ``names``.
+
+    A member is read from ``$.<name>`` unless ``paths`` gives its JSON path
+    (``$[3]`` for the fourth value of an array, for instance).
+    """
     members = Members(prefix, names)
     d = F.col(doc)
-    values = df.select("*", *[member(d, n).alias(f"{prefix}v_{n}") for n in names])
+    paths = paths or {}
+    values = df.select(
+        "*", *[F.variant_get(d, paths.get(n, f"$.{n}"), "variant").alias(f"{prefix}v_{n}") for n in names]
+    )
     texts = values.select("*", *[F.to_json(members.value(n)).alias(f"{prefix}j_{n}") for n in names])
     kinds = texts.select("*", *[kind_of_text(members.text(n)).alias(f"{prefix}k_{n}") for n in names])
     return kinds, members

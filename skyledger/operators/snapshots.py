@@ -9,6 +9,8 @@ a response is decoded where it is read.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ DOC, STATES, OUTCOME, EPOCH = "_doc", "_states", "outcome", "fetch_epoch"
 
 HTTP_ERROR, UNPARSABLE, NO_STATES, EMPTY, OK = "http_error", "unparsable", "no_states", "empty", "ok"
 
+_METRIC_IDS = itertools.count()
+
 
 def is_entry(entry: Column) -> Column:
     """An entry counts unless it is null or an empty array."""
@@ -75,7 +79,14 @@ def parse_responses(snapshots: DataFrame) -> DataFrame:
         .when(~F.exists(states, is_entry), F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    return staged.withColumn(OUTCOME, outcome).drop("_is_object")
+    classified = staged.withColumn(OUTCOME, outcome).drop("_is_object")
+    # Outcome counts reach query listeners; the metrics node also keeps
+    # filters on the outcome from re-parsing every body below it.
+    return classified.observe(
+        f"snapshot_outcomes_{next(_METRIC_IDS)}",
+        F.count(F.lit(1)).alias("responses"),
+        *[F.count_if(F.col(OUTCOME) == o).alias(o) for o in (HTTP_ERROR, UNPARSABLE, NO_STATES, EMPTY, OK)],
+    )
 
 
 def usable(responses: DataFrame) -> DataFrame:
@@ -96,12 +107,22 @@ def explode_entries(responses: DataFrame, entries: Column) -> DataFrame:
 
 
 def entries_of(responses: DataFrame, head: int | None = None) -> DataFrame:
-    """Non-empty entries of usable responses; with ``head``, only positions below it."""
+    """Non-empty entries of usable responses; with ``head``, only positions below it.
+
+    ``posexplode`` keeps each entry's 0-based position; the emptiness test
+    runs on the exploded rows inside generated code.
+    """
     states = F.col(STATES)
     if head is not None:
         states = F.slice(states, 1, head)
-    kept = F.filter(indexed_entries(states), lambda s: is_entry(s["entry"]))
-    return explode_entries(usable(responses), kept)
+    exploded = usable(responses).select("*", F.posexplode(states).alias("pos", "entry"))
+    return exploded.where(is_entry(F.col("entry")))
+
+
+def staged_entries(entries: DataFrame) -> tuple[DataFrame, J.Members]:
+    """Entries with each positional value's variant, JSON text and kind staged as columns."""
+    names = [name for name, _ in STATE_FIELDS]
+    return J.with_members(entries, "entry", names, prefix="_e", paths={n: f"$[{i}]" for i, n in enumerate(names)})
 
 
 def boxed_head(responses: DataFrame, box: Box, head: int | None) -> DataFrame:
@@ -114,10 +135,11 @@ def boxed_head(responses: DataFrame, box: Box, head: int | None) -> DataFrame:
 
 def typed_states(entries: DataFrame) -> DataFrame:
     """Entries as snapshot_id, pos, the 17 typed fields and fetch_time."""
-    return entries.select(
+    staged, m = staged_entries(entries)
+    return staged.select(
         "snapshot_id",
         F.col("pos").cast("int").alias("pos"),
-        *entry_fields(F.col("entry")),
+        *[m.typed(name, dtype).alias(name) for name, dtype in STATE_FIELDS],
         F.timestamp_seconds(F.col(EPOCH)).alias("fetch_time"),
     )
 

@@ -26,21 +26,22 @@ def change_counts_by_op(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.counts_by_op(_changes(spark, tables_dir))
 
 
-def sync_copy(spark: SparkSession, changes: DataFrame, batch_col: str, path: str) -> DataFrame:
+def sync_copy(spark: SparkSession, changes: DataFrame, batch_col: str, path: str,
+              replay_last: bool = False) -> DataFrame:
     """Apply changes batch by batch (in ``batch_col`` order), each as a new table version.
 
     The decoded changes are written once, partitioned by batch, so each step
     reads only its own batch. Every version is written under
     ``path/version=N`` and the next is built from the written copy, so
-    lineage never grows across batches. The last batch is applied a second
-    time, as a retry would, before the final version is read.
+    lineage never grows across batches. With ``replay_last`` the last batch
+    is applied a second time, as a retry would; the copy does not change.
     """
     staged = f"{path}/changes"
     changes.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
     decoded = spark.read.parquet(staged)
     batches = [r[0] for r in decoded.select(batch_col).distinct().orderBy(batch_col).collect()]
     current = None
-    for version, batch in enumerate(batches + batches[-1:]):
+    for version, batch in enumerate(batches + (batches[-1:] if replay_last else [])):
         nxt = cdc.apply_changes(current, decoded.where(F.col(batch_col) == batch))
         target = f"{path}/version={version}"
         nxt.write.mode("overwrite").parquet(target)

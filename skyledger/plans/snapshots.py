@@ -35,10 +35,8 @@ def explode_snapshot_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_head_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries at positions below 101 of each usable response, with their address."""
-    entries = S.entries_of(_responses(spark, tables_dir), head=SNAPSHOT_HEAD)
-    return entries.select(
-        "snapshot_id", F.col("pos").cast("int").alias("pos"), S.entry_field(F.col("entry"), "icao24").alias("icao24")
-    )
+    staged, m = S.staged_entries(S.entries_of(_responses(spark, tables_dir), head=SNAPSHOT_HEAD))
+    return staged.select("snapshot_id", F.col("pos").cast("int").alias("pos"), m.string("icao24").alias("icao24"))
 
 
 def states_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

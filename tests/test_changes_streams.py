@@ -51,8 +51,11 @@ def test_change_trace_any_split_and_replay(spark):
         assert _apply_in_batches(spark, [TRACE[:cut], TRACE[cut:], TRACE[:cut]]) == want
 
 
-def test_sync_copy_matches_sql(spark, sf01):
+def test_sync_copy_matches_sql(spark, sf01, tmp_path):
     assert_same(changes.sync_statistics_copy(spark, sf01), sf01, changes.SYNC_COPY_SQL)
+    decoded = changes._changes(spark, sf01).withColumn("batch_day", F.to_date("timestamp"))
+    replayed = changes.sync_copy(spark, decoded, "batch_day", str(tmp_path / "copy"), replay_last=True)
+    assert_same(replayed, sf01, changes.SYNC_COPY_SQL)
     assert_same(changes.change_counts_by_op(spark, sf01), sf01, changes.CHANGE_COUNTS_SQL)
 
 
