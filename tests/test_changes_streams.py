@@ -161,3 +161,43 @@ def test_console_stream_and_top10_report(spark, data_root, tmp_path):
     report = history.country_top10_report(spark, f"{sf001}/state_history.parquet*")
     assert report.total_rows == spark.read.parquet(f"{sf001}/state_history.parquet").count()
     assert len(report.top) == 10 and report.top[0]["rank"] == 1
+
+
+ROW_FIELDS = ["stat_id", "origin_country", "window_start", "flight_count", "avg_velocity", "max_velocity",
+              "updated_at"]
+
+
+def _image(obj):
+    """A row image as a tuple, speeds as floats; None when absent."""
+    if not isinstance(obj, dict):
+        return None
+    values = []
+    for field in ROW_FIELDS:
+        value = obj.get(field)
+        if field in ("avg_velocity", "max_velocity") and value is not None:
+            value = float(value)
+        values.append(value)
+    return tuple(values)
+
+
+def test_decode_change_events_against_python(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from oracle import _norm, rows_of_spark
+
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        expected = []
+        for r in pq.read_table(f"{tables}/change_events.parquet").to_pylist():
+            if r["value"] is None:
+                continue
+            env = json.loads(r["value"])
+            key = json.loads(r["key"])["stat_id"]
+            source = env.get("source") or {}
+            expected.append((r["topic"], r["partition"], r["offset"], key, env.get("op"), _image(env.get("before")),
+                             _image(env.get("after")), env.get("ts_ms"), source.get("ts_ms")))
+        from collections import Counter
+
+        want = Counter(tuple(_norm(v) for v in row) for row in expected)
+        got = rows_of_spark(changes.decode_change_events(spark, tables))
+        assert got == want
