@@ -214,8 +214,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
     if fresh is None:
         fresh = spark.createDataFrame([], STORED_ROW_SCHEMA)
     rows = fresh.select(*STATE_COLUMNS).withColumn("ingestion_time", F.current_timestamp())
+    # Files sorted by time_position give row-group statistics that let later
+    # batches' key-range filters skip most of the stored table.
     (
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        rows.sortWithinPartitions("time_position", "icao24")
+        .withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
