@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.operators import rollup
+from skyledger.operators import rollup, tracks
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.stats import (
@@ -150,6 +150,15 @@ def stale_position_reports(spark: SparkSession, tables_dir: str, lag_seconds: in
     return stats.where(F.col("stale_reports") > 0)
 
 
+def aircraft_track_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 600) -> DataFrame:
+    """Per aircraft, gaps of more than ``min_gap_seconds`` between consecutive position times.
+
+    Coverage holes in the archive: an aircraft that stops reporting and
+    reappears later. Repeated reports of one position count once.
+    """
+    return tracks.position_gaps(tracks.distinct_positions(read_history(spark, tables_dir)), min_gap_seconds)
+
+
 def archive_by_date(df: DataFrame, path: str) -> DataFrame:
     """Write archive rows as Parquet folders by UTC date of fetch time; return the written data."""
     write_parquet_by_date(df, path, "fetch_time", mode="overwrite")
@@ -256,6 +265,14 @@ FROM state_history WHERE time_position IS NOT NULL
 GROUP BY icao24 HAVING count(*) FILTER (WHERE epoch(fetch_time) - time_position > 300) > 0
 """
 
+TRACK_GAPS_SQL = """
+SELECT icao24, gap_start, gap_end, gap_end - gap_start AS gap_seconds FROM (
+  SELECT icao24, lag(time_position) OVER (PARTITION BY icao24 ORDER BY time_position) AS gap_start,
+         time_position AS gap_end
+  FROM (SELECT DISTINCT icao24, time_position FROM state_history WHERE time_position IS NOT NULL))
+WHERE gap_start IS NOT NULL AND gap_end - gap_start > 600
+"""
+
 ARCHIVE_BY_DATE_SQL = "SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS date FROM state_history"
 
 

@@ -25,6 +25,7 @@ CASES = [
     (H.country_stats_rollup, H.ROLLUP_SQL),
     (H.archive_states_by_date, H.ARCHIVE_BY_DATE_SQL),
     (H.stale_position_reports, H.STALE_POSITIONS_SQL),
+    (H.aircraft_track_gaps, H.TRACK_GAPS_SQL),
     (S.stored_states_between, S.STORED_BETWEEN_SQL),
     (S.stored_country_stats, S.STORED_COUNTRY_STATS_SQL),
     (S.batch_process_stored_range, S.STORED_RANGE_STATS_SQL),
@@ -69,3 +70,13 @@ def test_boxes_push_filters_to_scan(spark, sf01):
     plan = H.states_in_wide_box(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude,35.0)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_track_gaps_cross_hour_buckets(spark):
+    from skyledger.operators import tracks
+
+    # Made-up positions: a hot aircraft reporting every second, then a gap across hours.
+    rows = [("hot", t) for t in range(0, 5000)] + [("hot", 9000), ("hot", 9001), ("b", 10), ("b", 4000)]
+    positions = spark.createDataFrame(rows, "icao24 string, time_position long")
+    gaps = {(r.icao24, r.gap_start, r.gap_end) for r in tracks.position_gaps(positions, 600, 3600).collect()}
+    assert gaps == {("hot", 4999, 9000), ("b", 10, 4000)}
