@@ -65,6 +65,25 @@ def publish_snapshot_states(spark: SparkSession, tables_dir: str, bootstrap: str
     return messages
 
 
+def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful responses whose identical body landed more than once.
+
+    One row per such landing: snapshot_id, landed_at, the body's SHA-256,
+    the number of copies and the first snapshot_id holding it. Counts per
+    body are pre-aggregated and joined back, so a body landed many times is
+    never gathered into one group.
+    """
+    landed = read_snapshot_table(spark, tables_dir).where(
+        (F.col("http_status") == 200) & F.col("body").isNotNull()
+    ).select("snapshot_id", "landed_at", F.sha2("body", 256).alias("body_sha256"))
+    copies = landed.groupBy("body_sha256").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("snapshot_id").alias("first_snapshot_id")
+    ).where(F.col("copies") > 1)
+    return landed.join(copies, "body_sha256").select(
+        "snapshot_id", "landed_at", "body_sha256", "copies", "first_snapshot_id"
+    )
+
+
 # Columns of the per-response CSV files, read back with this schema.
 CSV_FIELDS = [(n, T.StringType() if n == "sensors" else t) for n, t in STATE_FIELDS]
 CSV_SCHEMA = T.StructType(
@@ -100,6 +119,16 @@ def export_csv(responses: DataFrame, path: str) -> DataFrame:
     return back.select(S.EPOCH, "pos", *STATE_COLUMNS, "fetch_time")
 
 
+DUPLICATE_LANDINGS_SQL = """
+WITH landed AS (SELECT snapshot_id, landed_at, sha256(body) AS body_sha256 FROM snapshots
+                WHERE http_status = 200 AND body IS NOT NULL),
+copies AS (SELECT body_sha256, count(*) AS copies, min(snapshot_id) AS first_snapshot_id
+           FROM landed GROUP BY body_sha256 HAVING count(*) > 1)
+SELECT l.snapshot_id, l.landed_at, l.body_sha256, c.copies, c.first_snapshot_id
+FROM landed l JOIN copies c USING (body_sha256)
+"""
+
+
 def export_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Narrow-box states of each response time, exported as CSV under the shared folder."""
     return export_csv(_responses(spark, tables_dir), run_dir(spark, "snapshot_csv"))

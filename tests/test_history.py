@@ -9,6 +9,7 @@ from oracle import assert_same
 from skyledger.operators import rollup
 from skyledger.operators.ranking import number_rows
 from skyledger.plans import history as H
+from skyledger.plans import snapshots as N
 from skyledger.plans import stored as S
 
 CASES = [
@@ -26,6 +27,7 @@ CASES = [
     (H.archive_states_by_date, H.ARCHIVE_BY_DATE_SQL),
     (H.stale_position_reports, H.STALE_POSITIONS_SQL),
     (H.aircraft_track_gaps, H.TRACK_GAPS_SQL),
+    (N.duplicate_landings, N.DUPLICATE_LANDINGS_SQL),
     (S.stored_states_between, S.STORED_BETWEEN_SQL),
     (S.stored_country_stats, S.STORED_COUNTRY_STATS_SQL),
     (S.batch_process_stored_range, S.STORED_RANGE_STATS_SQL),
