@@ -82,3 +82,10 @@ def test_track_gaps_cross_hour_buckets(spark):
     positions = spark.createDataFrame(rows, "icao24 string, time_position long")
     gaps = {(r.icao24, r.gap_start, r.gap_end) for r in tracks.position_gaps(positions, 600, 3600).collect()}
     assert gaps == {("hot", 4999, 9000), ("b", 10, 4000)}
+
+
+def test_duplicate_landings_found_at_larger_scale(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    found = N.duplicate_landings(spark, tables)
+    assert found.count() > 0
+    assert_same(found, tables, N.DUPLICATE_LANDINGS_SQL)
