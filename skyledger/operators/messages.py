@@ -99,15 +99,21 @@ def coerce_numerics(objects: DataFrame) -> DataFrame:
     )
 
 
-def narrow_records(records: DataFrame) -> DataFrame:
-    """JSON-object records as aircraft, country, speed (a JSON number) and event time."""
+def narrow_records(records: DataFrame, with_record_time: bool = False) -> DataFrame:
+    """JSON-object records as aircraft, country, speed (a JSON number) and event time.
+
+    With ``with_record_time`` the record ``timestamp`` and ``has_fetch_time``
+    (the message carried an integer fetch time) are kept as well.
+    """
     staged, m = staged_members(json_objects(records), ["icao24", "origin_country", "velocity", "fetch_time"])
+    extra = [F.col("timestamp"), (m.kind("fetch_time") == J.INTEGER).alias("has_fetch_time")]
     return staged.select(
         *RECORD_ID,
         m.string("icao24").alias("icao24"),
         m.string("origin_country").alias("origin_country"),
         m.typed("velocity", T.DoubleType()).alias("velocity"),
         member_event_time(m, F.col("timestamp")).alias("event_time"),
+        *(extra if with_record_time else []),
     )
 
 

@@ -58,6 +58,24 @@ def rejects_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_delays(spark: SparkSession, tables_dir: str, late_seconds: int = 60) -> DataFrame:
+    """Per UTC hour of fetch time: messages carrying a fetch time, late ones, and delay figures.
+
+    The delay is the record time minus the message's fetch time. ``late``
+    counts delays over ``late_seconds``; the 95th percentile is approximate
+    (a bounded-memory sketch per hour), the maximum exact.
+    """
+    timed = M.narrow_records(_records(spark, tables_dir), with_record_time=True).where(F.col("has_fetch_time"))
+    delay = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / 1_000_000
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("hour")
+    return timed.withColumn("_delay", delay).groupBy(hour).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_delay") > late_seconds).alias("late"),
+        F.max("_delay").alias("max_delay_seconds"),
+        F.percentile_approx("_delay", 0.95).alias("p95_delay_seconds"),
+    )
+
+
 def json_object_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose value is a strict JSON object."""
     return M.json_objects(_records(spark, tables_dir)).select(*RECORD_ID)

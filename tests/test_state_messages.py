@@ -128,3 +128,25 @@ def test_rejects_by_hour(spark, tables, recs):
             row[reason] += 1
     expected = [(h, v["records"], v["rejected"], *[v[x] for x in reasons]) for h, v in hours.items()]
     _assert_equal(P.rejects_by_hour(spark, tables), expected)
+
+
+def test_publish_delays(spark, tables, recs):
+    import datetime as dt
+
+    hours: dict = {}
+    for r in recs:
+        ok, doc = B.strict_json(r["value"])
+        if not ok or not isinstance(doc, dict) or not B.is_int(doc.get("fetch_time")):
+            continue
+        fetched = dt.datetime.fromtimestamp(doc["fetch_time"], tz=dt.timezone.utc)
+        delay = (r["timestamp"] - fetched).total_seconds()
+        hours.setdefault(fetched.replace(minute=0, second=0), []).append(delay)
+    got = {r.hour.replace(tzinfo=dt.timezone.utc): r for r in P.publish_delays(spark, tables).collect()}
+    assert set(got) == set(hours)
+    for hour, delays in hours.items():
+        row = got[hour]
+        assert row.messages == len(delays)
+        assert row.late == sum(d > 60 for d in delays)
+        assert abs(row.max_delay_seconds - max(delays)) < 1e-6
+        ordered = sorted(delays)
+        assert ordered[0] <= row.p95_delay_seconds <= ordered[-1]
