@@ -26,6 +26,17 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster: many shuffle partitions that adaptive
+# execution coalesces to about 256 MB each, 256 MB scan splits, and skewed
+# shuffle partitions split when over five times the median.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "skyledger", conf: dict | None = None) -> SparkSession:
     """Create or get a session with the job defaults plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

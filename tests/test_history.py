@@ -89,3 +89,26 @@ def test_duplicate_landings_found_at_larger_scale(spark, data_root):
     found = N.duplicate_landings(spark, tables)
     assert found.count() > 0
     assert_same(found, tables, N.DUPLICATE_LANDINGS_SQL)
+
+
+def test_encode_stored_states_round_trip(spark, data_root):
+    import json
+    import math
+
+    import pyarrow.parquet as pq
+
+    from skyledger.schemas import STATE_COLUMNS
+
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        stored = pq.read_table(f"{tables}/flights_raw.parquet").to_pylist()
+        want = {}
+        for row in stored:
+            want.setdefault((row["icao24"], row["time_position"]), []).append(
+                {c: row[c] for c in STATE_COLUMNS})
+        for r in S.encode_stored_states(spark, tables).collect():
+            doc = json.loads(r.value)
+            assert set(doc) == set(STATE_COLUMNS)
+            candidates = want[(r.icao24, r.time_position)]
+            assert any(all(doc[c] == v or (isinstance(v, float) and math.isclose(doc[c], v))
+                           for c, v in cand.items()) for cand in candidates)
