@@ -82,9 +82,13 @@ def staged_members(objects: DataFrame, names: list[str] | None = None) -> tuple[
 
 
 def decode_states(objects: DataFrame) -> DataFrame:
-    """The 17 declared fields, typed as a declared-schema parse types them."""
+    """The 17 declared fields, typed as a declared-schema parse types them.
+
+    Record coordinates (topic, partition, offset) are kept when present.
+    """
+    ids = [c for c in RECORD_ID if c in objects.columns]
     staged, m = staged_members(objects, [n for n, _ in STATE_FIELDS])
-    return staged.select(*RECORD_ID, *[m.typed(name, dtype).alias(name) for name, dtype in STATE_FIELDS])
+    return staged.select(*ids, *[m.typed(name, dtype).alias(name) for name, dtype in STATE_FIELDS])
 
 
 def coerce_numerics(objects: DataFrame) -> DataFrame:

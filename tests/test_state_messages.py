@@ -150,3 +150,39 @@ def test_publish_delays(spark, tables, recs):
         assert abs(row.max_delay_seconds - max(delays)) < 1e-6
         ordered = sorted(delays)
         assert ordered[0] <= row.p95_delay_seconds <= ordered[-1]
+
+
+def test_json_lines_history(spark, tables, recs, tmp_path):
+    from pyspark.sql import Observation
+
+    from skyledger.plans.json_history import batch_process_json_history
+    from skyledger.sources.files import read_json_history
+
+    # Stand-in raw JSON files: each non-null record value as one line.
+    lines = [r["value"].decode("utf-8") for r in recs if r["value"] is not None]
+    path = tmp_path / "lines"
+    path.mkdir()
+    (path / "part-0.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    observation = Observation("lines")
+    decoded = read_json_history(spark, str(path), observation)
+    expected = []
+    for text in lines:
+        ok, doc = B.strict_json(text.encode("utf-8"))
+        if ok and isinstance(doc, dict):
+            d = B.decode(doc)
+            expected.append(tuple(d[n] for n, _ in B.FIELDS))
+    _assert_equal(decoded, expected)
+    assert observation.get["dropped"] == len(lines) - len(expected)
+
+    loaded = batch_process_json_history(spark, str(path), str(tmp_path / "out"))
+    keys = [(r.icao24, r.time_position) for r in loaded.collect()]
+    valid = {}
+    for text in lines:
+        reason, row = B.reason_and_row({"value": text.encode("utf-8")})
+        if reason is None:
+            key = (row["icao24"], row["time_position"])
+            contact = row["last_contact"] if row["last_contact"] is not None else float("inf")
+            valid[key] = min(valid.get(key, contact), contact)
+    assert len(keys) == len(set(keys)) and set(keys) == set(valid)
+    smallest = {(r.icao24, r.time_position): r.last_contact for r in loaded.collect()}
+    assert all((smallest[k] if smallest[k] is not None else float("inf")) == v for k, v in valid.items())
