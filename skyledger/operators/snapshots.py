@@ -133,6 +133,11 @@ def boxed_head(responses: DataFrame, box: Box, head: int | None) -> DataFrame:
     return explode_entries(usable(responses), kept)
 
 
+def fetch_time(epoch: Column | str = EPOCH) -> Column:
+    """A snapshot's epoch seconds as a UTC timestamp."""
+    return F.timestamp_seconds(F.col(epoch) if isinstance(epoch, str) else epoch)
+
+
 def typed_states(entries: DataFrame) -> DataFrame:
     """Entries as snapshot_id, pos, the 17 typed fields and fetch_time."""
     staged, m = staged_entries(entries)
@@ -140,7 +145,7 @@ def typed_states(entries: DataFrame) -> DataFrame:
         "snapshot_id",
         F.col("pos").cast("int").alias("pos"),
         *[m.typed(name, dtype).alias(name) for name, dtype in STATE_FIELDS],
-        F.timestamp_seconds(F.col(EPOCH)).alias("fetch_time"),
+        fetch_time().alias("fetch_time"),
     )
 
 
@@ -149,7 +154,7 @@ def state_counts(responses: DataFrame, box: Box) -> DataFrame:
     states = F.col(STATES)
     return usable(responses).select(
         "snapshot_id",
-        F.timestamp_seconds(F.col(EPOCH)).alias("fetch_time"),
+        fetch_time().alias("fetch_time"),
         F.size(F.filter(states, is_entry)).cast("long").alias("n_states"),
         F.size(F.filter(states, lambda e: is_entry(e) & in_box(e, box))).cast("long").alias("n_in_box"),
     )

@@ -38,9 +38,24 @@ def narrow_stream(records: DataFrame) -> DataFrame:
     return M.narrow_records(records).drop("topic", "partition", "offset")
 
 
+def with_lateness(df: DataFrame, time_col: str = "event_time", delay: str = WATERMARK) -> DataFrame:
+    """Bound lateness: rows older than the largest event time minus ``delay`` may be dropped.
+
+    The watermark also tells stateful operators when they may forget a
+    window or a key, which keeps their state bounded.
+    """
+    return df.withWatermark(time_col, delay)
+
+
+def with_ingestion_time(df: DataFrame, clock=None) -> DataFrame:
+    """Stamp one write time on every row of a write batch (``clock`` overrides it, as in tests)."""
+    stamp = F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()
+    return df.withColumn("ingestion_time", stamp)
+
+
 def windowed_country_stats(narrow: DataFrame, watermark: str = WATERMARK, size: str = WINDOW) -> DataFrame:
     """Per tumbling event-time window and country: count and mean speed, bounded by a watermark."""
-    grouped = narrow.withWatermark("event_time", watermark).groupBy(F.window("event_time", size).alias("w"), COUNTRY)
+    grouped = with_lateness(narrow, "event_time", watermark).groupBy(F.window("event_time", size).alias("w"), COUNTRY)
     return grouped.agg(F.count(F.lit(1)).alias("flight_count"), F.avg("velocity").alias("avg_velocity")).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -137,7 +152,7 @@ def stream_dedupe(classified: DataFrame, watermark: str = WATERMARK) -> DataFram
     state stays bounded however long the stream runs.
     """
     valid = M.valid_states(classified).select(*STORED_KEY, "event_time")
-    return valid.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(STORED_KEY)
+    return with_lateness(valid, "event_time", watermark).dropDuplicatesWithinWatermark(STORED_KEY)
 
 
 # Ingest: classify, quarantine, deduplicate, skip stored keys, append.
@@ -213,7 +228,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
         fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=batch_id), bounds)
     if fresh is None:
         fresh = spark.createDataFrame([], STORED_ROW_SCHEMA)
-    rows = fresh.select(*STATE_COLUMNS).withColumn("ingestion_time", F.current_timestamp())
+    rows = with_ingestion_time(fresh.select(*STATE_COLUMNS))
     # Files sorted by time_position give row-group statistics that let later
     # batches' key-range filters skip most of the stored table.
     (

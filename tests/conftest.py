@@ -48,6 +48,7 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{scratch}/shared",
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "4g",
             "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
         },

@@ -22,3 +22,14 @@ def test_append_then_read_range(spark, sf01, tmp_path):
     assert sorted(back.select(*key).collect()) == sorted(want.select(*key).collect())
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ingestion_time" in plan
+
+
+def test_analytics_table_and_ingestion_clock(spark, sf01):
+    from skyledger.sinks.tables import write_analytics_table
+    from skyledger.streaming.jobs import with_ingestion_time
+
+    rows = spark.read.parquet(f"{sf01}/state_history.parquet").select("icao24", "origin_country").limit(50)
+    write_analytics_table(rows, "analytics_states_test", mode="overwrite")
+    assert spark.table("analytics_states_test").count() == 50
+    stamped = with_ingestion_time(rows, dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc))
+    assert stamped.select("ingestion_time").distinct().count() == 1
