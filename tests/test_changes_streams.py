@@ -201,3 +201,23 @@ def test_decode_change_events_against_python(spark, data_root):
         want = Counter(tuple(_norm(v) for v in row) for row in expected)
         got = rows_of_spark(changes.decode_change_events(spark, tables))
         assert got == want
+
+
+def test_closed_windows_equal_batch_windows(spark, sf01):
+    narrow = messages.narrow_state_messages(spark, sf01)
+    batch = narrow.groupBy(F.window("event_time", "5 minutes").alias("w"), "origin_country").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("velocity").alias("v"))
+    want = {(r.w.start, r.origin_country): (r.n, r.v) for r in batch.collect()}
+    closed = streams.stream_window_stats_to_parquet(spark, sf01).collect()
+    assert closed
+    keys = [(r.window_start, r.origin_country) for r in closed]
+    assert len(keys) == len(set(keys))
+    for r in closed:
+        n, v = want[(r.window_start, r.origin_country)]
+        assert r.flight_count == n
+        assert (v is None and r.avg_velocity is None) or abs(r.avg_velocity - v) < 1e-9
+
+
+def test_topic_dedupe_pre_aggregates_before_the_shuffle(spark, sf01):
+    plan = messages.dedupe_state_messages(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
