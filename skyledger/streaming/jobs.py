@@ -262,7 +262,7 @@ def appended_rows(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Rows the ingest appended to the stored table: the 17 fields and ingestion time."""
     appended = _read_parquet_or_none(spark, tables.appended)
     if appended is None:
-        return spark.createDataFrame([], "icao24 string").limit(0)
+        return spark.createDataFrame([], STORED_SCHEMA)
     return appended.select(*STATE_COLUMNS, "ingestion_time")
 
 
@@ -289,9 +289,9 @@ def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables) -> None
     rows = first.select(
         *[F.col(c).cast("int").alias(c) if c == "position_source" else F.col(c) for c in STATE_COLUMNS],
         F.col("event_time").alias("fetch_time"),
-    ).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    )
     target = f"{tables.analytics}/{BATCH}={batch_id}"
-    rows.drop(BATCH).write.mode("overwrite").parquet(target)
+    rows.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
     (
         written.withColumn("date", utc_date("fetch_time"))
@@ -329,7 +329,7 @@ def refresh_markers(batch: DataFrame, batch_id: int, path: str) -> None:
 
 def current_markers(spark: SparkSession, path: str) -> DataFrame:
     """The marker table as the latest non-empty refresh left it."""
-    pointer = _read_parquet_or_none_json(spark, f"{path}/_current")
+    pointer = _read_pointer(spark, f"{path}/_current")
     if pointer is None:
         return spark.createDataFrame([], "topic string, partition int, offset long, latitude double, "
                                          "longitude double, speed_band string, popup string")
@@ -337,7 +337,8 @@ def current_markers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/version={version}")
 
 
-def _read_parquet_or_none_json(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_pointer(spark: SparkSession, path: str) -> DataFrame | None:
+    """The version pointer of the marker table, or None before the first refresh."""
     try:
         return spark.read.schema("version long").json(path)
     except Exception as exc:

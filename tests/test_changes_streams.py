@@ -221,3 +221,23 @@ def test_closed_windows_equal_batch_windows(spark, sf01):
 def test_topic_dedupe_pre_aggregates_before_the_shuffle(spark, sf01):
     plan = messages.dedupe_state_messages(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_live_map_keeps_markers_when_a_refresh_brings_none(spark, tmp_path):
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    ts = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    landed = str(tmp_path / "landed")
+    # Made-up map messages: two positioned, then a batch with no usable position.
+    first = [{"callsign": "AB1", "lat": 50.0, "lon": 8.0, "speed": 260.0, "alt": 1000.0},
+             {"callsign": "", "lat": 51.0, "lon": 9.0, "speed": 2.5}]
+    second = [{"callsign": "CD2", "lat": 0, "lon": 9.0}, {"callsign": "EF3"}]
+    for i, batch in enumerate((first, second)):
+        rows = [("map", 0, i * 10 + j, ts, None, json.dumps(m).encode()) for j, m in enumerate(batch)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
+    run = jobs.StreamRun(checkpoint=str(tmp_path / "ck"), output=str(tmp_path / "markers"))
+    streams._drain(jobs.start_live_map(landed_stream(spark, landed, max_files_per_trigger=1), run.output, run))
+    markers = {(r.latitude, r.speed_band, r.popup) for r in jobs.current_markers(spark, run.output).collect()}
+    assert markers == {
+        (50.0, "red", "<b>AB1</b><br>Speed: 260 m/s<br>Altitude: 1000 m"),
+        (51.0, "blue", "<b></b><br>Speed: 2 m/s<br>Altitude: 0 m"),
+    }
