@@ -241,3 +241,33 @@ def test_live_map_keeps_markers_when_a_refresh_brings_none(spark, tmp_path):
         (50.0, "red", "<b>AB1</b><br>Speed: 260 m/s<br>Altitude: 1000 m"),
         (51.0, "blue", "<b></b><br>Speed: 2 m/s<br>Altitude: 0 m"),
     }
+
+
+def test_ingest_restart_from_checkpoint_equals_one_run(spark, sf01, tmp_path):
+    records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{sf01}/state_messages.parquet")
+    middle = records.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    early = records.where(F.unix_micros("timestamp") <= middle)
+    late = records.where(F.unix_micros("timestamp") > middle)
+
+    def tables(name):
+        return jobs.IngestTables(stored=[f"{sf01}/flights_raw.parquet"], appended=str(tmp_path / name / "appended"),
+                                 classified=str(tmp_path / name / "classified"))
+
+    def keys(t):
+        return sorted((r.icao24, r.time_position) for r in jobs.appended_rows(spark, t).collect())
+
+    # Interrupted: the first half lands, the job stops, the second half lands, the job restarts.
+    landed = str(tmp_path / "landed")
+    early.coalesce(1).write.mode("append").parquet(landed)
+    stopped = tables("stopped")
+    run = jobs.StreamRun(checkpoint=str(tmp_path / "stopped" / "ck"), output=stopped.appended)
+    streams._drain(jobs.start_ingest(landed_stream(spark, landed, max_files_per_trigger=1), stopped, run))
+    late.coalesce(1).write.mode("append").parquet(landed)
+    streams._drain(jobs.start_ingest(landed_stream(spark, landed, max_files_per_trigger=1), stopped, run))
+
+    whole = tables("whole")
+    run_whole = jobs.StreamRun(checkpoint=str(tmp_path / "whole" / "ck"), output=whole.appended)
+    streams._drain(jobs.start_ingest(landed_stream(spark, landed, max_files_per_trigger=1), whole, run_whole))
+
+    assert keys(stopped) == keys(whole)
+    assert len(keys(stopped)) == len(set(keys(stopped)))
