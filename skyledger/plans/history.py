@@ -159,6 +159,18 @@ def aircraft_track_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: i
     return tracks.position_gaps(tracks.distinct_positions(read_history(spark, tables_dir)), min_gap_seconds)
 
 
+def country_hour_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin country and UTC hour of snapshot time: reports and distinct aircraft.
+
+    The distinct count is exact; Spark plans it as an aggregation on
+    (country, hour, aircraft) first, so each task pre-reduces its rows.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetch_time") / 3600) * 3600).alias("hour")
+    return read_history(spark, tables_dir).groupBy(COUNTRY, hour).agg(
+        F.count(F.lit(1)).alias("reports"), F.countDistinct("icao24").alias("aircraft")
+    )
+
+
 def archive_by_date(df: DataFrame, path: str) -> DataFrame:
     """Write archive rows as Parquet folders by UTC date of fetch time; return the written data."""
     write_parquet_by_date(df, path, "fetch_time", mode="overwrite")
@@ -273,6 +285,12 @@ SELECT icao24, gap_start, gap_end, gap_end - gap_start AS gap_seconds FROM (
 WHERE gap_start IS NOT NULL AND gap_end - gap_start > 600
 """
 
+COUNTRY_HOUR_TRAFFIC_SQL = """
+SELECT origin_country, to_timestamp(floor(epoch(fetch_time) / 3600) * 3600) AS hour,
+       count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM state_history GROUP BY 1, 2
+"""
+
 ARCHIVE_BY_DATE_SQL = "SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS date FROM state_history"
 
 

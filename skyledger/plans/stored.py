@@ -50,6 +50,22 @@ def stored_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_stats(read_stored_table(spark, tables_dir))
 
 
+def stored_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of ingestion: stored rows and how far ingestion trails position time.
+
+    The lag is ingestion_time minus time_position in seconds; the maximum is
+    exact and the 95th percentile approximate (a bounded-memory sketch).
+    """
+    stored = read_stored_table(spark, tables_dir)
+    lag = (F.unix_micros("ingestion_time") / 1_000_000 - F.col("time_position")).alias("_lag")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingestion_time") / 86400).cast("int")).alias("day")
+    return stored.select(day, lag).groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("_lag").alias("max_lag_seconds"),
+        F.percentile_approx("_lag", 0.95).alias("p95_lag_seconds"),
+    )
+
+
 def encode_stored_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored row as JSON message text with all 17 fields, nulls written."""
     stored = read_stored_table(spark, tables_dir)

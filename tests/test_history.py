@@ -28,6 +28,7 @@ CASES = [
     (H.stale_position_reports, H.STALE_POSITIONS_SQL),
     (H.aircraft_track_gaps, H.TRACK_GAPS_SQL),
     (N.duplicate_landings, N.DUPLICATE_LANDINGS_SQL),
+    (H.country_hour_traffic, H.COUNTRY_HOUR_TRAFFIC_SQL),
     (S.stored_states_between, S.STORED_BETWEEN_SQL),
     (S.stored_country_stats, S.STORED_COUNTRY_STATS_SQL),
     (S.batch_process_stored_range, S.STORED_RANGE_STATS_SQL),
@@ -112,3 +113,19 @@ def test_encode_stored_states_round_trip(spark, data_root):
             candidates = want[(r.icao24, r.time_position)]
             assert any(all(doc[c] == v or (isinstance(v, float) and math.isclose(doc[c], v))
                            for c, v in cand.items()) for cand in candidates)
+
+
+def test_stored_ingest_lag(spark, sf01):
+    from oracle import duck
+
+    got = {r.day: r for r in S.stored_ingest_lag(spark, sf01).collect()}
+    con = duck(sf01)
+    want = con.execute(
+        "SELECT CAST(timezone('UTC', ingestion_time) AS DATE) AS day, count(*),"
+        " max(epoch(ingestion_time) - time_position), min(epoch(ingestion_time) - time_position)"
+        " FROM flights_raw GROUP BY 1").fetchall()
+    assert set(got) == {w[0] for w in want}
+    for day, rows, most, least in want:
+        assert got[day].rows == rows
+        assert abs(got[day].max_lag_seconds - most) < 1e-3
+        assert least - 1e-3 <= got[day].p95_lag_seconds <= most + 1e-3
