@@ -53,17 +53,33 @@ def read_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, table_path(tables_dir, STORED_TABLE))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer tasks than the cluster has cores.
+# Inputs the optimizer estimates below this size may be spread by a shuffle.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), or None if unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # an estimate is an optimization hint only
+        return None
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Redistribute a small input that scans in fewer tasks than the cluster has cores.
 
     Parsing JSON text is CPU-bound; a small input held in one Parquet row
-    group would otherwise run in a single task. A large input already scans
-    in many tasks and is returned unchanged, without a shuffle.
+    group would otherwise run in a single task, and shuffling it costs
+    little. Inputs above ``max_bytes``, or of unknown size, keep the scan's
+    own split into tasks: shuffling them would cost more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = estimated_bytes(df)
+    if size is None or size > max_bytes:
+        return df
+    return df.repartition(cores)
 
 
 def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
