@@ -24,7 +24,7 @@ from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
 from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
 from skyledger.sinks.files import utc_date
-from skyledger.sources.tables import spread
+from skyledger.sources.tables import read_stored, spread
 
 BATCH = "batch_id"
 # The stored table's row without its write time.
@@ -187,7 +187,7 @@ def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: int | N
     """Keys of the stored table: the original folders plus earlier appended batches."""
     keys = None
     for path in tables.stored:
-        part = spark.read.parquet(path).select(*STORED_KEY)
+        part = read_stored(spark, path).select(*STORED_KEY)
         keys = part if keys is None else keys.unionByName(part)
     appended = _read_parquet_or_none(spark, tables.appended)
     if appended is not None:

@@ -22,7 +22,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value):
+def normalize(value):
     if value is None:
         return None
     if isinstance(value, bool):
@@ -40,22 +40,22 @@ def _norm(value):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        return tuple(normalize(v) for v in value)
     return value
 
 
 def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
+    return Counter(tuple(normalize(v) for v in row) for row in df.collect())
 
 
 def rows_of_sql(tables_dir: str, sql: str) -> Counter:
     con = duck(tables_dir)
     try:
-        return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+        return Counter(tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall())
     finally:
         con.close()
 

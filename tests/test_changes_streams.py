@@ -183,7 +183,7 @@ def _image(obj):
 def test_decode_change_events_against_python(spark, data_root):
     import pyarrow.parquet as pq
 
-    from oracle import _norm, rows_of_spark
+    from oracle import normalize, rows_of_spark
 
     for scale in ("sf0.01", "odd"):
         tables = f"{data_root}/{scale}"
@@ -198,7 +198,7 @@ def test_decode_change_events_against_python(spark, data_root):
                              _image(env.get("after")), env.get("ts_ms"), source.get("ts_ms")))
         from collections import Counter
 
-        want = Counter(tuple(_norm(v) for v in row) for row in expected)
+        want = Counter(tuple(normalize(v) for v in row) for row in expected)
         got = rows_of_spark(changes.decode_change_events(spark, tables))
         assert got == want
 

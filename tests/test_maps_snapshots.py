@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute_other as B
-from oracle import _norm, rows_of_spark
+from oracle import normalize, rows_of_spark
 from skyledger.plans import maps, snapshots
 
 
 def _counter(rows):
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    return Counter(tuple(normalize(v) for v in row) for row in rows)
 
 
 def _assert_equal(df, expected):

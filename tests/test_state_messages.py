@@ -7,12 +7,12 @@ from collections import Counter
 import pytest
 
 import brute_states as B
-from oracle import _norm, rows_of_spark
+from oracle import normalize, rows_of_spark
 from skyledger.plans import messages as P
 
 
 def _counter(rows):
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    return Counter(tuple(normalize(v) for v in row) for row in rows)
 
 
 def _assert_equal(df, expected_rows):
