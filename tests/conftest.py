@@ -49,6 +49,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{scratch}/shared",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            # Embedded Derby (the JDBC round trip) keeps its log in the scratch folder.
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}/derby",
             "spark.driver.memory": "4g",
             "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
         },
