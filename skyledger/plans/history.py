@@ -12,7 +12,7 @@ import datetime as dt
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,6 +171,40 @@ def country_hour_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Transponder codes that declare an emergency: unlawful interference, radio
+# failure, general emergency.
+EMERGENCY_SQUAWKS = ["7500", "7600", "7700"]
+
+
+def emergency_squawks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per aircraft and UTC hour of snapshot time: reports squawking an emergency code.
+
+    The code filter reaches the Parquet scan as a pushed ``In`` filter.
+    """
+    rows = read_history(spark, tables_dir).where(F.col("squawk").isin(*EMERGENCY_SQUAWKS))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetch_time") / 3600) * 3600).alias("hour")
+    return rows.groupBy("icao24", hour, "squawk").agg(F.count(F.lit(1)).alias("reports"))
+
+
+def callsign_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft whose callsign changes within a UTC day of snapshot time.
+
+    Each non-empty callsign (spaces trimmed) is placed at its first sighting of the
+    day; one row per change gives the previous and the new callsign and when
+    the new one was first seen. The window runs over one row per distinct
+    callsign of an aircraft and day, never over all of its reports.
+    """
+    rows = read_history(spark, tables_dir).select(
+        "icao24", utc_date("fetch_time").alias("day"), F.trim("callsign").alias("callsign"), "fetch_time"
+    ).where(F.col("callsign") != "")
+    first_seen = rows.groupBy("icao24", "day", "callsign").agg(F.min("fetch_time").alias("first_seen"))
+    order = Window.partitionBy("icao24", "day").orderBy("first_seen", "callsign")
+    changes = first_seen.withColumn("previous_callsign", F.lag("callsign").over(order))
+    return changes.where(F.col("previous_callsign").isNotNull()).select(
+        "icao24", "day", "previous_callsign", "callsign", F.col("first_seen").alias("changed_at")
+    )
+
+
 def archive_by_date(df: DataFrame, path: str) -> DataFrame:
     """Write archive rows as Parquet folders by UTC date of fetch time; return the written data."""
     write_parquet_by_date(df, path, "fetch_time", mode="overwrite")
@@ -291,6 +325,22 @@ SELECT origin_country, to_timestamp(floor(epoch(fetch_time) / 3600) * 3600) AS h
 FROM state_history GROUP BY 1, 2
 """
 
+EMERGENCY_SQUAWKS_SQL = """
+SELECT icao24, to_timestamp(floor(epoch(fetch_time) / 3600) * 3600) AS hour, squawk, count(*) AS reports
+FROM state_history WHERE squawk IN ('7500', '7600', '7700') GROUP BY 1, 2, 3
+"""
+
+CALLSIGN_CHANGES_SQL = """
+WITH seen AS (
+  SELECT icao24, CAST(timezone('UTC', fetch_time) AS DATE) AS day, trim(callsign) AS callsign,
+         min(fetch_time) AS first_seen
+  FROM state_history WHERE trim(callsign) <> '' GROUP BY 1, 2, 3)
+SELECT icao24, day, previous_callsign, callsign, first_seen AS changed_at FROM (
+  SELECT *, lag(callsign) OVER (PARTITION BY icao24, day ORDER BY first_seen, callsign) AS previous_callsign
+  FROM seen)
+WHERE previous_callsign IS NOT NULL
+"""
+
 ARCHIVE_BY_DATE_SQL = "SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS date FROM state_history"
 
 

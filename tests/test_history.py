@@ -29,6 +29,8 @@ CASES = [
     (H.aircraft_track_gaps, H.TRACK_GAPS_SQL),
     (N.duplicate_landings, N.DUPLICATE_LANDINGS_SQL),
     (H.country_hour_traffic, H.COUNTRY_HOUR_TRAFFIC_SQL),
+    (H.emergency_squawks, H.EMERGENCY_SQUAWKS_SQL),
+    (H.callsign_changes, H.CALLSIGN_CHANGES_SQL),
     (S.stored_states_between, S.STORED_BETWEEN_SQL),
     (S.stored_country_stats, S.STORED_COUNTRY_STATS_SQL),
     (S.batch_process_stored_range, S.STORED_RANGE_STATS_SQL),
