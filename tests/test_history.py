@@ -141,3 +141,14 @@ def test_spread_only_small_inputs(spark, sf01):
     cores = spark.sparkContext.defaultParallelism
     assert spread(records).rdd.getNumPartitions() == cores
     assert spread(records, max_bytes=10).rdd.getNumPartitions() == records.rdd.getNumPartitions()
+
+
+def test_emergency_squawks_found_at_larger_scale(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    found = H.emergency_squawks(spark, tables)
+    assert found.count() > 0
+    assert_same(found, tables, H.EMERGENCY_SQUAWKS_SQL)
+
+
+def test_callsign_changes_found_in_odd_rows(spark, data_root):
+    assert H.callsign_changes(spark, f"{data_root}/odd").count() > 0
