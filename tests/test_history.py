@@ -152,3 +152,28 @@ def test_emergency_squawks_found_at_larger_scale(spark, data_root):
 
 def test_callsign_changes_found_in_odd_rows(spark, data_root):
     assert H.callsign_changes(spark, f"{data_root}/odd").count() > 0
+
+
+def test_rollup_equals_whole_for_any_split(spark, tmp_path_factory):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up archive rows: a country (or none) and a speed (or none, or NaN).
+    rows = [(c, v) for c in ("A", "B", None) for v in (100.0, 200.0, None, float("nan"), 50.25)]
+    base = spark.createDataFrame(rows, "origin_country string, velocity double")
+    whole = {r.origin_country: (r.total_flights, r.velocity_count, r.velocity_sum, r.max_velocity)
+             for r in rollup.merge_partials(rollup.batch_partials(base.withColumn("batch_id", F.lit(0)))).collect()}
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.integers(0, 3), min_size=len(rows), max_size=len(rows)), st.integers(0, 3))
+    def check(assignment, replayed):
+        path = str(tmp_path_factory.mktemp("partials"))
+        split = spark.createDataFrame([(c, v, b) for (c, v), b in zip(rows, assignment)],
+                                      "origin_country string, velocity double, batch_id long")
+        rollup.apply_batches(split, path)
+        rollup.apply_batches(split.where(F.col("batch_id") == replayed), path)
+        merged = {r.origin_country: (r.total_flights, r.velocity_count, r.velocity_sum, r.max_velocity)
+                  for r in rollup.read_rollup(spark, path).collect()}
+        assert merged == whole
+
+    check()
