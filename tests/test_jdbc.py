@@ -33,3 +33,17 @@ def test_analytics_table_and_ingestion_clock(spark, sf01):
     assert spark.table("analytics_states_test").count() == 50
     stamped = with_ingestion_time(rows, dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc))
     assert stamped.select("ingestion_time").distinct().count() == 1
+
+
+def test_append_new_keys_is_idempotent(spark, sf01, tmp_path):
+    from skyledger.sinks.jdbc import append_new_keys_jdbc
+
+    url = f"jdbc:derby:{tmp_path}/db2;create=true"
+    rows = spark.read.parquet(f"{sf01}/flights_raw.parquet").select(
+        "icao24", "time_position", "origin_country", "velocity")
+    key = ["icao24", "time_position"]
+    first = append_new_keys_jdbc(rows, url, "STORED", key, "time_position", column_types="icao24 VARCHAR(10)")
+    again = append_new_keys_jdbc(rows, url, "STORED", key, "time_position")
+    stored = spark.read.format("jdbc").option("url", url).option("dbtable", "STORED").load()
+    assert first == rows.count() and again == 0
+    assert stored.count() == rows.count()
