@@ -110,7 +110,7 @@ def narrow_records(records: DataFrame, with_record_time: bool = False) -> DataFr
     (the message carried an integer fetch time) are kept as well.
     """
     staged, m = staged_members(json_objects(records), ["icao24", "origin_country", "velocity", "fetch_time"])
-    extra = [F.col("timestamp"), (m.kind("fetch_time") == J.INTEGER).alias("has_fetch_time")]
+    extra = [F.col("timestamp"), member_fetch_seconds(m).isNotNull().alias("has_fetch_time")]
     return staged.select(
         *RECORD_ID,
         m.string("icao24").alias("icao24"),
@@ -154,12 +154,16 @@ def _converted_fields(m: J.Members) -> tuple[list[Column], Column, Column]:
     return [out[n].alias(n) for n in STATE_COLUMNS], bad, m.kind("position_source") == J.INTEGER
 
 
-def member_event_time(m: J.Members, record_time: Column) -> Column:
-    """The message's ``fetch_time`` (integer epoch seconds) when present, else the record time."""
+def member_fetch_seconds(m: J.Members) -> Column:
+    """The message's ``fetch_time`` key as epoch seconds, when an integer that is a valid time."""
     seconds = m.typed("fetch_time", T.LongType())
     # Years 1 to 9999; anything else cannot be a timestamp.
-    representable = seconds.between(-62135596800, 253402300799)
-    return F.coalesce(F.when(representable, F.timestamp_seconds(seconds)), record_time)
+    return F.when(seconds.between(-62135596800, 253402300799), seconds)
+
+
+def member_event_time(m: J.Members, record_time: Column) -> Column:
+    """The message's ``fetch_time`` (integer epoch seconds) when present, else the record time."""
+    return F.coalesce(F.timestamp_seconds(member_fetch_seconds(m)), record_time)
 
 
 def classify_states(records: DataFrame) -> DataFrame:
