@@ -89,15 +89,27 @@ def _append_batches(path: str):
     return handle
 
 
+# Micro-batch interval of the live jobs (fan-out, map refresh).
+LIVE_INTERVAL = "10 seconds"
+
+
 @dataclass
 class StreamRun:
-    """Where a stream job keeps its checkpoint and writes its output."""
+    """Where a stream job keeps its checkpoint and writes its output, and how it triggers.
+
+    The default drains what has arrived and stops (``availableNow``);
+    ``StreamRun.live`` runs without end, one micro-batch per interval.
+    """
 
     checkpoint: str
     output: str
     available_now: bool = True
     processing_time: str | None = None
 
+    @classmethod
+    def live(cls, checkpoint: str, output: str, interval: str = LIVE_INTERVAL) -> StreamRun:
+        return cls(checkpoint=checkpoint, output=output, available_now=False, processing_time=interval)
+
 
 def _trigger(writer, run: StreamRun):
     if run.available_now:

@@ -271,3 +271,23 @@ def test_ingest_restart_from_checkpoint_equals_one_run(spark, sf01, tmp_path):
 
     assert keys(stopped) == keys(whole)
     assert len(keys(stopped)) == len(set(keys(stopped)))
+
+
+def test_fan_out_on_a_timed_trigger(spark, sf01, tmp_path):
+    base = tmp_path / "live"
+    tables = jobs.FanOutTables(
+        analytics=str(base / "analytics"), by_date=str(base / "by_date"),
+        ingest=jobs.IngestTables(stored=[f"{sf01}/flights_raw.parquet"], appended=str(base / "appended"),
+                                 classified=str(base / "classified")))
+    run = jobs.StreamRun.live(str(base / "ck"), tables.analytics, interval="1 second")
+    query = jobs.start_fan_out(landed_stream(spark, f"{sf01}/state_messages.parquet*"), tables, run)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    keys = {(r.icao24, r.time_position) for r in messages.dedupe_state_messages(spark, sf01).collect()}
+    analytics = spark.read.parquet(tables.analytics)
+    assert {(r.icao24, r.time_position) for r in analytics.collect()} == keys
+    by_date = spark.read.parquet(tables.by_date)
+    assert by_date.count() == analytics.count()
+    assert by_date.where(F.col("date") != F.to_date("fetch_time")).count() == 0
