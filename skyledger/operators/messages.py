@@ -250,7 +250,8 @@ def write_classified(classified: DataFrame, path: str, mode: str = "overwrite",
 
     The reason is computed once per record in this single pass. Splitting by
     a filter on the reason instead would make the optimizer copy the whole
-    decoding into the filter and decode every record twice. With an
+    decoding into the filter and decode every record twice. Raw key and
+    value bytes are not kept, and the text only for rejected records. With an
     ``observation`` the same pass also reports ``valid``, ``rejected`` and
     the valid rows' ``min_time_position`` and ``max_time_position``.
     """
@@ -263,8 +264,11 @@ def write_classified(classified: DataFrame, path: str, mode: str = "overwrite",
             F.min(F.when(valid, F.col("time_position"))).alias("min_time_position"),
             F.max(F.when(valid, F.col("time_position"))).alias("max_time_position"),
         )
-    status = F.when(F.col(REASON).isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
-    classified.withColumn(STATUS, status).write.mode(mode).partitionBy(STATUS).parquet(path)
+    rejected = F.col(REASON).isNotNull()
+    status = F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(VALID))
+    # Only the quarantine needs the message text; valid rows keep their converted fields.
+    slim = classified.drop("key", "value").withColumn(TEXT, F.when(rejected, F.col(TEXT)))
+    slim.withColumn(STATUS, status).write.mode(mode).partitionBy(STATUS).parquet(path)
 
 
 def read_split(spark, path: str, status: str) -> DataFrame:
