@@ -52,6 +52,22 @@ def parse_strict(text: Column) -> Column:
     )
 
 
+def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: the strict JSON parse of column ``text`` (see ``parse_strict``).
+
+    The bracket-wrapped parse is staged as its own column first, so the
+    document and the one-element test both read it: each text is parsed
+    exactly once per row.
+    """
+    wrapped = f"_{out}_wrapped"
+    staged = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))))
+    document = F.when(
+        F.variant_get(F.col(wrapped), "$[1]", "variant").isNull(),
+        F.variant_get(F.col(wrapped), "$[0]", "variant"),
+    )
+    return staged.withColumn(out, document).drop(wrapped)
+
+
 def is_object(doc: Column) -> Column:
     """True when the parsed document is a JSON object (``{}`` included)."""
     return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()

@@ -57,8 +57,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     later filters on the document from being pushed below the parse, which
     would parse every value a second time inside the filter.
     """
-    text = J.utf8_text("value")
-    parsed = records.withColumn(TEXT, text).withColumn(DOC, J.parse_strict(F.col(TEXT)))
+    parsed = J.with_parsed(records.withColumn(TEXT, J.utf8_text("value")), TEXT, DOC)
     return parsed.observe(
         f"parsed_records_{next(_METRIC_IDS)}",
         F.count(F.lit(1)).alias("records"),

@@ -60,8 +60,7 @@ def parse_responses(snapshots: DataFrame) -> DataFrame:
     ``array<variant>`` and ``outcome``: http_error, unparsable, no_states,
     empty or ok.
     """
-    doc = J.parse_strict(F.col("body"))
-    parsed = snapshots.withColumn(DOC, doc)
+    parsed = J.with_parsed(snapshots, "body", DOC)
     d = F.col(DOC)
     time_value = J.member(d, "time")
     states_value = J.member(d, "states")
