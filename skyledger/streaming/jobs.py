@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from skyledger.operators import markers as K
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
-from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
+from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA, WRITE_BATCH_ROWS
 from skyledger.sinks.files import utc_date
 from skyledger.sources.tables import read_stored, spread
+from skyledger.sources.topics import read_topic_stream
 
 BATCH = "batch_id"
 # The stored table's row without its write time.
@@ -254,6 +255,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
     return bounds
 
 
+def ingest_from_kafka(spark: SparkSession, bootstrap: str, topic: str, tables: IngestTables, run: StreamRun,
+                      max_records_per_trigger: int = WRITE_BATCH_ROWS):
+    """Start the ingest on a Kafka subscription, at most ``max_records_per_trigger`` records per micro-batch.
+
+    Each micro-batch is one write batch with one ingestion time; restarting
+    with the same checkpoint resumes after the last committed offsets.
+    """
+    records = read_topic_stream(spark, bootstrap, topic, "earliest", max_records_per_trigger)
+    return start_ingest(records, tables, run)
+
+
 def read_quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Every rejected record of the ingest so far, with its reason and batch id."""
     classified = spark.read.parquet(tables.classified)
