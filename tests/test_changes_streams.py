@@ -156,6 +156,9 @@ def test_console_stream_and_top10_report(spark, data_root, tmp_path):
     try:
         query.processAllAvailable()
         assert sum(p["numInputRows"] for p in query.recentProgress) > 0
+        metrics = [m for p in query.recentProgress for name, m in (p.get("observedMetrics") or {}).items()
+                   if name.startswith("parsed_records")]
+        assert sum(m["records"] for m in metrics) == sum(p["numInputRows"] for p in query.recentProgress)
     finally:
         query.stop()
     report = history.country_top10_report(spark, f"{sf001}/state_history.parquet*")
