@@ -1,6 +1,11 @@
 """Batch and streaming operators over aircraft state vectors, built on Spark.
 
-Sub-packages:
+Modules and sub-packages:
+
+* ``schemas`` – the state vector's fields and types, stored-table limits,
+  area boxes.
+* ``session`` – session defaults (UTC, adaptive execution), cluster sizing,
+  and the shared folder for written tables and checkpoints.
 
 * ``sources`` – readers for landed topic records, snapshots, the archive,
   the stored table, JSON files, JDBC and Kafka.
