@@ -6,7 +6,6 @@ Modules and sub-packages:
   area boxes.
 * ``session`` – session defaults (UTC, adaptive execution), cluster sizing,
   and the shared folder for written tables and checkpoints.
-
 * ``sources`` – readers for landed topic records, snapshots, the archive,
   the stored table, JSON files, JDBC and Kafka.
 * ``functions`` – column expressions: strict JSON reading, cleaning,
