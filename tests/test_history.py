@@ -177,3 +177,17 @@ def test_rollup_equals_whole_for_any_split(spark, tmp_path_factory):
         assert merged == whole
 
     check()
+
+
+def test_archive_folders_hold_only_their_date(spark, sf01, tmp_path):
+    import glob
+    import os
+
+    path = str(tmp_path / "archive")
+    written = H.archive_by_date(spark.read.parquet(f"{sf01}/state_history.parquet"), path)
+    folders = glob.glob(f"{path}/date=*")
+    assert len(folders) == written.select("date").distinct().count()
+    for folder in folders:
+        day = os.path.basename(folder).split("=", 1)[1]
+        rows = spark.read.parquet(folder)
+        assert rows.where(F.date_format(F.col("fetch_time"), "yyyy-MM-dd") != day).count() == 0
