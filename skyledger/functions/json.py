@@ -5,9 +5,9 @@ parse gives: they must tell malformed text from valid non-object JSON, and a
 JSON number from numeric text. Spark's VARIANT type keeps the JSON type of
 every value, so all of this stays in built-in, code-generated expressions:
 
-* ``try_parse_json`` rejects single quotes, ``NaN`` and duplicate keys, but
-  stops after the first value. Parsing the text wrapped in ``[`` ``]`` and
-  requiring exactly one element also rejects trailing text.
+* ``try_parse_json`` rejects single quotes and ``NaN``, but stops after the
+  first value. The text is therefore parsed as the first element of an array
+  whose second is a fixed word: that word is only found if nothing else follows.
 * The first character of a member's own JSON text names its JSON type,
   which decides whether the value fits the declared column.
 """
@@ -29,6 +29,9 @@ NULL, STRING, INTEGER, NUMBER, BOOLEAN, ARRAY, OBJECT = (
     "object",
 )
 
+# Follows every parsed text; no message holds it.
+_END = "b1f6d0c27a944e0f"
+
 # JSON text of an array whose elements are all integers or null.
 _INTEGER_ARRAY = r"^\[((-?[0-9]+|null)(,(-?[0-9]+|null))*)?\]$"
 
@@ -42,30 +45,30 @@ def parse_strict(text: Column) -> Column:
     """The parsed JSON document of ``text`` as a VARIANT, or null.
 
     Null when the text is null or not strict JSON: single quotes, bare
-    ``NaN``, duplicate keys, trailing text and empty text all give null. A
+    ``NaN``, trailing text and empty text all give null. A
     document that is JSON ``null`` gives a variant null, not SQL null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(
-        F.variant_get(wrapped, "$[1]", "variant").isNull(),
-        F.variant_get(wrapped, "$[0]", "variant"),
-    )
+    return _document(_wrapped(text))
+
+
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _document(wrapped: Column) -> Column:
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _END, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add column ``out``: the strict JSON parse of column ``text`` (see ``parse_strict``).
 
-    The bracket-wrapped parse is staged as its own column first, so the
-    document and the one-element test both read it: each text is parsed
+    The wrapped parse is staged as its own column first, so the
+    document and the test for its end both read it: each text is parsed
     exactly once per row.
     """
     wrapped = f"_{out}_wrapped"
-    staged = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))))
-    document = F.when(
-        F.variant_get(F.col(wrapped), "$[1]", "variant").isNull(),
-        F.variant_get(F.col(wrapped), "$[0]", "variant"),
-    )
-    return staged.withColumn(out, document).drop(wrapped)
+    staged = df.withColumn(wrapped, _wrapped(F.col(text)))
+    return staged.withColumn(out, _document(F.col(wrapped))).drop(wrapped)
 
 
 def is_object(doc: Column) -> Column:

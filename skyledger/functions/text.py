@@ -56,7 +56,8 @@ def display_label(callsign: Column, icao24: Column) -> Column:
     ``unknown``.
     """
     shown = F.coalesce(F.nullif(callsign, F.lit("")), F.lit("N/A"))
-    return F.format_string("%-8s (%s)", shown, F.coalesce(icao24, F.lit("unknown")))
+    padded = F.when(F.char_length(shown) < 8, F.rpad(shown, 8, " ")).otherwise(shown)
+    return F.concat(padded, F.lit(" ("), F.coalesce(icao24, F.lit("unknown")), F.lit(")"))
 
 
 def speed_band(speed: Column) -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from skyledger.operators import rollup, tracks
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.ranking import number_rows
 from skyledger.operators.stats import (
     COUNTRY,
     count_rows,
@@ -86,14 +85,14 @@ def history_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All countries numbered by report count, ties by name, null country last."""
     stats = country_stats(read_history(spark, tables_dir))
-    ranked = number_rows(stats, ranking_order("total_flights"))
+    ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(*ranking_order("total_flights"))))
     return ranked.select("rank", COUNTRY, "total_flights", "avg_velocity", "max_velocity")
 
 
 def recent_country_stats(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per-country report count and mean speed over the hour before ``as_of``, ranked."""
     stats = recent_stats(read_history(spark, tables_dir), as_of)
-    ranked = number_rows(stats, ranking_order("flight_count"))
+    ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(*ranking_order("flight_count"))))
     return ranked.select("rank", COUNTRY, "flight_count", "avg_velocity")
 
 

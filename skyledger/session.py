@@ -16,11 +16,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC times, adaptive execution with partition
-# coalescing and skew handling, checkpoint files removed once unreferenced,
+# coalescing and skew handling, the last of repeated JSON keys, checkpoint files removed once unreferenced,
 # and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

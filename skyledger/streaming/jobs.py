@@ -5,9 +5,10 @@ Every job takes a streaming DataFrame of topic records (from Kafka via
 ``sources.topics.landed_stream``), a checkpoint folder and its sink folders.
 Offsets live in the checkpoint, so a stopped job resumes where it left off.
 
-Sinks written from ``foreachBatch`` are keyed by the micro-batch id: a
-replayed batch overwrites exactly what its first attempt wrote, which makes
-the at-least-once delivery of ``foreachBatch`` idempotent.
+Sinks written from ``foreachBatch`` are keyed by the query's id, which its
+checkpoint keeps, and the micro-batch id: a replayed batch overwrites exactly
+what its first attempt wrote, and a query with a new checkpoint, whose batches
+count from 0 again, adds to what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -15,19 +16,20 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators import markers as K
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
-from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA, WRITE_BATCH_ROWS
+from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
 from skyledger.sinks.files import utc_date
-from skyledger.sources.tables import read_stored, spread
+from skyledger.sources.tables import read_stored
 from skyledger.sources.topics import read_topic_stream
 
 BATCH = "batch_id"
+RUN = "run_id"
 # The stored table's row without its write time.
 STORED_ROW_SCHEMA = T.StructType([f for f in STORED_SCHEMA.fields if f.name != "ingestion_time"])
 WATERMARK = "1 minute"
@@ -75,6 +77,16 @@ def country_totals(narrow: DataFrame) -> DataFrame:
     )
 
 
+def run_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being handled; the same after a restart."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def _other_batches(run: str, batch_id: int) -> Column:
+    """True for rows that another batch, or another query, stored."""
+    return (F.col(RUN) != run) | (F.col(BATCH) != batch_id)
+
+
 def _append_batches(path: str):
     """A foreachBatch handler that stores each batch's rows under its batch id."""
 
@@ -196,8 +208,8 @@ def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: int | None = None) -> DataFrame:
-    """Keys of the stored table: the original folders plus earlier appended batches."""
+def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: tuple[str, int] | None = None) -> DataFrame:
+    """Keys of the stored table: the original folders plus what all other batches appended."""
     keys = None
     for path in tables.stored:
         part = read_stored(spark, path).select(*STORED_KEY)
@@ -205,7 +217,7 @@ def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: int | N
     appended = _read_parquet_or_none(spark, tables.appended)
     if appended is not None:
         if except_batch is not None:
-            appended = appended.where(F.col(BATCH) != except_batch)
+            appended = appended.where(_other_batches(*except_batch))
         part = appended.select(*STORED_KEY)
         keys = part if keys is None else keys.unionByName(part)
     if keys is None:
@@ -213,7 +225,7 @@ def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: int | N
     return keys
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple[int, int] | None:
+def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables, run: str = "batch") -> tuple[int, int] | None:
     """Ingest one micro-batch idempotently in two passes; returns the valid rows' key range.
 
     1. Classify every record once and write it, with its reason, to this
@@ -225,12 +237,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
        this one), stamp one ingestion time, and rewrite this batch's
        partition of the appended table.
 
-    A replay of the same batch id rewrites the same folders with the same rows.
+    A replay of the same batch of the same ``run`` rewrites the same folders with the same rows.
     """
     spark = batch.sparkSession
-    staged = f"{tables.classified}/{BATCH}={batch_id}"
+    staged = f"{tables.classified}/{RUN}={run}/{BATCH}={batch_id}"
     observation = Observation(f"ingest_{uuid.uuid4().hex}")
-    M.write_classified(M.classify_states(spread(batch)), staged, observation=observation)
+    M.write_classified(M.classify_states(batch), staged, observation=observation)
     metrics = observation.get
     if not metrics.get("valid"):
         bounds = None
@@ -238,7 +250,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
     else:
         bounds = (metrics["min_time_position"], metrics["max_time_position"])
         first = M.first_arrivals(M.read_split(spark, staged, M.VALID))
-        fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=batch_id), bounds)
+        fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=(run, batch_id)), bounds)
     if fresh is None:
         fresh = spark.createDataFrame([], STORED_ROW_SCHEMA)
     rows = with_ingestion_time(fresh.select(*STATE_COLUMNS))
@@ -246,18 +258,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> tuple
     # batches' key-range filters skip most of the stored table.
     (
         rows.sortWithinPartitions("time_position", "icao24")
-        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .withColumns({RUN: F.lit(run), BATCH: F.lit(batch_id).cast("long")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(RUN, BATCH)
         .parquet(tables.appended)
     )
     return bounds
 
 
 def ingest_from_kafka(spark: SparkSession, bootstrap: str, topic: str, tables: IngestTables, run: StreamRun,
-                      max_records_per_trigger: int = WRITE_BATCH_ROWS):
-    """Start the ingest on a Kafka subscription, at most ``max_records_per_trigger`` records per micro-batch.
+                      max_records_per_trigger: int | None = None):
+    """Start the ingest on a Kafka subscription, with at most ``max_records_per_trigger`` records per micro-batch if given.
 
     Each micro-batch is one write batch with one ingestion time; restarting
     with the same checkpoint resumes after the last committed offsets.
@@ -267,18 +279,18 @@ def ingest_from_kafka(spark: SparkSession, bootstrap: str, topic: str, tables: I
 
 
 def read_quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """Every rejected record of the ingest so far, with its reason and batch id."""
+    """Every rejected record of the ingest so far, with its reason, query and batch id."""
     classified = spark.read.parquet(tables.classified)
     rejected = classified.where(F.col(M.STATUS) == M.REJECTED)
     return rejected.select(
-        "topic", "partition", "offset", "timestamp", F.col(M.TEXT).alias("value"), M.REASON, BATCH
+        "topic", "partition", "offset", "timestamp", F.col(M.TEXT).alias("value"), M.REASON, RUN, BATCH
     )
 
 
 def start_ingest(records: DataFrame, tables: IngestTables, run: StreamRun):
     """Start the ingest stream; each micro-batch goes through ``ingest_batch``."""
     writer = records.writeStream.option("checkpointLocation", run.checkpoint)
-    writer = writer.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, tables))
+    writer = writer.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, tables, run_id(df.sparkSession)))
     return _trigger(writer, run).start()
 
 
@@ -300,55 +312,57 @@ class FanOutTables:
     ingest: IngestTables
 
 
-def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables) -> None:
+def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables, run: str = "batch") -> None:
     """Send one micro-batch of clean rows to every sink; a replay rewrites the same partitions."""
     spark = batch.sparkSession
-    bounds = ingest_batch(batch, batch_id, tables.ingest)
-    staged = f"{tables.ingest.classified}/{BATCH}={batch_id}"
+    bounds = ingest_batch(batch, batch_id, tables.ingest, run)
+    staged = f"{tables.ingest.classified}/{RUN}={run}/{BATCH}={batch_id}"
     valid = M.read_split(spark, staged, M.VALID)
     first = M.first_arrivals(valid, keep=[c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time"])
     earlier = _read_parquet_or_none(spark, tables.analytics)
     if earlier is not None and bounds is not None:
-        first = M.new_keys_only(first, earlier.where(F.col(BATCH) != batch_id), bounds)
+        first = M.new_keys_only(first, earlier.where(_other_batches(run, batch_id)), bounds)
     rows = first.select(
         *[F.col(c).cast("int").alias(c) if c == "position_source" else F.col(c) for c in STATE_COLUMNS],
         F.col("event_time").alias("fetch_time"),
     )
-    target = f"{tables.analytics}/{BATCH}={batch_id}"
+    target = f"{tables.analytics}/{RUN}={run}/{BATCH}={batch_id}"
     rows.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
     (
         written.withColumn("date", utc_date("fetch_time"))
-        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .withColumns({RUN: F.lit(run), BATCH: F.lit(batch_id).cast("long")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", BATCH)
+        .partitionBy("date", RUN, BATCH)
         .parquet(tables.by_date)
     )
 
 
 def start_fan_out(records: DataFrame, tables: FanOutTables, run: StreamRun):
     writer = records.writeStream.option("checkpointLocation", run.checkpoint)
-    writer = writer.foreachBatch(lambda df, batch_id: fan_out_batch(df, batch_id, tables))
+    writer = writer.foreachBatch(lambda df, batch_id: fan_out_batch(df, batch_id, tables, run_id(df.sparkSession)))
     return _trigger(writer, run).start()
 
 
 # Live map: replace the marker table with each non-empty micro-batch's markers.
 
 
-def refresh_markers(batch: DataFrame, batch_id: int, path: str) -> None:
+def refresh_markers(batch: DataFrame, batch_id: int, path: str, run: str = "batch") -> None:
     """Write this batch's markers as the new marker table, unless the batch brought none.
 
-    Each batch writes its own version folder and then a pointer file names
-    it, so readers never see a half-written table.
+    Each batch writes its own version folder and then adds a line that names
+    it. Earlier lines stay, so a reader finds a whole table at any moment.
     """
     spark = batch.sparkSession
     markers = K.map_markers(batch)
-    target = f"{path}/version={batch_id}"
+    version = f"{run}-{batch_id}"
+    target = f"{path}/version={version}"
     markers.write.mode("overwrite").parquet(target)
     if spark.read.parquet(target).limit(1).count() == 0:
         return
-    spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite").json(f"{path}/_current")
+    named = spark.createDataFrame([(version,)], "version string").withColumn("at", F.unix_micros(F.current_timestamp()))
+    named.coalesce(1).write.mode("append").json(f"{path}/_current")
 
 
 def current_markers(spark: SparkSession, path: str) -> DataFrame:
@@ -357,14 +371,14 @@ def current_markers(spark: SparkSession, path: str) -> DataFrame:
     if pointer is None:
         return spark.createDataFrame([], "topic string, partition int, offset long, latitude double, "
                                          "longitude double, speed_band string, popup string")
-    version = pointer.first()["version"]
+    version = pointer.agg(F.max_by("version", "at")).first()[0]
     return spark.read.parquet(f"{path}/version={version}")
 
 
 def _read_pointer(spark: SparkSession, path: str) -> DataFrame | None:
     """The version pointer of the marker table, or None before the first refresh."""
     try:
-        return spark.read.schema("version long").json(path)
+        return spark.read.schema("version string, at long").json(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
@@ -373,7 +387,7 @@ def _read_pointer(spark: SparkSession, path: str) -> DataFrame | None:
 
 def start_live_map(records: DataFrame, path: str, run: StreamRun):
     writer = records.writeStream.option("checkpointLocation", run.checkpoint)
-    writer = writer.foreachBatch(lambda df, batch_id: refresh_markers(df, batch_id, path))
+    writer = writer.foreachBatch(lambda df, batch_id: refresh_markers(df, batch_id, path, run_id(df.sparkSession)))
     return _trigger(writer, run).start()
 
 
@@ -399,11 +413,16 @@ def window_trace(records: DataFrame, run: StreamRun) -> DataFrame:
     spark = records.sparkSession
     result = windowed_country_stats(narrow_stream(records))
     query = run_updates(result, run)
-    query.awaitTermination()
+    # A query keeps only its latest reports, so they are gathered while it runs.
+    reports = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        reports |= {p["batchId"]: p for p in query.recentProgress}
     if query.exception() is not None:
         raise query.exception()
     progress = []
-    for p in query.recentProgress:
+    for p in reports.values():
         operators = p.get("stateOperators") or [{}]
         progress.append(
             (
@@ -415,7 +434,7 @@ def window_trace(records: DataFrame, run: StreamRun) -> DataFrame:
         )
     trace = spark.createDataFrame(progress, "batch_id long, input_rows long, dropped_late long, watermark string")
     emitted = spark.read.parquet(run.output)
-    return emitted.join(F.broadcast(trace), BATCH, "right").select(
+    return emitted.join(trace, BATCH, "full").select(
         BATCH, "input_rows", "dropped_late", F.to_timestamp("watermark").alias("watermark"),
         "window_start", "window_end", COUNTRY, "flight_count", "avg_velocity",
     )

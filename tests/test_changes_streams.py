@@ -77,20 +77,39 @@ def test_ingest_equals_new_keys_and_second_run_appends_nothing(spark, sf01, tmp_
                                classified=str(tmp_path / "classified"))
     source = f"{sf01}/state_messages.parquet*"
     first = jobs.StreamRun(checkpoint=str(tmp_path / "ck1"), output=tables.appended)
-    streams._drain(jobs.start_ingest(landed_stream(spark, source), tables, first))
+    query = jobs.start_ingest(landed_stream(spark, source), tables, first)
+    streams._drain(query)
     rows = jobs.appended_rows(spark, tables)
     assert {(r.icao24, r.time_position) for r in rows.collect()} == expected
     assert rows.select("ingestion_time").distinct().count() == 1
     # Replaying batch 0 by hand rewrites the same partition.
     batch = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(source)
-    jobs.ingest_batch(batch, 0, tables)
+    jobs.ingest_batch(batch, 0, tables, query.id)
     assert jobs.appended_rows(spark, tables).count() == len(expected)
     # A second run with a fresh checkpoint finds every key stored.
     second = jobs.StreamRun(checkpoint=str(tmp_path / "ck2"), output=tables.appended)
     streams._drain(jobs.start_ingest(landed_stream(spark, source), tables, second))
     assert jobs.appended_rows(spark, tables).count() == len(expected)
-    quarantined = jobs.read_quarantine(spark, tables).where(F.col("batch_id") == 0).count()
-    assert quarantined == messages.ingest_rejects(spark, sf01).count()
+    quarantined = jobs.read_quarantine(spark, tables).groupBy("run_id").count().collect()
+    assert [r["count"] for r in quarantined] == [messages.ingest_rejects(spark, sf01).count()] * 2
+
+
+def test_runs_with_their_own_checkpoints_keep_each_others_rows(spark, sf01, tmp_path):
+    ingest = jobs.IngestTables(stored=[f"{sf01}/flights_raw.parquet"], appended=str(tmp_path / "appended"),
+                               classified=str(tmp_path / "classified"))
+    tables = jobs.FanOutTables(analytics=str(tmp_path / "analytics"), by_date=str(tmp_path / "by_date"), ingest=ingest)
+    records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{sf01}/state_messages.parquet")
+    for part in (0, 1):
+        records.where(F.col("offset") % 2 == part).coalesce(1).write.parquet(str(tmp_path / f"landed{part}"))
+        run = jobs.StreamRun(checkpoint=str(tmp_path / f"ck{part}"), output=tables.analytics)
+        streams._drain(jobs.start_fan_out(landed_stream(spark, str(tmp_path / f"landed{part}")), tables, run))
+    key = ["icao24", "time_position"]
+    stored = sorted(map(tuple, jobs.appended_rows(spark, ingest).select(*key).collect()))
+    assert stored == sorted(map(tuple, messages.new_states_not_stored(spark, sf01).select(*key).collect()))
+    clean = sorted(map(tuple, messages.dedupe_state_messages(spark, sf01).select(*key).collect()))
+    for path in (tables.analytics, tables.by_date):
+        assert sorted(map(tuple, spark.read.parquet(path).select(*key).collect())) == clean
+    assert jobs.read_quarantine(spark, ingest).count() == messages.ingest_rejects(spark, sf01).count()
 
 
 def _land(spark, rows, path):

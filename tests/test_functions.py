@@ -95,3 +95,17 @@ def test_kind_of_json_values(spark):
     kinds = spark.range(1).select(*[J.json_kind(J.member(doc, k)).alias(k) for k in "sidebnaoz"]).first()
     assert kinds.asDict() == {"s": "string", "i": "integer", "d": "number", "e": "number", "b": "boolean",
                               "n": "null", "a": "array", "o": "object", "z": None}
+
+
+def test_parse_takes_one_whole_document(spark):
+    texts = ['{"a": 1}', '{"a": 1}]', '{"a": 1}] junk', '{"a": 1} x', '{"a": 1}, 2', '{"a": 1, "a": 2}', "{'a': 1}", "", "null", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    parsed = J.with_parsed(rows, "text", "doc").select("i", F.to_json("doc").alias("json")).collect()
+    assert {r.i: r.json for r in parsed} == {0: '{"a":1}', 5: '{"a":2}', 8: "null"} | dict.fromkeys((1, 2, 3, 4, 6, 7, 9))
+
+
+def test_labels_pad_by_character(spark):
+    names = [("AB\N{AIRPLANE}\N{EARTH GLOBE EUROPE-AFRICA}", "a"), ("ABCDEFGHIJ", None), ("", "b")]
+    rows = spark.createDataFrame(names, "c string, i string")
+    labels = [r[0] for r in rows.select(display_label(F.col("c"), F.col("i"))).collect()]
+    assert labels == [names[0][0] + "     (a)", "ABCDEFGHIJ (unknown)", "N/A      (b)"]

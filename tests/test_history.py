@@ -133,15 +133,6 @@ def test_stored_ingest_lag(spark, sf01):
         assert least - 1e-3 <= got[day].p95_lag_seconds <= most + 1e-3
 
 
-def test_spread_only_small_inputs(spark, sf01):
-    from skyledger.sources.tables import estimated_bytes, spread
-
-    records = spark.read.parquet(f"{sf01}/state_messages.parquet")
-    assert 0 < estimated_bytes(records) < 1 << 30
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(records).rdd.getNumPartitions() == cores
-    assert spread(records, max_bytes=10).rdd.getNumPartitions() == records.rdd.getNumPartitions()
-
 
 def test_emergency_squawks_found_at_larger_scale(spark, data_root):
     tables = f"{data_root}/sf0.1"

@@ -15,6 +15,7 @@ def test_stream_options_cap_and_resume_from_earliest():
     assert options["startingOffsets"] == "earliest"
     assert options["maxOffsetsPerTrigger"] == "100"
     assert options["minPartitions"] == "32"
+    assert "failOnDataLoss" not in options
 
 
 def test_range_options_name_every_partition():
