@@ -54,23 +54,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about SLICE_BYTES of text, never inside a text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text, never inside a text."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            upto = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, side="right")) - 1
+            upto = int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1
             upto = min(max(upto, at + 1), batch.num_rows)
             yield batch.slice(at, upto - at)
             at = upto
 
 
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+              size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to slices of the rows of ``df``, which has a ``text`` column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, size=size):
             yield work(piece)
 
     return df.mapInArrow(run, schema)

@@ -81,24 +81,31 @@ class Lattice:
         weight = np.where(self.piece == _BYTES, -_RARE, -np.log(np.maximum(self.piece, 1)))
         # Sums over all completions, from the ends of the words towards their beginnings.
         left = end[self.source] - self.source
-        order = np.lexsort((self.source, left))
+        order = np.argsort(left << 32 | self.source)
         total = np.zeros(len(data) + 1)
         for rows in np.split(order, np.flatnonzero(np.diff(left[order])) + 1) if len(order) else []:
             from_, first = np.unique(self.source[rows], return_index=True)
             # A word's last place and the next word's first are one index: an end counts as complete.
             rest = np.where(self.target[rows] == end[self.source[rows]], 0.0, total[self.target[rows]])
             total[from_] = np.logaddexp.reduceat(weight[rows] + rest, first)
-        order = np.argsort(self.source, kind="stable")
-        self.source, self.target, self.piece = self.source[order], self.target[order], self.piece[order]
         rest = np.where(self.target == end[self.source], 0.0, total[self.target])
-        self.chance = np.exp(weight[order] + rest - total[self.source])
-        self.first = np.searchsorted(self.source, np.arange(len(data) + 1))
-        self.sums = np.concatenate([[0.0], np.cumsum(self.chance)])
+        chance = np.exp(weight + rest - total[self.source])
+        order = np.argsort(self.source + 0.5 * (1 - np.minimum(chance, 1)))
+        self.source, self.target, self.piece = self.source[order], self.target[order], self.piece[order]
+        self.chance = chance[order]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(self.source, minlength=len(data)))])
 
     def draw(self, place: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        """An edge from each place, by its chance."""
-        low, high = self.first[place], self.first[place + 1]
-        return np.clip(np.searchsorted(self.sums, self.sums[low] + uniform, side="right") - 1, low, high - 1)
+        """An edge from each place, by its chance; the likeliest come first and are mostly taken."""
+        edge, last = self.first[place], self.first[place + 1] - 1
+        going = np.flatnonzero((uniform >= self.chance[edge]) & (edge < last))
+        left = uniform[going]
+        while len(going):
+            left = left - self.chance[edge[going]]
+            edge[going] += 1
+            more = (left >= self.chance[edge[going]]) & (edge[going] < last[going])
+            going, left = going[more], left[more]
+        return edge
 
     def paths(self, start: np.ndarray, end: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges of one drawn path for each word, in order, and the number of each word's edges."""
@@ -262,4 +269,4 @@ def sample(docs: DataFrame, tokenizer: bytes, samples: int = 2) -> DataFrame:
             "log_inclusion": pa.array([r[2] for r in rows], pa.float64())})
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                     "doc_id long, sample int, ids binary, log_chance double, log_inclusion double")
+                     "doc_id long, sample int, ids binary, log_chance double, log_inclusion double", size=6_000_000)
