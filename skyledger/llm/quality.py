@@ -22,6 +22,7 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 #: Ids of single bytes in the vocabulary.
 BYTE_IDS = (3, 259)
 WINDOW = 5
+SHARES = 256
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 RATIOS = ("chars_per_token", "byte_share", "token_entropy")
@@ -118,6 +119,9 @@ def judge(docs: DataFrame, tokenizer: bytes, group: str = "lang", width: float =
         fits &= (F.col(ratio) >= q[1] - room) if low else F.lit(True)
         fits &= (F.col(ratio) <= q[1] + room) if high else F.lit(True)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (found.join(bands, F.col("grp") == F.col("band_of"), "left")
+    # One language may hold most texts: its rows are dealt to SHARES tasks, each with a copy of the bands.
+    bands = bands.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64("doc_id", "n_words", "n_tokens"), F.lit(SHARES)).cast("int")
+    return (found.join(bands, (F.col("grp") == F.col("band_of")) & (share == F.col("copy")), "left")
             .select("doc_id", F.col("grp").alias("group"), *COUNTS, *RATIOS, failed.alias("base_failed"),
                     (~failed & F.coalesce(fits, F.lit(True))).alias("kept")))

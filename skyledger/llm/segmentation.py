@@ -269,4 +269,4 @@ def sample(docs: DataFrame, tokenizer: bytes, samples: int = 2) -> DataFrame:
             "log_inclusion": pa.array([r[2] for r in rows], pa.float64())})
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                     "doc_id long, sample int, ids binary, log_chance double, log_inclusion double", size=6_000_000)
+                     "doc_id long, sample int, ids binary, log_chance double, log_inclusion double", size=4_000_000)
