@@ -1,7 +1,9 @@
 """Toxicity scores by logistic regression over hashed word n-grams and skip-grams.
 
-Features are words, pairs of neighbouring words and pairs with one word between,
-hashed to a fixed number of places; a text has a feature or it hasn't. The model
+Features are words, word stems, pairs of neighbouring words and pairs with one word
+between, hashed to a fixed number of places. A stem is the beginning of a word, so
+that an insult is known in every inflection. A text has a feature once or again: the
+second weighs on its own, as some words are only toxic when they pile up. The model
 is trained by FTRL-proximal: each weight has its own learning rate, and the L1
 term keeps weights at exactly zero until the data outweigh it. What remains is a
 short list of places and weights, small enough to send to every task.
@@ -20,25 +22,31 @@ from skyledger.llm.batches import LOWER, NOT_ALNUM, map_texts, mix, span_hashes,
 
 #: Places that features are hashed to.
 PLACES = 1 << 22
+#: Bytes at the beginning of a word that make its stem.
+STEM = 6
 #: Labelled rows that a model is fitted on at most, whatever the size of the corpus.
 TRAINING_ROWS = 8_000
 
 
 class Model(NamedTuple):
-    """Non-zero weights by place, and the intercept."""
+    """Places with a weight that is not zero, their weights, and the intercept.
+
+    ``once`` counts for a text that has the feature, ``again`` is added if it recurs.
+    """
 
     place: np.ndarray
-    weight: np.ndarray
+    once: np.ndarray
+    again: np.ndarray
     bias: float
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and place of each word, word pair and skip pair, with repeats."""
+    """Text number and place of each word, stem, word pair and skip pair, with repeats."""
     data, bounds = text_bytes(texts)
     data = LOWER[data]
     start, end, text = spans(~NOT_ALNUM[data], bounds)
     word = span_hashes(data, start, end)
-    found = [(text, word)]
+    found = [(text, word), (text, mix(span_hashes(data, start, np.minimum(end, start + STEM)) + np.uint64(STEM)))]
     for gap, salt in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F)):
         same = text[gap:] == text[:-gap]
         found.append((text[gap:][same], mix(word[:-gap][same] * np.uint64(salt) + word[gap:][same])))
@@ -46,10 +54,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, (value % np.uint64(PLACES)).astype(np.int64)
 
 
-def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float = 0.3, beta: float = 1.0,
-        l1: float = 2.0, l2: float = 1.0, seed: int = 7) -> Model:
-    """FTRL-proximal over rows of (distinct places, label)."""
-    z, n = np.zeros(PLACES), np.zeros(PLACES)
+def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 8, alpha: float = 1.0, beta: float = 1.0,
+        l1: float = 4.0, l2: float = 1.0, seed: int = 7) -> Model:
+    """FTRL-proximal over rows of (distinct features, label).
+
+    Feature 2p stands for place p, and 2p + 1 for place p found again.
+    """
+    z, n = np.zeros(2 * PLACES), np.zeros(2 * PLACES)
     bias_z, bias_n = 0.0, 0.0
 
     def weight(z: np.ndarray, n: np.ndarray, l1: float) -> np.ndarray:
@@ -68,9 +79,9 @@ def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float = 0.3,
             n[place] = ni + gradient**2
             bias_z += gradient - (np.sqrt(bias_n + gradient**2) - np.sqrt(bias_n)) / alpha * bias
             bias_n += gradient**2
-    w = weight(z, n, l1)
-    kept = np.flatnonzero(w)
-    return Model(kept, w[kept], float(weight(np.float64(bias_z), np.float64(bias_n), 0.0)))
+    w = weight(z, n, l1).reshape(PLACES, 2)
+    kept = np.flatnonzero(w.any(axis=1))
+    return Model(kept, w[kept, 0], w[kept, 1], float(weight(np.float64(bias_z), np.float64(bias_n), 0.0)))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
@@ -87,16 +98,17 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
 
     def places(batch: pa.RecordBatch) -> pa.RecordBatch:
         text, place = features(batch.column("text"))
-        key = np.unique(text * PLACES + place)
-        cuts = np.searchsorted(key, np.arange(1, batch.num_rows) * PLACES)
-        kept = [x.astype(np.int32).tobytes() for x in np.split(key % PLACES, cuts)]
+        key, count = np.unique(text * PLACES + place, return_counts=True)
+        key = np.sort(np.concatenate([2 * key, 2 * key[count > 1] + 1]))
+        cuts = np.searchsorted(key, np.arange(1, batch.num_rows) * 2 * PLACES)
+        kept = [x.astype(np.int32).tobytes() for x in np.split(key % (2 * PLACES), cuts)]
         return pa.record_batch({"id": batch.column("_id"), "label": batch.column("_label"),
                                 "places": pa.array(kept, pa.binary())})
 
     found = sorted(map_texts(texts.select("_id", "_label", "text"), places, "id long, label int, places binary")
                    .toLocalIterator(), key=lambda r: (r.id, bytes(r.places)))
     if not found:
-        return Model(np.zeros(0, np.int64), np.zeros(0), -35.0)
+        return Model(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), -35.0)
     return fit([(np.frombuffer(r.places, np.int32), r.label) for r in found])
 
 
@@ -117,14 +129,15 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
-    """The score of each text: each of its distinct features counts once."""
+    """The score of each text from its distinct features."""
     total = np.full(len(texts), model.bias)
     if len(model.place):
         text, place = features(texts)
         at = np.minimum(np.searchsorted(model.place, place), len(model.place) - 1)
         hit = model.place[at] == place
-        pair = np.unique(text[hit] * len(model.place) + at[hit])
-        total += np.bincount(pair // len(model.place), model.weight[pair % len(model.place)], len(texts))
+        pair, count = np.unique(text[hit] * len(model.place) + at[hit], return_counts=True)
+        own, at = np.divmod(pair, len(model.place))
+        total += np.bincount(own, model.once[at] + np.where(count > 1, model.again[at], 0.0), len(texts))
     return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
 
