@@ -90,17 +90,13 @@ def json_kind(value: Column) -> Column:
     zero fraction, such as ``1.0``, is held as a whole decimal and counts as
     an integer.
     """
-    text = F.to_json(value)
-    first = F.substring(text, 1, 1)
-    return (
-        F.when(first == '"', F.lit(STRING))
-        .when(first.isin("t", "f"), F.lit(BOOLEAN))
-        .when(first == "n", F.lit(NULL))
-        .when(first == "[", F.lit(ARRAY))
-        .when(first == "{", F.lit(OBJECT))
-        .when(text.rlike(r"^-?[0-9]+$"), F.lit(INTEGER))
-        .when(text.isNotNull(), F.lit(NUMBER))
-    )
+    return kind_of_text(unquoted_infinity(value, F.to_json(value)))
+
+
+def unquoted_infinity(value: Column, text: Column) -> Column:
+    """The JSON text of a value; a number beyond double range, written as quoted text, loses its quotes."""
+    beyond = text.isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(beyond, F.translate(text, '"', "")).otherwise(text)
 
 
 def as_string(value: Column, kind: Column) -> Column:
@@ -234,5 +230,6 @@ def with_members(df: DataFrame, doc: str, names: list[str], prefix: str = "_m",
         "*", *[F.variant_get(d, paths.get(n, f"$.{n}"), "variant").alias(f"{prefix}v_{n}") for n in names]
     )
     texts = values.select("*", *[F.to_json(members.value(n)).alias(f"{prefix}j_{n}") for n in names])
+    texts = texts.withColumns({f"{prefix}j_{n}": unquoted_infinity(members.value(n), members.text(n)) for n in names})
     kinds = texts.select("*", *[kind_of_text(members.text(n)).alias(f"{prefix}k_{n}") for n in names])
     return kinds, members

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.stats import COUNTRY, valid_speed
 
@@ -44,9 +45,19 @@ def apply_batches(df: DataFrame, path: str, batch_id_col: str = BATCH_ID) -> Non
     store_partials(batch_partials(df, batch_id_col), path)
 
 
-def apply_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store the partials of one batch under ``batch_id`` (idempotent)."""
-    apply_batches(df.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), path)
+def start_rollup(arrivals: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Store the partials of all rows that have arrived since the last run, batch by batch.
+
+    Partials are kept under the query's id, which the checkpoint keeps, and the
+    micro-batch id: a retry replaces them, and a new checkpoint adds to them.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_batches(batch.withColumn(BATCH_ID, F.lit(f"{query}-{number}")), path)
+
+    writer = arrivals.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return writer.foreachBatch(store).start()
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

@@ -27,28 +27,35 @@ def change_counts_by_op(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sync_copy(spark: SparkSession, changes: DataFrame, batch_col: str, path: str,
-              replay_last: bool = False) -> DataFrame:
+              replay_last: bool = False, buckets: int = 16) -> DataFrame:
     """Apply changes batch by batch (in ``batch_col`` order), each as a new table version.
 
-    The decoded changes are written once, partitioned by batch, so each step
-    reads only its own batch. Every version is written under
-    ``path/version=N`` and the next is built from the written copy, so
-    lineage never grows across batches. With ``replay_last`` the last batch
-    is applied a second time, as a retry would; the copy does not change.
+    The copy is split into ``buckets`` by a hash of its key; choose as many as keep one
+    bucket within a task. A version holds only the buckets that its batch touches
+    (``path/copy/version=N/bucket=B``); the copy is the latest version of each bucket.
+    The decoded changes are written once, partitioned by batch, so each step reads only
+    its own batch. With ``replay_last`` the last batch is applied a second time, as a
+    retry would; the copy does not change.
     """
-    staged = f"{path}/changes"
+    staged, copy = f"{path}/changes", f"{path}/copy"
+    bucket = F.pmod(F.xxhash64("stat_id"), F.lit(buckets)).cast("int")
     changes.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
     decoded = spark.read.parquet(staged)
+    schema = cdc.apply_changes(None, decoded).schema
+    latest: dict[int, int] = {}
+
+    def read(wanted: list[int]) -> DataFrame:
+        folders = [f"{copy}/version={latest[b]}/bucket={b}" for b in wanted if b in latest]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
     batches = [r[0] for r in decoded.select(batch_col).distinct().orderBy(batch_col).collect()]
-    current = None
     for version, batch in enumerate(batches + (batches[-1:] if replay_last else [])):
-        nxt = cdc.apply_changes(current, decoded.where(F.col(batch_col) == batch))
-        target = f"{path}/version={version}"
-        nxt.write.mode("overwrite").parquet(target)
-        current = spark.read.parquet(target)
-    if current is None:
-        current = cdc.apply_changes(None, decoded)
-    return cdc.current_rows(current)
+        arrived = decoded.where(F.col(batch_col).eqNullSafe(F.lit(batch)) & ~F.col("is_tombstone"))
+        touched = [r[0] for r in arrived.select(bucket).distinct().collect()]
+        following = cdc.apply_changes(read(touched), arrived).withColumn("bucket", bucket)
+        following.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{copy}/version={version}")
+        latest |= dict.fromkeys(touched, version)
+    return cdc.current_rows(read(sorted(latest)))
 
 
 def sync_statistics_copy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.functions.text import strip_white
 from skyledger.operators import rollup, tracks
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.stats import (
@@ -186,21 +187,21 @@ def emergency_squawks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def callsign_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aircraft whose callsign changes within a UTC day of snapshot time.
+    """Every change of an aircraft's callsign within a UTC day of snapshot time.
 
-    Each non-empty callsign (spaces trimmed) is placed at its first sighting of the
-    day; one row per change gives the previous and the new callsign and when
-    the new one was first seen. The window runs over one row per distinct
-    callsign of an aircraft and day, never over all of its reports.
+    Callsigns are stripped and empty ones left out. One row per change gives the
+    previous and the new callsign and when the new one was reported, also when an
+    aircraft returns to an earlier callsign. Reports are first reduced to one row per
+    aircraft, snapshot time and callsign, so a day's window holds no more rows than
+    the day has snapshots, however often an aircraft is reported.
     """
-    rows = read_history(spark, tables_dir).select(
-        "icao24", utc_date("fetch_time").alias("day"), F.trim("callsign").alias("callsign"), "fetch_time"
-    ).where(F.col("callsign") != "")
-    first_seen = rows.groupBy("icao24", "day", "callsign").agg(F.min("fetch_time").alias("first_seen"))
-    order = Window.partitionBy("icao24", "day").orderBy("first_seen", "callsign")
-    changes = first_seen.withColumn("previous_callsign", F.lag("callsign").over(order))
-    return changes.where(F.col("previous_callsign").isNotNull()).select(
-        "icao24", "day", "previous_callsign", "callsign", F.col("first_seen").alias("changed_at")
+    seen = read_history(spark, tables_dir).select(
+        "icao24", "fetch_time", strip_white(F.col("callsign")).alias("callsign")
+    ).where(F.col("callsign") != "").distinct().withColumn("day", utc_date("fetch_time"))
+    order = Window.partitionBy("icao24", "day").orderBy("fetch_time", "callsign")
+    changes = seen.withColumn("previous_callsign", F.lag("callsign").over(order))
+    return changes.where(F.col("previous_callsign") != F.col("callsign")).select(
+        "icao24", "day", "previous_callsign", "callsign", F.col("fetch_time").alias("changed_at")
     )
 
 
@@ -216,22 +217,18 @@ def archive_states_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_by_date(read_history(spark, tables_dir), run_dir(spark, "archive_by_date"))
 
 
-def hourly_batch_id(time_col: str = "fetch_time") -> F.Column:
-    """Arrival batch of an archive row: the UTC hour of its snapshot time."""
-    return F.floor(F.unix_seconds(F.col(time_col)) / 3600).cast("long")
-
-
 def country_stats_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country aggregates kept current from per-batch partials.
 
-    The archive arrives in hourly batches of snapshot time. One job reduces
-    every batch to its partials and stores them under the batch id; the read
-    merges what is stored. Delivering a batch again replaces its partials.
+    Archive files are taken as a stream: each micro-batch of new files is reduced to
+    its partials, stored under the id that the stream's checkpoint gives it. A retried
+    batch replaces its own partials, and rows of one hour may arrive in any number of
+    batches. The read merges what is stored.
     """
-    path = run_dir(spark, "country_rollup")
-    history = read_history(spark, tables_dir).withColumn(rollup.BATCH_ID, hourly_batch_id())
-    rollup.apply_batches(history, path)
-    return rollup.read_rollup(spark, path).select(
+    base = run_dir(spark, "country_rollup")
+    arrivals = spark.readStream.schema(HISTORY_SCHEMA).parquet(table_glob(tables_dir, HISTORY_TABLE))
+    rollup.start_rollup(arrivals, f"{base}/partials", f"{base}/checkpoint").awaitTermination()
+    return rollup.read_rollup(spark, f"{base}/partials").select(
         COUNTRY, "total_flights", "velocity_count", "velocity_sum", "max_velocity", "avg_velocity"
     )
 
@@ -329,15 +326,15 @@ SELECT icao24, to_timestamp(floor(epoch(fetch_time) / 3600) * 3600) AS hour, squ
 FROM state_history WHERE squawk IN ('7500', '7600', '7700') GROUP BY 1, 2, 3
 """
 
-CALLSIGN_CHANGES_SQL = """
+CALLSIGN_CHANGES_SQL = r"""
 WITH seen AS (
-  SELECT icao24, CAST(timezone('UTC', fetch_time) AS DATE) AS day, trim(callsign) AS callsign,
-         min(fetch_time) AS first_seen
-  FROM state_history WHERE trim(callsign) <> '' GROUP BY 1, 2, 3)
-SELECT icao24, day, previous_callsign, callsign, first_seen AS changed_at FROM (
-  SELECT *, lag(callsign) OVER (PARTITION BY icao24, day ORDER BY first_seen, callsign) AS previous_callsign
+  SELECT DISTINCT icao24, CAST(timezone('UTC', fetch_time) AS DATE) AS day, fetch_time,
+         regexp_replace(callsign, '^\s+|\s+$', '', 'g') AS callsign
+  FROM state_history WHERE regexp_replace(callsign, '^\s+|\s+$', '', 'g') <> '')
+SELECT icao24, day, previous_callsign, callsign, fetch_time AS changed_at FROM (
+  SELECT *, lag(callsign) OVER (PARTITION BY icao24, day ORDER BY fetch_time, callsign) AS previous_callsign
   FROM seen)
-WHERE previous_callsign IS NOT NULL
+WHERE previous_callsign <> callsign
 """
 
 ARCHIVE_BY_DATE_SQL = "SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS date FROM state_history"

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from skyledger.operators import snapshots as S
 from skyledger.schemas import NARROW_BOX, SNAPSHOT_HEAD, STATE_COLUMNS, STATE_FIELDS, WIDE_BOX
 from skyledger.session import run_dir
-from skyledger.sinks.files import CSV_OPTIONS, name_files_by_value, write_csv_by
+from skyledger.sinks.files import CSV_OPTIONS, write_csv_by
 from skyledger.sinks.messages import encode_json, write_topic
 from skyledger.sources.tables import read_snapshot_table
 
@@ -97,8 +97,8 @@ def export_csv(responses: DataFrame, path: str) -> DataFrame:
     """Write narrow-box states as one CSV file per response time and read them back.
 
     A body landed twice is exported once. Each response time becomes its
-    own folder ``fetch_epoch=<epoch>`` holding a single file ``<epoch>.csv``
-    with a header.
+    own folder ``fetch_epoch=<epoch>`` holding a single file with a header,
+    also when none of its states lies in the box.
     """
     distinct = S.usable(responses).dropDuplicates([S.EPOCH, "body"])
     kept = S.boxed_head(distinct, NARROW_BOX, None)
@@ -111,9 +111,8 @@ def export_csv(responses: DataFrame, path: str) -> DataFrame:
         ],
         F.timestamp_seconds(F.col(S.EPOCH)).alias("fetch_time"),
     )
-    write_csv_by(rows, path, S.EPOCH)
+    write_csv_by(rows, S.usable(responses), path, S.EPOCH, "pos")
     spark = responses.sparkSession
-    name_files_by_value(spark, path, S.EPOCH, ".csv")
     # Quoted text may hold line breaks (callsigns wrapped in tabs and newlines).
     back = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
     return back.select(S.EPOCH, "pos", *STATE_COLUMNS, "fetch_time")

@@ -50,42 +50,27 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv_by(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header, one folder per value of ``partition_col``.
+def write_csv_by(rows: DataFrame, groups: DataFrame, path: str, group_col: str, order_col: str) -> None:
+    """Write one CSV file with a header for each value of ``group_col`` in ``groups``.
 
-    Rows are first hash-partitioned on the column so that each value ends in
-    exactly one file.
+    The file lies in the folder ``<group_col>=<value>`` and holds the value's rows
+    in the order of ``order_col``; a value without rows gets the header alone.
     """
+    names = [c for c in rows.columns if c != group_col]
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+    lines = rows.select(group_col, F.col(order_col).cast("long").alias("_at"), F.to_csv(F.struct(*names), options).alias("value"))
+    headers = groups.select(group_col).distinct().select(group_col, F.lit(-1).cast("long").alias("_at"), F.lit(",".join(names)).alias("value"))
     (
-        df.repartition(partition_col)
-        .write.mode(mode)
-        .options(**CSV_OPTIONS)
-        .partitionBy(partition_col)
-        .csv(path)
+        headers.unionByName(lines)
+        .repartition(group_col)
+        .sortWithinPartitions(group_col, "_at")
+        .drop("_at")
+        .write.mode("overwrite")
+        .partitionBy(group_col)
+        .text(path)
     )
 
 
-def name_files_by_value(spark, path: str, partition_col: str, suffix: str) -> int:
-    """Rename the data file in each ``partition_col=<value>`` folder to ``<value><suffix>``.
-
-    A metadata-only step on the driver over the files this job just wrote
-    (one per folder), done through the Hadoop file system of ``path``.
-    Returns the number of files renamed.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    renamed = 0
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{partition_col}=*/part-*")) or []:
-        source = status.getPath()
-        value = source.getParent().getName().split("=", 1)[1]
-        target = jvm.org.apache.hadoop.fs.Path(source.getParent(), f"{value}{suffix}")
-        if not fs.rename(source, target):
-            raise OSError(f"could not rename {source} to {target}")
-        renamed += 1
-    return renamed
-
-
 def write_json_lines(text: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-column DataFrame of JSON text as JSON-lines files."""
     text.write.mode(mode).text(path)

@@ -59,6 +59,22 @@ def test_sync_copy_matches_sql(spark, sf01, tmp_path):
     assert_same(changes.change_counts_by_op(spark, sf01), sf01, changes.CHANGE_COUNTS_SQL)
 
 
+def test_sync_copy_rewrites_only_touched_buckets(spark, tmp_path):
+    import glob
+
+    # Made-up changes: many keys on the first day, one of them again on the second.
+    rows = [(0, i, k, day, op) for i, (k, day, op) in enumerate([(k, 1, "c") for k in range(200)] + [(7, 2, "d")])]
+    records = spark.createDataFrame(
+        [("t", p, o, f'{{"stat_id": {k}}}'.encode(), f'{{"op": "{op}", "after": {{"stat_id": {k}, "flight_count": {o}}}}}'.encode(), day)
+         for p, o, k, day, op in rows],
+        "topic string, partition int, offset long, key binary, value binary, day int").withColumn("timestamp", F.current_timestamp())
+    decoded = cdc.decode_changes(records).withColumn("day", F.when(F.col("offset") < 200, 1).otherwise(2))
+    copy = changes.sync_copy(spark, decoded, "day", str(tmp_path), buckets=8)
+    assert {r.stat_id for r in copy.collect()} == set(range(200)) - {7}
+    assert len(glob.glob(f"{tmp_path}/copy/version=0/bucket=*")) == 8
+    assert len(glob.glob(f"{tmp_path}/copy/version=1/bucket=*")) == 1
+
+
 def test_stream_window_stats_equal_batch(spark, sf01):
     narrow = messages.narrow_state_messages(spark, sf01)
     batch = narrow.groupBy(F.window("event_time", "5 minutes").alias("w"), "origin_country").agg(

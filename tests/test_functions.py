@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions import json as J
 from skyledger.functions.text import clean_callsign, display_label, marker_popup, speed_band
@@ -109,3 +110,10 @@ def test_labels_pad_by_character(spark):
     rows = spark.createDataFrame(names, "c string, i string")
     labels = [r[0] for r in rows.select(display_label(F.col("c"), F.col("i"))).collect()]
     assert labels == [names[0][0] + "     (a)", "ABCDEFGHIJ (unknown)", "N/A      (b)"]
+
+
+def test_numbers_beyond_double_range_are_numbers(spark):
+    df = spark.createDataFrame([('{"v": 1e400, "w": "Infinity"}',), ('{"v": -1e400, "w": 5}',)], "t string")
+    staged, m = J.with_members(J.with_parsed(df, "t", "doc"), "doc", ["v", "w"])
+    got = staged.select(m.kind("v"), m.typed("v", T.DoubleType()), m.kind("w"), m.typed("w", T.DoubleType())).collect()
+    assert [tuple(r) for r in got] == [(J.NUMBER, float("inf"), J.STRING, None), (J.NUMBER, float("-inf"), J.INTEGER, 5.0)]

@@ -145,6 +145,28 @@ def test_callsign_changes_found_in_odd_rows(spark, data_root):
     assert H.callsign_changes(spark, f"{data_root}/odd").count() > 0
 
 
+def test_callsign_change_back_to_an_earlier_one_counts(spark, tmp_path):
+    # Made-up reports of one aircraft, its callsigns padded in several ways.
+    rows = [("a1", c, t) for t, c in enumerate(["AB1 ", "AB1", "\tCD2\n", " ", None, "AB1", "AB1"])]
+    reports = spark.createDataFrame(rows, "icao24 string, callsign string, t long")
+    reports.select("icao24", "callsign", F.timestamp_seconds(F.col("t") + 1780000000).alias("fetch_time")).write.parquet(
+        f"{tmp_path}/state_history.parquet")
+    found = H.callsign_changes(spark, str(tmp_path)).orderBy("changed_at").collect()
+    assert [(r.previous_callsign, r.callsign) for r in found] == [("AB1", "CD2"), ("CD2", "AB1")]
+
+
+def test_rollup_keeps_an_hour_that_arrives_in_two_parts(spark, tmp_path):
+    # Made-up rows, all of one hour; the second part arrives after the first was counted.
+    archive, partials, checkpoint = (f"{tmp_path}/{x}" for x in ("archive", "partials", "checkpoint"))
+    rows = spark.createDataFrame([("A", 100.0), ("B", None)], "origin_country string, velocity double")
+    for part in range(2):
+        rows.write.mode("append").parquet(archive)
+        arrivals = spark.readStream.schema(rows.schema).parquet(archive)
+        rollup.start_rollup(arrivals, partials, checkpoint).awaitTermination()
+        got = {r.origin_country: r.total_flights for r in rollup.read_rollup(spark, partials).collect()}
+        assert got == {"A": part + 1, "B": part + 1}
+
+
 def test_rollup_equals_whole_for_any_split(spark, tmp_path_factory):
     from hypothesis import given, settings
     from hypothesis import strategies as st

@@ -10,6 +10,7 @@ import pytest
 
 import brute_other as B
 from oracle import normalize, rows_of_spark
+from skyledger.operators import snapshots as S
 from skyledger.plans import maps, snapshots
 
 
@@ -110,17 +111,22 @@ def test_csv_export_round_trip(spark, tables):
     _assert_equal(snapshots.export_snapshot_csv(spark, tables), expected)
 
 
-def test_csv_files_are_named_by_epoch(spark, tables, tmp_path):
+def test_each_response_time_has_one_csv_file(spark, tables, tmp_path):
     import glob
     import os
 
     out = str(tmp_path / "csv")
-    snapshots.export_csv(snapshots._responses(spark, tables), out)
+    # A made-up response whose only state lies outside the box.
+    far = '{"time": 1780000000, "states": [["abc123", null, "X", 1, 1, 170.0, -40.0]]}'
+    landed = spark.read.parquet(f"{tables}/snapshots.parquet")
+    row = spark.createDataFrame([(-1, None, 200, far)], landed.schema)
+    responses = S.parse_responses(landed.unionByName(row))
+    snapshots.export_csv(responses, out)
     folders = glob.glob(f"{out}/fetch_epoch=*")
-    assert folders
+    times = {r[0] for r in S.usable(responses).select(S.EPOCH).distinct().collect()}
+    assert {int(f.rsplit("=", 1)[1]) for f in folders} == times and 1780000000 in times
     for folder in folders:
-        epoch = folder.rsplit("=", 1)[1]
         data = [f for f in os.listdir(folder) if not f.startswith((".", "_"))]
-        assert data == [f"{epoch}.csv"]
+        assert len(data) == 1
         with open(os.path.join(folder, data[0]), encoding="utf-8") as fh:
             assert fh.readline().startswith("pos,icao24,callsign")
