@@ -8,8 +8,8 @@ every value, so all of this stays in built-in, code-generated expressions:
 * ``try_parse_json`` rejects single quotes and ``NaN``, but stops after the
   first value. The text is therefore parsed as the first element of an array
   whose second is a fixed word: that word is only found if nothing else follows.
-* The first character of a member's own JSON text names its JSON type,
-  which decides whether the value fits the declared column.
+* ``schema_of_variant`` names a member's JSON type, which decides whether the
+  value fits the declared column.
 """
 
 from __future__ import annotations
@@ -18,17 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# JSON kinds returned by json_kind().
-NULL, STRING, INTEGER, NUMBER, BOOLEAN, ARRAY, OBJECT = (
-    "null",
-    "string",
-    "integer",
-    "number",
-    "boolean",
-    "array",
-    "object",
-)
-
 # Follows every parsed text; no message holds it.
 _END = "b1f6d0c27a944e0f"
 
@@ -73,7 +62,7 @@ def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
 
 def is_object(doc: Column) -> Column:
     """True when the parsed document is a JSON object (``{}`` included)."""
-    return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
+    return F.try_variant_get(doc, "$", "struct<_:variant>").isNotNull()
 
 
 def member(doc: Column, name: str) -> Column:
@@ -81,92 +70,42 @@ def member(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
-def json_kind(value: Column) -> Column:
-    """The JSON type of a VARIANT value, or null when the value is missing.
+def is_integer(json_type: Column) -> Column:
+    """True for the type name (see ``schema_of_variant``) of a whole number.
 
-    Read from the first character of the value's own JSON text, which for a
-    scalar is a few bytes: a quote, ``t``/``f``, ``n``, a bracket, a brace,
-    or a number (an integer when it is only digits). A number written with a
-    zero fraction, such as ``1.0``, is held as a whole decimal and counts as
-    an integer.
+    A number written with a zero fraction, such as ``1.0``, is held as a whole
+    decimal and counts; one with an exponent is a double and does not.
     """
-    return kind_of_text(unquoted_infinity(value, F.to_json(value)))
-
-
-def unquoted_infinity(value: Column, text: Column) -> Column:
-    """The JSON text of a value; a number beyond double range, written as quoted text, loses its quotes."""
-    beyond = text.isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(beyond, F.translate(text, '"', "")).otherwise(text)
-
-
-def as_string(value: Column, kind: Column) -> Column:
-    """A JSON string's text; null for every other kind."""
-    return F.when(kind == STRING, F.variant_get(value, "$", "string"))
-
-
-def as_long(value: Column, kind: Column) -> Column:
-    """A JSON integer that fits 64 bits; null otherwise."""
-    return F.when(kind == INTEGER, F.try_variant_get(value, "$", "bigint"))
-
-
-def as_double(value: Column, kind: Column) -> Column:
-    """A JSON number as a double; null for text and every other kind."""
-    return F.when(kind.isin(INTEGER, NUMBER), F.try_variant_get(value, "$", "double"))
+    return (json_type == "BIGINT") | json_type.endswith(",0)")
 
 
-def as_boolean(value: Column, kind: Column) -> Column:
-    """A JSON ``true`` or ``false``; null otherwise."""
-    return F.when(kind == BOOLEAN, F.variant_get(value, "$", "boolean"))
+def is_number(json_type: Column) -> Column:
+    """True for the type name of any JSON number: BIGINT, DECIMAL(p,s) or DOUBLE."""
+    return (json_type == "BIGINT") | json_type.startswith("D")
 
 
-def as_int_array(value: Column) -> Column:
-    """A JSON array of integers as ``array<int>``; null for anything else."""
-    return F.when(
-        F.to_json(value).rlike(_INTEGER_ARRAY),
-        F.try_variant_get(value, "$", "array<int>"),
-    )
-
-
-def typed_member(doc: Column, name: str, data_type: T.DataType) -> Column:
-    """Key ``name`` of ``doc`` when its JSON type fits ``data_type``, else null.
+def typed_value(value: Column, data_type: T.DataType, json_type: Column | None = None) -> Column:
+    """A VARIANT value when its JSON type fits ``data_type``, else null.
 
     This is the typing of a declared-schema parse: numbers only for numeric
     columns (numeric text gives null), whole numbers for integer columns,
-    strings for text, ``true``/``false`` for booleans.
+    strings for text, ``true``/``false`` for booleans. ``json_type`` is the
+    name of the value's JSON type where it is at hand already.
     """
-    return typed_value(member(doc, name), data_type)
-
-
-def typed_value(value: Column, data_type: T.DataType) -> Column:
-    """A VARIANT value when its JSON type fits ``data_type``, else null."""
-    kind = json_kind(value)
+    found = F.schema_of_variant(value) if json_type is None else json_type
     if isinstance(data_type, T.StringType):
-        return as_string(value, kind)
-    if isinstance(data_type, T.LongType):
-        return as_long(value, kind)
-    if isinstance(data_type, T.IntegerType):
-        return F.when(kind == INTEGER, F.try_variant_get(value, "$", "int"))
-    if isinstance(data_type, T.DoubleType):
-        return as_double(value, kind)
-    if isinstance(data_type, T.BooleanType):
-        return as_boolean(value, kind)
-    if isinstance(data_type, T.ArrayType):
-        return as_int_array(value)
-    raise TypeError(f"no JSON typing for {data_type}")
-
-
-def kind_of_text(text: Column) -> Column:
-    """The JSON type named by a value's own JSON text (see ``json_kind``)."""
-    first = F.substring(text, 1, 1)
-    return (
-        F.when(first == '"', F.lit(STRING))
-        .when(first.isin("t", "f"), F.lit(BOOLEAN))
-        .when(first == "n", F.lit(NULL))
-        .when(first == "[", F.lit(ARRAY))
-        .when(first == "{", F.lit(OBJECT))
-        .when(text.rlike(r"^-?[0-9]+$"), F.lit(INTEGER))
-        .when(text.isNotNull(), F.lit(NUMBER))
-    )
+        fits = found == "STRING"
+    elif isinstance(data_type, (T.LongType, T.IntegerType)):
+        fits = is_integer(found)
+    elif isinstance(data_type, T.DoubleType):
+        fits = is_number(found)
+    elif isinstance(data_type, T.BooleanType):
+        fits = found == "BOOLEAN"
+    elif data_type == T.ArrayType(T.IntegerType()):
+        fits = found.startswith("ARRAY") & F.to_json(value).rlike(_INTEGER_ARRAY)
+    else:
+        raise TypeError(f"no JSON typing for {data_type}")
+    return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
 
 
 class Members:
@@ -174,62 +113,38 @@ class Members:
 
     Spark does not share a subexpression that only appears inside
     conditional branches, so a member's JSON type written inline would be
-    recomputed by every test on it. ``with_members`` instead materializes,
-    per member, its VARIANT value, its JSON text and its kind as columns in
-    successive projections; later expressions read those columns.
+    recomputed by every test on it. ``with_members`` instead materializes each
+    member's VARIANT value and the name of its JSON type as columns.
     """
 
-    def __init__(self, prefix: str, names: list[str]):
+    def __init__(self, prefix: str):
         self.prefix = prefix
-        self.names = list(names)
 
     def value(self, name: str) -> Column:
         return F.col(f"{self.prefix}v_{name}")
 
-    def text(self, name: str) -> Column:
-        return F.col(f"{self.prefix}j_{name}")
-
-    def kind(self, name: str) -> Column:
-        return F.col(f"{self.prefix}k_{name}")
-
-    def columns(self) -> list[str]:
-        return [f"{self.prefix}{part}_{n}" for part in ("v", "j", "k") for n in self.names]
+    def json_type(self, name: str) -> Column:
+        return F.col(f"{self.prefix}t_{name}")
 
     def string(self, name: str) -> Column:
-        return F.when(self.kind(name) == STRING, F.variant_get(self.value(name), "$", "string"))
+        return self.typed(name, T.StringType())
 
     def typed(self, name: str, data_type: T.DataType) -> Column:
-        """The member when its JSON type fits ``data_type``, else null (declared-schema typing)."""
-        kind, text = self.kind(name), self.text(name)
-        if isinstance(data_type, T.StringType):
-            return self.string(name)
-        if isinstance(data_type, T.LongType):
-            return F.when(kind == INTEGER, text.try_cast("bigint"))
-        if isinstance(data_type, T.IntegerType):
-            return F.when(kind == INTEGER, text.try_cast("int"))
-        if isinstance(data_type, T.DoubleType):
-            return F.when(kind.isin(INTEGER, NUMBER), text.try_cast("double"))
-        if isinstance(data_type, T.BooleanType):
-            return F.when(kind == BOOLEAN, text == "true")
-        if isinstance(data_type, T.ArrayType):
-            return F.when(text.rlike(_INTEGER_ARRAY), F.try_variant_get(self.value(name), "$", "array<int>"))
-        raise TypeError(f"no JSON typing for {data_type}")
+        """The member when its JSON type fits ``data_type``, else null (see ``typed_value``)."""
+        return typed_value(self.value(name), data_type, self.json_type(name))
 
 
 def with_members(df: DataFrame, doc: str, names: list[str], prefix: str = "_m",
-                 paths: dict[str, str] | None = None) -> tuple[DataFrame, Members]:
-    """Add staged value, JSON text and kind columns for each member in ``names``.
+                 by_position: bool = False) -> tuple[DataFrame, Members]:
+    """Add staged value and type columns for each member in ``names``.
 
-    A member is read from ``$.<name>`` unless ``paths`` gives its JSON path
-    (``$[3]`` for the fourth value of an array, for instance).
+    All members come from one read of the document: by key from an object or,
+    ``by_position``, from an array whose values stand in the order of ``names``.
     """
-    members = Members(prefix, names)
-    d = F.col(doc)
-    paths = paths or {}
-    values = df.select(
-        "*", *[F.variant_get(d, paths.get(n, f"$.{n}"), "variant").alias(f"{prefix}v_{n}") for n in names]
-    )
-    texts = values.select("*", *[F.to_json(members.value(n)).alias(f"{prefix}j_{n}") for n in names])
-    texts = texts.withColumns({f"{prefix}j_{n}": unquoted_infinity(members.value(n), members.text(n)) for n in names})
-    kinds = texts.select("*", *[kind_of_text(members.text(n)).alias(f"{prefix}k_{n}") for n in names])
-    return kinds, members
+    members = Members(prefix)
+    whole = f"{prefix}_all"
+    shape = "array<variant>" if by_position else f"struct<{','.join(f'{n}:variant' for n in names)}>"
+    read = df.withColumn(whole, F.try_variant_get(doc, "$", shape))
+    found = [F.get(whole, F.lit(i)) if by_position else F.col(whole)[n] for i, n in enumerate(names)]
+    values = read.withColumns({f"{prefix}v_{n}": v for n, v in zip(names, found)}).drop(whole)
+    return values.withColumns({f"{prefix}t_{n}": F.schema_of_variant(members.value(n)) for n in names}), members

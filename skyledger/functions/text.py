@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions import json as J
 from skyledger.schemas import NUMERIC_TEXT_PATTERN, STRIP_PATTERN
@@ -31,23 +32,6 @@ def is_numeric_text(text: Column) -> Column:
     return text.rlike(NUMERIC_TEXT_PATTERN)
 
 
-def coerce_measure(value: Column) -> tuple[Column, Column]:
-    """A measure as (double, bad) from a VARIANT member.
-
-    JSON numbers and numeric text convert; missing or null gives null and is
-    fine; anything else gives null and is bad.
-    """
-    kind = J.json_kind(value)
-    is_number = kind.isin(J.INTEGER, J.NUMBER)
-    text = F.when(kind == J.STRING, F.variant_get(value, "$", "string"))
-    numeric_text = F.coalesce(is_numeric_text(text), F.lit(False))
-    number = F.when(is_number, F.try_variant_get(value, "$", "double")).when(
-        numeric_text, strip_white(text).try_cast("double")
-    )
-    bad = F.coalesce(~kind.isin(J.NULL, J.INTEGER, J.NUMBER) & ~numeric_text, F.lit(False))
-    return number, bad
-
-
 def display_label(callsign: Column, icao24: Column) -> Column:
     """Console label ``'callsign (icao24)'``.
 
@@ -88,12 +72,14 @@ def marker_popup(callsign: Column, speed: Column, altitude: Column) -> Column:
 
 
 def coerce_member(members: J.Members, name: str) -> tuple[Column, Column]:
-    """``coerce_measure`` over a staged member (see ``functions.json.with_members``)."""
-    kind = members.kind(name)
+    """A measure as (double, bad) from a staged member (see ``functions.json.with_members``).
+
+    JSON numbers and numeric text convert; missing or null gives null and is
+    fine; anything else gives null and is bad.
+    """
+    found = members.json_type(name)
     text = members.string(name)
     numeric_text = F.coalesce(is_numeric_text(text), F.lit(False))
-    number = F.when(kind.isin(J.INTEGER, J.NUMBER), members.text(name).try_cast("double")).when(
-        numeric_text, strip_white(text).try_cast("double")
-    )
-    bad = F.coalesce(~kind.isin(J.NULL, J.INTEGER, J.NUMBER) & ~numeric_text, F.lit(False))
+    number = F.coalesce(members.typed(name, T.DoubleType()), F.when(numeric_text, strip_white(text).try_cast("double")))
+    bad = F.coalesce((found != "VOID") & ~J.is_number(found) & ~numeric_text, F.lit(False))
     return number, bad

@@ -76,7 +76,7 @@ STATE_MEMBERS = [name for name, _ in STATE_FIELDS] + ["fetch_time"]
 
 
 def staged_members(objects: DataFrame, names: list[str] | None = None) -> tuple[DataFrame, J.Members]:
-    """``objects`` with each member's value, JSON text and kind staged as columns."""
+    """``objects`` with each member's value and JSON type staged as columns."""
     return J.with_members(objects, DOC, names or STATE_MEMBERS)
 
 
@@ -150,7 +150,7 @@ def _converted_fields(m: J.Members) -> tuple[list[Column], Column, Column]:
             out[name] = m.typed(name, T.LongType())
         else:
             out[name] = m.typed(name, dtype)
-    return [out[n].alias(n) for n in STATE_COLUMNS], bad, m.kind("position_source") == J.INTEGER
+    return [out[n].alias(n) for n in STATE_COLUMNS], bad, J.is_integer(m.json_type("position_source"))
 
 
 def member_fetch_seconds(m: J.Members) -> Column:
@@ -235,11 +235,6 @@ def valid_states(classified: DataFrame) -> DataFrame:
     return classified.where(F.col(REASON).isNull())
 
 
-def rejected_states(classified: DataFrame) -> DataFrame:
-    """Records that may not be stored, as the quarantine keeps them."""
-    return quarantine_rows(classified.where(F.col(REASON).isNotNull()))
-
-
 STATUS, VALID, REJECTED = "status", "valid", "rejected"
 
 
@@ -290,12 +285,6 @@ def first_arrivals(classified: DataFrame, keep: list[str] | None = None) -> Data
     return first_per_key(flagged, key=STORED_KEY, order=ARRIVAL_ORDER, keep=keep, only_where="_valid")
 
 
-def key_range(rows: DataFrame) -> tuple[int, int] | None:
-    """Smallest and largest time_position of ``rows`` (two scalars), or None when empty."""
-    low, high = rows.agg(F.min("time_position"), F.max("time_position")).first()
-    return None if low is None else (low, high)
-
-
 def new_keys_only(rows: DataFrame, stored: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose (icao24, time_position) is not in ``stored``.
 
@@ -307,12 +296,3 @@ def new_keys_only(rows: DataFrame, stored: DataFrame, bounds: tuple[int, int] |
     if bounds is not None:
         keys = keys.where(F.col("time_position").between(bounds[0], bounds[1]))
     return rows.join(keys, STORED_KEY, "left_anti")
-
-
-def event_time(doc: Column, record_time: Column) -> Column:
-    """The message's ``fetch_time`` (integer epoch seconds) when present, else the record time."""
-    value = J.member(doc, "fetch_time")
-    seconds = J.as_long(value, J.json_kind(value))
-    # Years 1 to 9999; anything else cannot be a timestamp.
-    representable = seconds.between(-62135596800, 253402300799)
-    return F.coalesce(F.when(representable, F.timestamp_seconds(seconds)), record_time)

@@ -13,6 +13,7 @@ import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions import json as J
 from skyledger.schemas import STATE_FIELDS, Box
@@ -67,7 +68,7 @@ def parse_responses(snapshots: DataFrame) -> DataFrame:
     staged = parsed.select(
         *snapshots.columns,
         J.is_object(d).alias("_is_object"),
-        J.as_long(time_value, J.json_kind(time_value)).alias(EPOCH),
+        J.typed_value(time_value, T.LongType()).alias(EPOCH),
         F.try_variant_get(states_value, "$", "array<variant>").alias(STATES),
     )
     states = F.col(STATES)
@@ -119,9 +120,8 @@ def entries_of(responses: DataFrame, head: int | None = None) -> DataFrame:
 
 
 def staged_entries(entries: DataFrame) -> tuple[DataFrame, J.Members]:
-    """Entries with each positional value's variant, JSON text and kind staged as columns."""
-    names = [name for name, _ in STATE_FIELDS]
-    return J.with_members(entries, "entry", names, prefix="_e", paths={n: f"$[{i}]" for i, n in enumerate(names)})
+    """Entries with each positional value's variant and JSON type staged as columns."""
+    return J.with_members(entries, "entry", [name for name, _ in STATE_FIELDS], prefix="_e", by_position=True)
 
 
 def boxed_head(responses: DataFrame, box: Box, head: int | None) -> DataFrame:

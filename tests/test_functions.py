@@ -91,11 +91,15 @@ def test_validation_reasons_on_built_rows(spark):
     assert got[0][1] is False
 
 
-def test_kind_of_json_values(spark):
-    doc = J.parse_strict(F.lit('{"s": "1", "i": 12, "d": 1.5, "e": 1e5, "b": false, "n": null, "a": [1], "o": {}}'))
-    kinds = spark.range(1).select(*[J.json_kind(J.member(doc, k)).alias(k) for k in "sidebnaoz"]).first()
-    assert kinds.asDict() == {"s": "string", "i": "integer", "d": "number", "e": "number", "b": "boolean",
-                              "n": "null", "a": "array", "o": "object", "z": None}
+def test_values_keep_to_their_json_type(spark):
+    text = '{"s": "1", "i": 12, "w": 100.0, "d": 1.5, "e": 1e5, "b": false, "n": null, "a": [1, null], "m": [1.5], "o": {}}'
+    doc = J.parse_strict(F.lit(text))
+    fits = {"string": {"s": "1"}, "bigint": {"i": 12, "w": 100}, "int": {"i": 12, "w": 100},
+            "double": {"i": 12.0, "w": 100.0, "d": 1.5, "e": 1e5}, "boolean": {"b": False}, "array<int>": {"a": [1, None]}}
+    for name, want in fits.items():
+        data_type = spark.createDataFrame([], f"x {name}").schema["x"].dataType
+        got = spark.range(1).select(*[J.typed_value(J.member(doc, k), data_type).alias(k) for k in "siwdebnamoz"]).first()
+        assert {k: v for k, v in got.asDict().items() if v is not None} == want
 
 
 def test_parse_takes_one_whole_document(spark):
@@ -115,5 +119,5 @@ def test_labels_pad_by_character(spark):
 def test_numbers_beyond_double_range_are_numbers(spark):
     df = spark.createDataFrame([('{"v": 1e400, "w": "Infinity"}',), ('{"v": -1e400, "w": 5}',)], "t string")
     staged, m = J.with_members(J.with_parsed(df, "t", "doc"), "doc", ["v", "w"])
-    got = staged.select(m.kind("v"), m.typed("v", T.DoubleType()), m.kind("w"), m.typed("w", T.DoubleType())).collect()
-    assert [tuple(r) for r in got] == [(J.NUMBER, float("inf"), J.STRING, None), (J.NUMBER, float("-inf"), J.INTEGER, 5.0)]
+    got = staged.select(m.json_type("v"), m.typed("v", T.DoubleType()), m.json_type("w"), m.typed("w", T.DoubleType())).collect()
+    assert [tuple(r) for r in got] == [("DOUBLE", float("inf"), "STRING", None), ("DOUBLE", float("-inf"), "BIGINT", 5.0)]
