@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,26 +238,14 @@ def valid_states(classified: DataFrame) -> DataFrame:
 STATUS, VALID, REJECTED = "status", "valid", "rejected"
 
 
-def write_classified(classified: DataFrame, path: str, mode: str = "overwrite",
-                     observation: Observation | None = None) -> None:
+def write_classified(classified: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write classified records once, split into ``status=valid`` and ``status=rejected`` folders.
 
     The reason is computed once per record in this single pass. Splitting by
     a filter on the reason instead would make the optimizer copy the whole
     decoding into the filter and decode every record twice. Raw key and
-    value bytes are not kept, and the text only for rejected records. With an
-    ``observation`` the same pass also reports ``valid``, ``rejected`` and
-    the valid rows' ``min_time_position`` and ``max_time_position``.
+    value bytes are not kept, and the text only for rejected records.
     """
-    if observation is not None:
-        valid = F.col(REASON).isNull()
-        classified = classified.observe(
-            observation,
-            F.count_if(valid).alias("valid"),
-            F.count_if(~valid).alias("rejected"),
-            F.min(F.when(valid, F.col("time_position"))).alias("min_time_position"),
-            F.max(F.when(valid, F.col("time_position"))).alias("max_time_position"),
-        )
     rejected = F.col(REASON).isNotNull()
     status = F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(VALID))
     # Only the quarantine needs the message text; valid rows keep their converted fields.
@@ -265,9 +253,12 @@ def write_classified(classified: DataFrame, path: str, mode: str = "overwrite",
     slim.withColumn(STATUS, status).write.mode(mode).partitionBy(STATUS).parquet(path)
 
 
-def read_split(spark, path: str, status: str) -> DataFrame:
-    """One side of a classified split written by ``write_classified``."""
-    return spark.read.parquet(path).where(F.col(STATUS) == status).drop(STATUS)
+def read_split(spark, path: str, status: str, schema: T.StructType | None = None) -> DataFrame:
+    """One side of a classified split written by ``write_classified``; ``schema`` is that of the rows written."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(STATUS, T.StringType())]))
+    return reader.parquet(path).where(F.col(STATUS) == status).drop(STATUS)
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:
@@ -288,7 +279,7 @@ def first_arrivals(classified: DataFrame, keep: list[str] | None = None) -> Data
 def new_keys_only(rows: DataFrame, stored: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose (icao24, time_position) is not in ``stored``.
 
-    With ``bounds`` (see ``key_range``) the stored keys are first cut to that
+    With ``bounds`` (smallest and largest time) the stored keys are first cut to that
     time_position range; the bounds reach the stored table's scan as pushed
     filters, so a small batch reads only the matching slice of a large table.
     """

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
-from skyledger.schemas import STATE_COLUMNS
 from skyledger.session import run_dir
 from skyledger.sources.tables import MAP_TOPIC_TABLE, STATE_TOPIC_TABLE, STORED_TABLE, table_glob, table_path
 from skyledger.sources.topics import landed_stream
@@ -82,7 +81,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run = jobs.StreamRun(checkpoint=f"{base}/checkpoint", output=tables.analytics)
     _drain(jobs.start_fan_out(_state_stream(spark, tables_dir), tables, run))
-    return spark.read.parquet(tables.analytics).select(*STATE_COLUMNS, "fetch_time")
+    return jobs.analytics_rows(spark, tables)
 
 
 def live_map_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,25 +13,28 @@ count from 0 again, adds to what earlier ones stored.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators import markers as K
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
-from skyledger.schemas import STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
-from skyledger.sinks.files import utc_date
+from skyledger.schemas import HISTORY_SCHEMA, STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
+from skyledger.sinks.files import utc_date, utc_date_of_epoch
+from skyledger.sinks.jdbc import append_new_keys_jdbc
 from skyledger.sources.tables import read_stored
 from skyledger.sources.topics import read_topic_stream
 
 BATCH = "batch_id"
 RUN = "run_id"
-# The stored table's row without its write time.
-STORED_ROW_SCHEMA = T.StructType([f for f in STORED_SCHEMA.fields if f.name != "ingestion_time"])
+# UTC day of a row's position time, by which appended rows are partitioned.
+DAY = "position_day"
+# Start of the last day, in epoch seconds: 2099-12-31.
+LAST_DAY = 4102358400
 WATERMARK = "1 minute"
 WINDOW = "5 minutes"
 
@@ -188,10 +191,10 @@ class IngestTables:
     """Folders of the ingest job.
 
     ``stored`` lists folders whose union is the stored table as it was;
-    ``appended`` is where this job appends (partitioned by batch id) and is
-    part of the stored table too. ``classified`` keeps every record of every
-    batch with its reason, split by status; its rejected side is the
-    quarantine (see ``read_quarantine``).
+    ``appended`` is where this job appends (partitioned by day of position,
+    query and batch) and is part of the stored table too. ``classified`` keeps
+    every record of every batch with its reason, split by status; its rejected
+    side is the quarantine (see ``read_quarantine``).
     """
 
     stored: list[str]
@@ -199,83 +202,112 @@ class IngestTables:
     classified: str
 
 
-def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+# Stores those of a micro-batch's rows whose key is not stored yet. Takes the rows (one for
+# each key), the days and times they lie in, the query's id and the batch id. Repeating it adds nothing.
+AppendStep = Callable[[DataFrame, list[Row], str, int], None]
+
+
+def position_day() -> Column:
+    """UTC day of ``time_position``; times before 1970 or after 2099 share the first or the last day."""
+    return utc_date_of_epoch(F.greatest(F.lit(0), F.least(F.col("time_position"), F.lit(LAST_DAY))))
+
+
+def read_appended(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
+    """Rows appended at ``path`` with their day, query and batch; none before the first append."""
+    keys = [T.StructField(DAY, T.DateType()), T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
+    schema = T.StructType(row_schema.fields + keys)
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
         raise
 
 
-def stored_keys(spark: SparkSession, tables: IngestTables, except_batch: tuple[str, int] | None = None) -> DataFrame:
-    """Keys of the stored table: the original folders plus what all other batches appended."""
-    keys = None
-    for path in tables.stored:
-        part = read_stored(spark, path).select(*STORED_KEY)
-        keys = part if keys is None else keys.unionByName(part)
-    appended = _read_parquet_or_none(spark, tables.appended)
-    if appended is not None:
-        if except_batch is not None:
-            appended = appended.where(_other_batches(*except_batch))
-        part = appended.select(*STORED_KEY)
-        keys = part if keys is None else keys.unionByName(part)
-    if keys is None:
-        raise ValueError("the stored table has no folders")
-    return keys
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables, run: str = "batch") -> tuple[int, int] | None:
-    """Ingest one micro-batch idempotently in two passes; returns the valid rows' key range.
-
-    1. Classify every record once and write it, with its reason, to this
-       batch's folder of the classified table; rejected records land in its
-       quarantine side. The same pass observes the valid rows' time_position
-       range.
-    2. Keep the first arrival per key among valid records, drop keys the
-       stored table already holds (cut to that range; batches other than
-       this one), stamp one ingestion time, and rewrite this batch's
-       partition of the appended table.
-
-    A replay of the same batch of the same ``run`` rewrites the same folders with the same rows.
-    """
-    spark = batch.sparkSession
-    staged = f"{tables.classified}/{RUN}={run}/{BATCH}={batch_id}"
-    observation = Observation(f"ingest_{uuid.uuid4().hex}")
-    M.write_classified(M.classify_states(batch), staged, observation=observation)
-    metrics = observation.get
-    if not metrics.get("valid"):
-        bounds = None
-        fresh = None
-    else:
-        bounds = (metrics["min_time_position"], metrics["max_time_position"])
-        first = M.first_arrivals(M.read_split(spark, staged, M.VALID))
-        fresh = M.new_keys_only(first, stored_keys(spark, tables, except_batch=(run, batch_id)), bounds)
-    if fresh is None:
-        fresh = spark.createDataFrame([], STORED_ROW_SCHEMA)
-    rows = with_ingestion_time(fresh.select(*STATE_COLUMNS))
+def earlier_rows(appended: DataFrame, days: list[Row], run: str, batch_id: int) -> DataFrame:
+    """Appended rows of all other batches on the given days; other days' folders are not read."""
+    return appended.where(F.col(DAY).isin([d[DAY] for d in days]) & _other_batches(run, batch_id))
+
+
+def _append_to_folder(rows: DataFrame, path: str, row_schema: T.StructType, stored: list[DataFrame],
+                      days: list[Row], run: str, batch_id: int) -> None:
+    """Append rows whose key neither ``stored`` nor another batch at ``path`` holds."""
+    spark = rows.sparkSession
+    bounds = (min(d["low"] for d in days), max(d["high"] for d in days)) if days else None
+    earlier = earlier_rows(read_appended(spark, path, row_schema), days, run, batch_id)
+    for keys in [*stored, earlier]:
+        rows = M.new_keys_only(rows, keys, bounds)
     # Files sorted by time_position give row-group statistics that let later
-    # batches' key-range filters skip most of the stored table.
+    # batches' key filters skip most of a day.
     (
-        rows.sortWithinPartitions("time_position", "icao24")
-        .withColumns({RUN: F.lit(run), BATCH: F.lit(batch_id).cast("long")})
+        rows.select(*row_schema.names)
+        .withColumns({DAY: position_day(), RUN: F.lit(run), BATCH: F.lit(batch_id).cast("long")})
+        .sortWithinPartitions(DAY, "time_position", "icao24")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN, BATCH)
-        .parquet(tables.appended)
+        .partitionBy(DAY, RUN, BATCH)
+        .parquet(path)
     )
-    return bounds
+
+
+def append_to_folders(tables: IngestTables) -> AppendStep:
+    """The stored table as Parquet folders, rows stamped with one ingestion time a batch."""
+
+    def append(rows: DataFrame, days: list[Row], run: str, batch_id: int) -> None:
+        stored = [read_stored(rows.sparkSession, path) for path in tables.stored]
+        _append_to_folder(with_ingestion_time(rows), tables.appended, STORED_SCHEMA, stored, days, run, batch_id)
+
+    return append
+
+
+def append_to_database(url: str, table: str, columns: list[str] = STATE_COLUMNS, column_types: str | None = None,
+                       properties: dict[str, str] | None = None) -> AppendStep:
+    """The stored table as a database table with ``columns`` of the state fields and the ingestion time."""
+
+    def append(rows: DataFrame, days: list[Row], run: str, batch_id: int) -> None:
+        stamped = with_ingestion_time(rows.select(*columns))
+        append_new_keys_jdbc(stamped, url, table, STORED_KEY, "time_position", column_types=column_types,
+                             properties=properties)
+
+    return append
+
+
+def classify_batch(batch: DataFrame, batch_id: int, tables: IngestTables, run: str) -> tuple[DataFrame, list[Row]]:
+    """Write every record of a micro-batch with its reason; returns the first valid record of each key.
+
+    Rejected records land in the quarantine side of this batch's folder. The
+    second value lists the days of the valid rows' positions with the smallest
+    and largest time in each; there are at most as many as days from 1970 to 2099.
+    """
+    classified = M.classify_states(batch)
+    staged = f"{tables.classified}/{RUN}={run}/{BATCH}={batch_id}"
+    M.write_classified(classified, staged)
+    valid = M.read_split(batch.sparkSession, staged, M.VALID, classified.schema)
+    days = valid.groupBy(position_day().alias(DAY)).agg(F.min("time_position").alias("low"), F.max("time_position").alias("high"))
+    keep = [c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time"]
+    return M.first_arrivals(valid, keep), days.collect()
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables, run: str = "batch",
+                 append: AppendStep | None = None) -> None:
+    """Classify one micro-batch and append its new keys to the stored table.
+
+    ``append`` says how rows are stored; by default in the folders of ``tables``.
+    A replay of the same batch of the same ``run`` leaves the same rows.
+    """
+    first, days = classify_batch(batch, batch_id, tables, run)
+    (append or append_to_folders(tables))(first, days, run, batch_id)
 
 
 def ingest_from_kafka(spark: SparkSession, bootstrap: str, topic: str, tables: IngestTables, run: StreamRun,
-                      max_records_per_trigger: int | None = None):
+                      max_records_per_trigger: int | None = None, append: AppendStep | None = None):
     """Start the ingest on a Kafka subscription, with at most ``max_records_per_trigger`` records per micro-batch if given.
 
     Each micro-batch is one write batch with one ingestion time; restarting
     with the same checkpoint resumes after the last committed offsets.
     """
     records = read_topic_stream(spark, bootstrap, topic, "earliest", max_records_per_trigger)
-    return start_ingest(records, tables, run)
+    return start_ingest(records, tables, run, append)
 
 
 def read_quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
@@ -287,19 +319,16 @@ def read_quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
     )
 
 
-def start_ingest(records: DataFrame, tables: IngestTables, run: StreamRun):
+def start_ingest(records: DataFrame, tables: IngestTables, run: StreamRun, append: AppendStep | None = None):
     """Start the ingest stream; each micro-batch goes through ``ingest_batch``."""
     writer = records.writeStream.option("checkpointLocation", run.checkpoint)
-    writer = writer.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, tables, run_id(df.sparkSession)))
+    writer = writer.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, tables, run_id(df.sparkSession), append))
     return _trigger(writer, run).start()
 
 
 def appended_rows(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Rows the ingest appended to the stored table: the 17 fields and ingestion time."""
-    appended = _read_parquet_or_none(spark, tables.appended)
-    if appended is None:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    return appended.select(*STATE_COLUMNS, "ingestion_time")
+    return read_appended(spark, tables.appended, STORED_SCHEMA).select(*STORED_SCHEMA.names)
 
 
 # Fan-out: one micro-batch to the analytics table, dated Parquet and the stored table.
@@ -312,26 +341,22 @@ class FanOutTables:
     ingest: IngestTables
 
 
-def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables, run: str = "batch") -> None:
-    """Send one micro-batch of clean rows to every sink; a replay rewrites the same partitions."""
+def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables, run: str = "batch",
+                  append: AppendStep | None = None) -> None:
+    """Send one micro-batch of clean rows to every sink; a replay leaves the same rows."""
     spark = batch.sparkSession
-    bounds = ingest_batch(batch, batch_id, tables.ingest, run)
-    staged = f"{tables.ingest.classified}/{RUN}={run}/{BATCH}={batch_id}"
-    valid = M.read_split(spark, staged, M.VALID)
-    first = M.first_arrivals(valid, keep=[c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time"])
-    earlier = _read_parquet_or_none(spark, tables.analytics)
-    if earlier is not None and bounds is not None:
-        first = M.new_keys_only(first, earlier.where(_other_batches(run, batch_id)), bounds)
-    rows = first.select(
-        *[F.col(c).cast("int").alias(c) if c == "position_source" else F.col(c) for c in STATE_COLUMNS],
-        F.col("event_time").alias("fetch_time"),
-    )
-    target = f"{tables.analytics}/{RUN}={run}/{BATCH}={batch_id}"
-    rows.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target)
+    first, days = classify_batch(batch, batch_id, tables.ingest, run)
+    first = first.persist()
+    try:
+        (append or append_to_folders(tables.ingest))(first, days, run, batch_id)
+        rows = first.withColumn("position_source", F.col("position_source").cast("int")).withColumnRenamed("event_time", "fetch_time")
+        _append_to_folder(rows, tables.analytics, HISTORY_SCHEMA, [], days, run, batch_id)
+    finally:
+        first.unpersist()
+    written = read_appended(spark, tables.analytics, HISTORY_SCHEMA).where((F.col(RUN) == run) & (F.col(BATCH) == batch_id))
     (
-        written.withColumn("date", utc_date("fetch_time"))
-        .withColumns({RUN: F.lit(run), BATCH: F.lit(batch_id).cast("long")})
+        written.drop(DAY)
+        .withColumn("date", utc_date("fetch_time"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", RUN, BATCH)
@@ -339,9 +364,15 @@ def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables, run: st
     )
 
 
-def start_fan_out(records: DataFrame, tables: FanOutTables, run: StreamRun):
+def analytics_rows(spark: SparkSession, tables: FanOutTables) -> DataFrame:
+    """Rows of the analytics table: the 17 fields and the fetch time."""
+    return read_appended(spark, tables.analytics, HISTORY_SCHEMA).select(*HISTORY_SCHEMA.names)
+
+
+def start_fan_out(records: DataFrame, tables: FanOutTables, run: StreamRun, append: AppendStep | None = None):
+    """Start the fan-out stream; each micro-batch goes through ``fan_out_batch``."""
     writer = records.writeStream.option("checkpointLocation", run.checkpoint)
-    writer = writer.foreachBatch(lambda df, batch_id: fan_out_batch(df, batch_id, tables, run_id(df.sparkSession)))
+    writer = writer.foreachBatch(lambda df, batch_id: fan_out_batch(df, batch_id, tables, run_id(df.sparkSession), append))
     return _trigger(writer, run).start()
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+import brute_states as B
 from oracle import assert_same
 from skyledger.operators import cdc
 from skyledger.plans import changes, messages, streams
-from skyledger.schemas import TOPIC_RECORD_SCHEMA
+from skyledger.schemas import HISTORY_SCHEMA, STATE_COLUMNS, STORED_SCHEMA, TOPIC_RECORD_SCHEMA
 from skyledger.sources.topics import landed_stream
 from skyledger.streaming import jobs
 
@@ -84,7 +86,7 @@ def test_stream_window_stats_equal_batch(spark, sf01):
            for r in streams.stream_window_country_stats(spark, sf01).collect()}
     assert got.keys() == want.keys()
     for k, (n, v) in want.items():
-        assert got[k][0] == n and (v is None) == (got[k][1] is None)
+        assert got[k][0] == n and got[k][1] == (v if v is None else pytest.approx(v))
 
 
 def test_ingest_equals_new_keys_and_second_run_appends_nothing(spark, sf01, tmp_path):
@@ -123,11 +125,33 @@ def test_runs_with_their_own_checkpoints_keep_each_others_rows(spark, sf01, tmp_
     stored = sorted(map(tuple, jobs.appended_rows(spark, ingest).select(*key).collect()))
     assert stored == sorted(map(tuple, messages.new_states_not_stored(spark, sf01).select(*key).collect()))
     clean = sorted(map(tuple, messages.dedupe_state_messages(spark, sf01).select(*key).collect()))
-    for path in (tables.analytics, tables.by_date):
-        assert sorted(map(tuple, spark.read.parquet(path).select(*key).collect())) == clean
+    analytics = jobs.analytics_rows(spark, tables)
+    assert sorted(map(tuple, analytics.select(*key).collect())) == clean
+    by_date = spark.read.parquet(tables.by_date).select(*HISTORY_SCHEMA.names)
+    assert sorted(by_date.collect(), key=str) == sorted(analytics.collect(), key=str)
     assert jobs.read_quarantine(spark, ingest).count() == messages.ingest_rejects(spark, sf01).count()
 
 
+def test_key_scan_reads_only_the_days_of_a_batch(spark, tmp_path):
+    # Made-up messages: one aircraft reports a position of 1970, the others of two days in 2026.
+    def records(start, times):
+        rows = [("t", 0, start + i, dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), None,
+                 json.dumps({"icao24": f"a{i}", "time_position": t}).encode()) for i, t in enumerate(times)]
+        return spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+
+    tables = jobs.IngestTables(stored=[], appended=str(tmp_path / "appended"), classified=str(tmp_path / "classified"))
+    jobs.ingest_batch(records(0, [5, 1780272000, 1780358400, -10**12]), 0, tables)
+    _, days = jobs.classify_batch(records(9, [5, 1780358400, 10**15]), 1, tables, "batch")
+    assert sorted(str(d[jobs.DAY]) for d in days) == ["1970-01-01", "2026-06-02", "2099-12-31"]
+    earlier = jobs.earlier_rows(jobs.read_appended(spark, tables.appended, STORED_SCHEMA), days, "batch", 1)
+    assert sorted(r.time_position for r in earlier.collect()) == [-10**12, 5, 1780358400]
+    scan = earlier._jdf.queryExecution().executedPlan().toString()
+    assert "position_day" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    jobs.ingest_batch(records(9, [5, 1780358400, 10**15]), 1, tables)
+    jobs.ingest_batch(records(20, []), 2, tables)
+    assert jobs.appended_rows(spark, tables).count() == 6
+
+
 def _land(spark, rows, path):
     schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
     out = []
@@ -175,6 +199,18 @@ def test_stream_totals_dedupe_and_fan_out_equal_batch(spark, data_root):
         assert dict(fanned.dtypes)["position_source"] == "int"
 
 
+def test_streams_store_every_field(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        first = {key: row for key, (_, row) in B.first_arrivals(B.records(tables)).items()}
+        analytics, stored = streams.stream_fan_out(spark, tables), streams.ingest_state_messages(spark, tables)
+        assert analytics.count() == len(first)
+        for row in analytics.collect() + stored.collect():
+            want = first[row.icao24, row.time_position]
+            got = {c: tuple(row[c]) if isinstance(row[c], list) else row[c] for c in STATE_COLUMNS}
+            assert repr(got) == repr({c: want[c] for c in STATE_COLUMNS})
+
+
 def test_recent_filter_reaches_the_scan(spark, sf01):
     from skyledger.plans import history
 

@@ -47,3 +47,22 @@ def test_append_new_keys_is_idempotent(spark, sf01, tmp_path):
     stored = spark.read.format("jdbc").option("url", url).option("dbtable", "STORED").load()
     assert first == rows.count() and again == 0
     assert stored.count() == rows.count()
+
+
+def test_stream_ingest_into_a_database(spark, sf01, tmp_path):
+    from skyledger.plans import messages, streams
+    from skyledger.schemas import STATE_COLUMNS
+    from skyledger.sources.topics import landed_stream
+    from skyledger.streaming import jobs
+
+    url = f"jdbc:derby:{tmp_path}/db3;create=true"
+    columns = [c for c in STATE_COLUMNS if c != "sensors"]  # Derby has no arrays
+    tables = jobs.IngestTables(stored=[], appended="", classified=str(tmp_path / "classified"))
+    append = jobs.append_to_database(url, "STATES", columns, column_types="icao24 VARCHAR(10)")
+    for name in ("first", "again"):
+        run = jobs.StreamRun(checkpoint=str(tmp_path / name), output="")
+        streams._drain(jobs.start_ingest(landed_stream(spark, f"{sf01}/state_messages.parquet*"), tables, run, append))
+    stored = spark.read.format("jdbc").option("url", url).option("dbtable", "STATES").load().select(*columns)
+    want = messages.dedupe_state_messages(spark, sf01)
+    both = [c for c in columns if c in want.columns]
+    assert sorted(map(str, stored.select(*both).collect())) == sorted(map(str, want.select(*both).collect()))
