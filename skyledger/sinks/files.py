@@ -1,4 +1,4 @@
-"""File sinks: Parquet partitioned by date, CSV per snapshot, JSON lines."""
+"""File sinks: Parquet partitioned by date, CSV per snapshot."""
 
 from __future__ import annotations
 
@@ -69,8 +69,3 @@ def write_csv_by(rows: DataFrame, groups: DataFrame, path: str, group_col: str,
         .partitionBy(group_col)
         .text(path)
     )
-
-
-def write_json_lines(text: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a one-column DataFrame of JSON text as JSON-lines files."""
-    text.write.mode(mode).text(path)

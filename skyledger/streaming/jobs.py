@@ -142,27 +142,20 @@ def run_updates(result: DataFrame, run: StreamRun, mode: str = "update"):
     return query
 
 
-def run_console(result: DataFrame, checkpoint: str, mode: str = "update"):
+def run_console(result: DataFrame, checkpoint: str, mode: str = "update", processing_time: str = LIVE_INTERVAL):
     """Print each micro-batch's changed rows on the console."""
-    return (
+    writer = (
         result.writeStream.outputMode(mode)
         .format("console")
         .option("truncate", "false")
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    return writer.trigger(processingTime=processing_time).start()
 
 
-def start_window_stats_console(records: DataFrame, checkpoint: str, processing_time: str = "10 seconds"):
+def start_window_stats_console(records: DataFrame, checkpoint: str, processing_time: str = LIVE_INTERVAL):
     """The windowed country statistics printed on the console, changed groups per micro-batch."""
-    result = windowed_country_stats(narrow_stream(records))
-    writer = (
-        result.writeStream.outputMode("update")
-        .format("console")
-        .option("truncate", "false")
-        .option("checkpointLocation", checkpoint)
-    )
-    return writer.trigger(processingTime=processing_time).start()
+    return run_console(windowed_country_stats(narrow_stream(records)), checkpoint, processing_time=processing_time)
 
 
 def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
