@@ -1,7 +1,9 @@
 """Sampled SentencePiece segmentations without replacement.
 
 All ways to cut a word into pieces of the vocabulary form a lattice, and a text is
-a row of such lattices. Adding Gumbel noise to the log probability of every
+a row of such lattices. White space belongs to them, so that the pieces give back
+the text as it was: a word begins with the spaces before it, and a line break or
+tab that no piece holds stands alone. Adding Gumbel noise to the log probability of every
 segmentation and taking the k best draws k distinct ones without replacement.
 The search is A-star over perturbed scores: a partial segmentation carries the
 best perturbed score of all its completions, so the first path is drawn straight
@@ -20,27 +22,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from skyledger.llm.batches import SPACES, map_texts, mix, span_hashes, spans, text_bytes
+from skyledger.llm.batches import map_texts, mix, span_hashes, text_bytes
 
-MARK = "▁".encode()
+#: What pieces have in place of a space. In the lattice it is a space again, and a
+#: text's own character of this kind becomes bytes.
+MARK = "▁"
+SPACE = 0x20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = -1  # edge of a character that the vocabulary lacks
 _RARE = 20.0
 
 
 class Vocabulary:
-    """Pieces by the hash of their bytes; every beginning of a piece is listed too."""
+    """Pieces by the hash of their bytes; every beginning of a piece is listed too.
+
+    ``alone`` marks the ASCII characters that no piece holds.
+    """
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
         self.byte_ids = np.zeros(256, np.int32)
+        self.alone = np.arange(256) < 128
         starts: dict[int, dict[int, int]] = {}
         for i in range(self.model.GetPieceSize()):
             piece = self.model.IdToPiece(i)
             if self.model.IsByte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
             elif not (self.model.IsControl(i) or self.model.IsUnknown(i)):
-                value, raw = 0, piece.encode()
+                value, raw = 0, piece.replace(MARK, " ").encode()
+                self.alone[list(raw)] = False
                 for size, byte in enumerate(raw, 1):
                     value = (value * int(_STEP) + byte + 1) % 2**64
                     starts.setdefault(size, {}).setdefault(value, _BYTES)
@@ -56,6 +66,7 @@ class Lattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray):
+        self.data = data
         end = np.repeat(bounds[1:], np.diff(bounds))
         at, value = np.flatnonzero((data & 0xC0) != 0x80), np.uint64(0)
         opening, source, target, piece = at, [], [], []
@@ -185,13 +196,29 @@ def _distinct(lattice: Lattice, rounds: list[tuple[np.ndarray, np.ndarray]], sto
         paths.append(_Path(edge, size, lattice.chance[edge], score, at + 1, salt(5000 + 4099 * number)))
 
 
+def text_words(texts: pa.Array, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, and start, end and text number of the words that they consist of.
+
+    As the vocabulary expects, each text that is not empty gets one space more in front.
+    """
+    data, bounds = text_bytes(texts)
+    filled = np.diff(bounds) > 0
+    data = np.insert(data, bounds[:-1][filled], SPACE)
+    bounds = bounds + np.concatenate([[0], np.cumsum(filled)])
+    space, single = data == SPACE, alone[data]
+    opens = space | single
+    opens[1:] = (space[1:] & ~space[:-1]) | single[1:] | single[:-1]
+    opens[bounds[:-1][filled]] = True
+    start = np.flatnonzero(opens)
+    return data, start, np.append(start[1:], len(data))[:len(start)], np.searchsorted(bounds, start, side="right") - 1
+
+
 def segment(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text, up to ``samples`` segmentations: ids, log probability, log inclusion probability."""
-    data, bounds = text_bytes(texts)
-    start, end, text = spans(~SPACES[data], bounds)
+    data, start, end, text = text_words(texts, vocabulary.alone)
     _, first, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    words = [MARK + raw[s:e] for s, e in zip(start[first].tolist(), end[first].tolist())]
+    words = [raw[s:e] for s, e in zip(start[first].tolist(), end[first].tolist())]
     limits = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
     if words:
         lattice = Lattice(vocabulary, np.frombuffer(b"".join(words), np.uint8), limits)
@@ -209,7 +236,7 @@ def segment(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samples:
             continue
         own = [(edge[p[i]:p[i + 1]], size[low:high]) for (edge, size), p in zip(rounds, parts)]
         found, following = _distinct(lattice, own, limits[which[low:high] + 1], keys[i:i + 1])
-        out.append([(_ids(p.edge, lattice, words, limits, vocabulary), p.log_chance, _inclusion(p.log_chance - following))
+        out.append([(_ids(p.edge, lattice, vocabulary), p.log_chance, _inclusion(p.log_chance - following))
                     for p in found])
     return out
 
@@ -219,24 +246,23 @@ def _inclusion(lead: float) -> float:
     return lead if lead < -30 else float(np.log(-np.expm1(-np.exp(min(lead, 700.0)))))
 
 
-def _ids(edge: np.ndarray, lattice: Lattice, words: list[bytes], limits: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def _ids(edge: np.ndarray, lattice: Lattice, vocabulary: Vocabulary) -> np.ndarray:
     piece = lattice.piece[edge]
-    if (piece != _BYTES).all():
+    lacking = np.flatnonzero(piece == _BYTES)
+    if len(lacking) == 0:
         return piece.astype("<i4")
-    parts = []
-    for p, e in zip(piece.tolist(), edge.tolist()):
-        if p == _BYTES:
-            source = int(lattice.source[e])
-            word = int(np.searchsorted(limits, source, side="right")) - 1
-            raw = words[word][source - int(limits[word]):int(lattice.target[e]) - int(limits[word])]
-            parts.append(vocabulary.byte_ids[list(raw)])
-        else:
-            parts.append([p])
-    return np.concatenate(parts).astype("<i4")
+    size = np.ones(len(edge), np.int64)
+    size[lacking] = lattice.target[edge[lacking]] - lattice.source[edge[lacking]]
+    first, count = (np.cumsum(size) - size)[lacking], size[lacking]
+    inside = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    ids = np.repeat(piece, size)
+    ids[np.repeat(first, count) + inside] = vocabulary.byte_ids[
+        lattice.data[np.repeat(lattice.source[edge[lacking]], count) + inside]]
+    return ids.astype("<i4")
 
 
 def decode(ids: bytes, vocabulary: Vocabulary) -> str:
-    """The text of a segmentation; its words stand one space apart."""
+    """The text of a segmentation, as it was."""
     return vocabulary.model.decode(np.frombuffer(ids, "<i4").tolist())
 
 
