@@ -2,7 +2,8 @@
 
 A tokenizer learned from ordinary prose cuts such prose into long, varied
 tokens. Symbol clutter, codes and garbled encodings need more tokens for each
-character, fall back to single bytes or use few distinct tokens. What is
+character, fall back to single bytes or use few distinct tokens. A row of symbols
+may be one token, so letters and digits are also set against the tokens. What is
 ordinary differs between languages, so each language has its own band, set by
 the quartiles over all of its texts.
 """
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import SPACES, code_points, map_texts, mix, span_hashes, spans, text_bytes, write_table
+from skyledger.llm.batches import NOT_ALNUM, SPACES, code_points, map_texts, mix, span_hashes, spans, text_bytes, write_table
 from skyledger.llm.vocabulary import WordIds, piece_encoder
 
 SYMBOLS = np.zeros(256, bool)
@@ -25,11 +26,14 @@ WINDOW = 5
 SHARES = 256
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
-RATIOS = ("chars_per_token", "byte_share", "token_entropy")
+RATIOS = ("chars_per_token", "byte_share", "token_entropy", "letters_per_token")
 
 #: For each ratio: whether texts below and above its band fail, and the least
 #: quartile distance that counts, which keeps the band of a uniform group open.
-SIDES = {"chars_per_token": (True, True, 0.04), "byte_share": (False, True, 0.04), "token_entropy": (True, False, 0.3)}
+SIDES = {"chars_per_token": (True, True, 0.04), "byte_share": (False, True, 0.04), "token_entropy": (True, False, 0.3),
+         "letters_per_token": (True, False, 0.04)}
+#: Tokens at which a band is wider by the square root of two than that of a long text.
+SHORT = 50
 
 
 def repeated(text: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +76,8 @@ def measure(texts: pa.Array, words: WordIds) -> dict[str, np.ndarray]:
     lines = span_hashes(data, line_start, line_end)[filled]
     out["n_dup_lines"] = np.bincount(line_text[filled][repeated(line_text[filled], lines)[1]], minlength=n)
     out["n_repeat_words"] = repeated_words(text, span_hashes(data, start, end), n)
+    # Characters outside ASCII count as letters.
+    letters = np.concatenate([[0], np.cumsum(~NOT_ALNUM[data] & ((data & 0xC0) != 0x80))])
     ids, size, _ = words.of(data, bounds)
     tokens = np.bincount(text, size, n)
     some = np.maximum(tokens, 1)
@@ -80,7 +86,8 @@ def measure(texts: pa.Array, words: WordIds) -> dict[str, np.ndarray]:
     share = times / some[pair >> 32]
     return out | {"n_tokens": tokens, "chars_per_token": out["word_chars"] / some,
                   "byte_share": np.bincount(owner[(ids >= BYTE_IDS[0]) & (ids < BYTE_IDS[1])], minlength=n) / some,
-                  "token_entropy": np.bincount(pair >> 32, -share * np.log2(share), n)}
+                  "token_entropy": np.bincount(pair >> 32, -share * np.log2(share), n),
+                  "letters_per_token": np.diff(letters[bounds]) / some}
 
 
 def measures(docs: DataFrame, tokenizer: bytes, group: str = "lang") -> DataFrame:
@@ -100,7 +107,7 @@ def measures(docs: DataFrame, tokenizer: bytes, group: str = "lang") -> DataFram
                                             *(f"{r} double" for r in RATIOS)]))
 
 
-def judge(docs: DataFrame, tokenizer: bytes, group: str = "lang", width: float = 2.5) -> DataFrame:
+def judge(docs: DataFrame, tokenizer: bytes, group: str = "lang", width: float = 3.0) -> DataFrame:
     """Measures of every row, ``base_failed`` and ``kept``.
 
     A text fails the base rules with under 10 words, or with over a fifth of its
@@ -115,7 +122,7 @@ def judge(docs: DataFrame, tokenizer: bytes, group: str = "lang", width: float =
     fits = F.lit(True)
     for ratio, (low, high, least) in SIDES.items():
         q = F.col(f"{ratio}_q")
-        room = width * F.greatest(q[2] - q[0], F.lit(least)) * F.sqrt(1 + 400 / F.greatest("n_tokens", F.lit(1)))
+        room = width * F.greatest(q[2] - q[0], F.lit(least)) * F.sqrt(1 + SHORT / F.greatest("n_tokens", F.lit(1)))
         fits &= (F.col(ratio) >= q[1] - room) if low else F.lit(True)
         fits &= (F.col(ratio) <= q[1] + room) if high else F.lit(True)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
