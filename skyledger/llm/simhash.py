@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, write_table
@@ -33,6 +33,14 @@ from skyledger.llm.components import component_of
 FANOUT = 8
 #: Rows of a bucket handled in one task; larger buckets are dealt in pairs of parts.
 PART_ROWS = 20_000
+_KEY = "key struct<no_id: boolean, id: bigint, text: bigint, text_too: bigint>"
+
+
+def _row_key() -> Column:
+    """Equal for rows with equal doc_id and text; sorts by doc_id, null last."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"),
+                    F.xxhash64("text").alias("text"), F.xxhash64(F.lit(1), "text").alias("text_too"))
 
 
 def fingerprint(text: bytes, words: int, seed: int) -> int:
@@ -53,17 +61,21 @@ def fingerprint(text: bytes, words: int, seed: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words: int = 4, seed: int = 42) -> DataFrame:
+def fingerprints(docs: DataFrame, words: int = 4, seed: int = 42, keyed: bool = False) -> DataFrame:
     """doc_id and ``bits`` (the fingerprint as a signed long) of every row.
 
     A null text counts as empty; a text without words has fingerprint zero.
+    ``keyed`` adds ``key``, which is equal for rows with equal doc_id and text.
     """
+    key = [_row_key().alias("key")] if keyed else []
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         bits = [fingerprint((t or "").encode(), words, seed) for t in batch.column("text").to_pylist()]
-        return pa.record_batch({"doc_id": batch.column("doc_id"), "bits": np.array(bits, np.uint64).view(np.int64)})
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "bits": np.array(bits, np.uint64).view(np.int64)}
+                               | ({"key": batch.column("key")} if keyed else {}))
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text")), work, "doc_id long, bits long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text"), *key), work,
+                     ", ".join(["doc_id long, bits long", *([_KEY] if keyed else [])]))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -230,6 +242,16 @@ def near_links(codes: DataFrame, max_bits: int = 4) -> DataFrame:
             .mapInArrow(search, "a long, b long").distinct())
 
 
+def _smallest(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
+    """Every row of ``prints`` with ``smallest``, the least value of ``column`` in its component."""
+    codes = prints.groupBy("bits").agg(F.min(column).alias("first"))
+    label = component_of(near_links(codes.select("bits"), max_bits))
+    owner = codes.join(label, codes.bits == label.node, "left").select(
+        "bits", "first", F.coalesce("root", "bits").alias("root"))
+    smallest = owner.groupBy("root").agg(F.min("first").alias("smallest"))
+    return prints.join(owner.join(smallest, "root").select("bits", "smallest"), "bits")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, seed: int = 42) -> DataFrame:
     """doc_id, bits and component_id (smallest doc_id reachable) of every row.
 
@@ -237,21 +259,21 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, seed: in
     of such rows alone has a null id. Repeated rows are returned as often as they come.
     """
     prints = write_table(fingerprints(docs, words, seed), "simhash")
-    codes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    label = component_of(near_links(codes.select("bits"), max_bits))
-    owner = codes.join(label, codes.bits == label.node, "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = owner.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(owner.join(smallest, "root").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id")
+    return _smallest(prints, "doc_id", max_bits).select("doc_id", "bits", F.col("smallest").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4, seed: int = 42) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each component the smallest doc_id stays.
+    """The rows of ``docs`` without near-duplicates: exactly one row of each component stays.
 
-    Columns are those of ``docs``. Rows with a null doc_id have no identity to
-    choose by and stay.
+    It is one with the smallest doc_id; a row with a null doc_id stays only where
+    the component has no other. Columns are those of ``docs``.
     """
-    found = near_duplicates(docs, words, max_bits, seed)
-    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs.doc_id == gone["_gone"], "left_anti")
+    prints = write_table(fingerprints(docs, words, seed, keyed=True), "simhash")
+    stays = (F.col("key") == F.col("smallest")).alias("stays")
+    # Keys that go, and keys that stay but belong to several rows.
+    listed = write_table(_smallest(prints, "key", max_bits).groupBy("key", stays).agg(F.count("*").alias("rows"))
+                         .where("not stays or rows > 1").select(F.col("key").alias("_listed"), "stays"), "simhash-listed")
+    keyed = docs.withColumn("_key", _row_key())
+    match = F.col("_key") == F.col("_listed")
+    once = keyed.join(listed.where("stays"), match, "left_semi").dropDuplicates(["_key"])
+    return keyed.join(listed, match, "left_anti").union(once).drop("_key")
