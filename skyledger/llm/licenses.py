@@ -4,15 +4,15 @@ Every pair of neighbouring words of a text is hashed and joined to the places
 where a template has the same pair. Matches of one template that keep their
 distance (text position less template position) lie on one diagonal; each match
 is a vote for it. Votes on neighbouring diagonals are merged, since an inserted
-or dropped word shifts the rest, and a span counts once enough of the
-template's pairs are found in it.
+or dropped word shifts the rest. Each merged span is then verified: it counts
+once enough different pairs of the template stand in it in the template's order.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Phrases that count wherever all their words stand in a row.
@@ -52,6 +52,21 @@ def templates(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFr
     return table.select("template", "label", "exact", "pairs", "at", F.xxhash64("a", "b").alias("gram"))
 
 
+def _in_order(hits: Column) -> Column:
+    """How many of ``hits`` can be chosen so that text position and template position both rise.
+
+    ``low`` holds, for each number of hits, the smallest template position that so many can end with.
+    """
+    # Of the hits at one text position only one may be chosen, so their template positions fall.
+    ordered = F.array_sort(F.transform(hits, lambda h: F.struct(h["pos"], -h["at"], h["at"].alias("at"))))
+
+    def put(low: Column, hit: Column) -> Column:
+        below = F.size(F.filter(low, lambda x: x < hit["at"]))
+        return F.concat(F.slice(low, 1, below), F.array(hit["at"]), F.slice(low, below + 2, F.size(low) + 1))
+
+    return F.size(F.aggregate(ordered, F.array().cast("array<int>"), put))
+
+
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """For every row: doc_id, n_words and ``found``, its spans by position.
 
@@ -75,12 +90,14 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     # Equal rows give equal matches: each is counted once, and the marks tell how many rows there are.
     matches = grams.join(F.broadcast(known), "gram").groupBy(*span, "at", "pos").agg(F.count("*").alias("rows"))
     diagonals = (matches.withColumn("diagonal", F.col("pos") - 1 - F.col("at"))
-                 .groupBy(*span, "diagonal").agg(F.count("*").alias("votes"), F.max("rows").alias("rows")))
+                 .groupBy(*span, "diagonal").agg(F.collect_list(F.struct("pos", "at")).alias("hits"), F.max("rows").alias("rows")))
     along = Window.partitionBy(*span).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(NEAR), F.lit(True))
     merged = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
-              .groupBy(*span, "span").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("rows").alias("rows")))
-    score = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
+              .groupBy(*span, "span").agg(F.min("diagonal").alias("start"), F.flatten(F.collect_list("hits")).alias("hits"),
+                                          F.max("rows").alias("rows"))
+              .withColumn("votes", F.when(F.col("exact"), F.size("hits")).otherwise(_in_order(F.col("hits")))))
+    score = F.col("votes") / F.col("pairs")
     enough = F.col("template").isNotNull() & (score >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH))
     one = F.when(enough, F.struct(F.col("start").cast("long").alias("start"), "template", "label", "exact", score.alias("score")))
     return (merged.groupBy(*row).agg(F.array_sort(F.collect_list(one)).alias("found"),
