@@ -74,18 +74,19 @@ def sequences(waiting: list[Piece], limits: tuple[int, int, int], keep: int) ->
     waiting[:] = [p for p, x in zip(waiting, free) if x]
 
 
-def pack(docs: DataFrame, tokenizer: bytes, end_id: int, length: int = 2048, max_segments: int = 64,
+def pack(docs: DataFrame, tokenizer: bytes, end_id: int, length: int = 2048, max_segments: int | None = None,
          max_loss_tokens: int | None = None, prompt: str | None = None) -> DataFrame:
     """Cut the texts of ``docs`` into pieces and place every piece in a sequence.
 
     ``ids`` holds a piece's token ids as little-endian 32-bit numbers; ``start``
     counts the ids of the example before it, ``offset`` those of the sequence. Each
     example ends in ``end_id``. With ``prompt``, the name of a text column, its
-    tokens come first and bear no loss. A null text is empty: its only id is
+    tokens come first and bear no loss. ``max_segments`` and ``max_loss_tokens`` limit
+    a sequence where given, as instruction data may need. A null text is empty: its only id is
     ``end_id``. Rows without an id are packed like any other.
     """
     model = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    limits = (length, max_segments, max_loss_tokens or length)
+    limits = (length, max_segments or length, max_loss_tokens or length)
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text")]
     columns += [F.col(prompt).alias("prompt")] if prompt else []
 

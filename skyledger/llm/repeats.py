@@ -6,13 +6,15 @@ each string is found through an anchor: of the GRAM-byte grams inside it, the
 one with the smallest hash. Equal strings have equal anchors at the same place.
 
 1. Every anchor is reported with a hash of its context, the stretch of text over
-   all strings that it stands for. An anchor seen once needs nothing more. If a
-   context occurs twice, all of its strings are repeated.
+   all strings that it stands for. An anchor seen once needs nothing more. If all
+   its contexts are the same, all of their strings are repeated.
 2. Where an anchor has different contexts, passages begin or end, and only there
    are single strings compared.
 
 Texts lie in buckets of bounded size. Buckets exchange sorted hashes, not text:
 each hash goes to the task that sees all equal ones, and the answer comes back.
+A bucket reports two contexts of an anchor at most, which is enough to show that
+they differ, so a line that every text holds costs two records a bucket.
 """
 
 from __future__ import annotations
@@ -25,12 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import SLICE_BYTES, mix, slices, text_bytes
+from skyledger.llm.batches import mix, slices, text_bytes
 
 WINDOW = 200
 GRAM = 32
 #: Bytes of text in a bucket, on average.
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 8_000_000
+#: Bytes of text hashed at once. The arrays of such a slice fit a processor's cache.
+SLICE_BYTES = 250_000
+#: Buckets for each task that compares hashes.
+BUCKETS_A_GROUP = 4
 
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOL = np.random.Generator(np.random.PCG64(11)).integers(0, 2**64, 256, dtype=np.uint64)
@@ -51,9 +57,7 @@ class Anchors:
         self.window = window
         self.data, self.bounds = text_bytes(texts)
         n = len(self.data)
-        up, self.back = _powers(max(2 * SLICE_BYTES, 1 << n.bit_length()))
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_SYMBOL[self.data] * up[:n], out=self.sums[1:])
+        sums = self.sums()
         first, last = self.bounds[:-1], self.bounds[1:] - window + 1
         some = last > first
         edges = np.zeros(n + 1, np.int8)
@@ -64,7 +68,7 @@ class Anchors:
             self.low = self.high = self.place = start
             self.gram = self.context = np.zeros(0, np.uint64)
             return
-        grams = self.hashes(np.arange(n - gram + 1), gram)
+        grams = self.hashes(sums, np.arange(n - gram + 1), gram)
         key = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         width = window - gram + 1
         blocks = np.full(-(-len(key) // width) * width, ~np.uint64(0))
@@ -78,17 +82,28 @@ class Anchors:
         self.place = place[new]
         self.gram = grams[self.place]
         size = self.high - self.low + window
-        self.context = mix(self.hashes(self.low, size) + (self.place - self.low + (size << 16)).astype(np.uint64))
+        self.context = mix(self.hashes(sums, self.low, size) + (self.place - self.low + (size << 16)).astype(np.uint64))
 
-    def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    def powers(self) -> tuple[np.ndarray, np.ndarray]:
+        return _powers(max(1 << SLICE_BYTES.bit_length(), 1 << len(self.data).bit_length()))
+
+    def sums(self) -> np.ndarray:
+        """Polynomial hashes of the bytes before each offset; made anew when asked for, as they take eight times the text."""
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_SYMBOL[self.data] * self.powers()[0][:len(self.data)], out=sums[1:])
+        return sums
+
+    def hashes(self, sums: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Hashes of the bytes from each start on."""
-        return mix((self.sums[start + size] - self.sums[start]) * self.back[start])
+        return mix((sums[start + size] - sums[start]) * self.powers()[1][start])
 
     def strings(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every string of the anchors ``which``."""
+        if len(which) == 0:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         count = self.high[which] - self.low[which] + 1
         start = np.arange(int(count.sum())) + np.repeat(self.low[which] - np.cumsum(count) + count, count)
-        return start, self.hashes(start, self.window)
+        return start, self.hashes(self.sums(), start, self.window)
 
 
 def _in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -118,7 +133,7 @@ def _sent(bucket: int, route: np.ndarray, records: np.ndarray, groups: int) -> p
 
 _SENT = "to int, bucket int, records binary"
 _ANSWER = "bucket int, kind int, records binary"
-#: Kinds of answers: contexts found elsewhere, contexts whose strings are to be compared, strings found elsewhere.
+#: Kinds of answers: anchors whose context recurs, anchors whose strings are to be compared, strings found elsewhere.
 WHOLE, COMPARE, STRING = 0, 1, 2
 
 
@@ -140,16 +155,14 @@ def _answer(bucket: np.ndarray, kinds: dict[int, tuple[np.ndarray, np.ndarray]])
 
 
 def _match_contexts(table: pa.Table) -> pa.Table:
-    """All equal anchors meet here: which contexts recur, and which anchors have several."""
+    """All equal anchors meet here: which have one context in several buckets, and which have several contexts."""
     record, bucket = _received(table, 2)
-    order = np.lexsort((bucket, record[:, 1], record[:, 0]))
-    (gram, context), bucket = record[order].T, bucket[order]
-    same_gram, same = gram[1:] == gram[:-1], context[1:] == context[:-1]
-    recurs = np.append(same, False) | np.insert(same, 0, False)
-    group = np.cumsum(np.insert(~same_gram, 0, False))
-    several = np.bincount(group[1:][same_gram & ~same], minlength=group[-1] + 1)[group] > 0
-    first = np.insert(~same, 0, True)  # one bucket speaks for each context
-    return _answer(bucket, {WHOLE: (recurs, context), COMPARE: (several & first, context)})
+    order = np.lexsort((record[:, 1], record[:, 0]))
+    (anchor, context), bucket = record[order].T, bucket[order]
+    first = np.flatnonzero(np.insert(anchor[1:] != anchor[:-1], 0, True))
+    count = np.diff(np.append(first, len(anchor)))
+    several = np.repeat(context[first] != context[first + count - 1], count)
+    return _answer(bucket, {WHOLE: (~several & np.repeat(count > 1, count), anchor), COMPARE: (several, anchor)})
 
 
 def _match_strings(table: pa.Table) -> pa.Table:
@@ -161,27 +174,37 @@ class _Bucket:
     """The texts of a bucket with the answers that it has so far."""
 
     def __init__(self, texts: pa.Table, answers: pa.Table | None = None):
-        self.texts = texts.select(["text"]).combine_chunks()
-        context = [a.context for a in self.anchors()]
+        self.slices = [Anchors(piece.column("text")) for piece in
+                       slices(iter(texts.select(["text"]).to_batches()), size=SLICE_BYTES)]
         known = {k: [] for k in (WHOLE, COMPARE, STRING)}
         if answers is not None:
             for kind, record in zip(answers.column("kind").to_pylist(), answers.column("records").to_pylist()):
                 known[kind].append(np.frombuffer(record, np.uint64))
-        whole, self.compare, self.string = (np.sort(_join(known[k])) for k in (WHOLE, COMPARE, STRING))
-        self.whole = np.sort(np.concatenate([whole, _twice(_join(context))]))
-
-    def anchors(self) -> Iterator[Anchors]:
-        for piece in slices(iter(self.texts.to_batches())):
-            yield Anchors(piece.column("text"))
+        self.recurs, self.differs, self.string = (np.unique(_join(known[k])) for k in (WHOLE, COMPARE, STRING))
+        self.twice = _twice(_join([a.context for a in self.slices]))
+
+    def records(self) -> np.ndarray:
+        """Every anchor with its smallest and its largest context hash."""
+        record = np.stack([_join([a.gram for a in self.slices]), _join([a.context for a in self.slices])], axis=1)
+        record = record[np.lexsort((record[:, 1], record[:, 0]))]
+        if len(record) == 0:
+            return record
+        new = record[1:, 0] != record[:-1, 0]
+        return record[np.insert(new, 0, True) | np.append(new, True)]
+
+    def whole(self, a: Anchors) -> np.ndarray:
+        """Which anchors stand for repeated strings alone."""
+        return _in(a.gram, self.recurs) | _in(a.context, self.twice)
 
     def strings(self) -> np.ndarray:
         """Hashes of the strings to compare; each context gives its own once."""
         parts, seen = [], np.zeros(0, np.uint64)
-        for a in self.anchors():
-            context, which = np.unique(a.context, return_index=True)
-            which = which[_in(context, self.compare) & ~_in(context, seen)]
-            seen = np.sort(np.concatenate([seen, a.context[which]]))
-            parts.append(a.strings(which)[1])
+        for a in self.slices:
+            which = np.flatnonzero(_in(a.gram, self.differs))
+            context, first = np.unique(a.context[which], return_index=True)
+            new = ~_in(context, seen)
+            seen = np.sort(np.concatenate([seen, context[new]]))
+            parts.append(a.strings(which[first[new]])[1])
         return _join(parts)
 
 
@@ -196,29 +219,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
+    groups = buckets // BUCKETS_A_GROUP + 1
     others = [F.col(c) for c in docs.columns if c != "text"]
     own = F.pmod(F.xxhash64("text", "doc_id"), F.lit(buckets)).cast("int")
     rows = docs.select(own.alias("bucket"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("row"))
     texts = rows.groupBy("bucket")
 
     def report(key: tuple, table: pa.Table) -> pa.Table:
-        parts = [np.stack([a.gram, a.context], axis=1) for a in _Bucket(table).anchors()]
-        record = np.unique(np.concatenate([np.zeros((0, 2), np.uint64), *parts]), axis=0)
-        return _sent(key[0].as_py(), record[:, 0], record, buckets)
+        record = _Bucket(table).records()
+        return _sent(key[0].as_py(), record[:, 0], record, groups)
 
     def report_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
-            return _sent(0, np.zeros(0, np.uint64), np.zeros(0, np.uint64), buckets)
+            return _sent(0, np.zeros(0, np.uint64), np.zeros(0, np.uint64), groups)
         found = np.unique(_Bucket(table, answers).strings())
-        return _sent(table.column("bucket")[0].as_py(), found, found, buckets)
+        return _sent(table.column("bucket")[0].as_py(), found, found, groups)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         bucket = _Bucket(table, answers)
         repeated = np.sort(np.concatenate([bucket.string, _twice(bucket.strings())]))
         kept, counts = [], [np.zeros((0, 3), np.int64)]
-        for a in bucket.anchors():
-            whole = _in(a.context, bucket.whole)
-            start, value = a.strings(np.flatnonzero(~whole & _in(a.context, bucket.compare)))
+        for a in bucket.slices:
+            whole = bucket.whole(a)
+            start, value = a.strings(np.flatnonzero(~whole & _in(a.gram, bucket.differs)))
             start = start[_in(value, repeated)]
             change = np.zeros(len(a.data) + 1, np.int64)
             for at, step in ((a.low[whole], 1), (a.high[whole] + WINDOW, -1), (start, 1), (start + WINDOW, -1)):
