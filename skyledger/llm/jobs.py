@@ -7,10 +7,14 @@ return texts, spans and models.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import fingerprints, licenses, packing, quality, repeats, secrets, segmentation, simhash, toxicity, url_filter, vocabulary
+from skyledger.llm import (fingerprints, licenses, packing, quality, ranking, repeats, secrets, segmentation, simhash,
+                           toxicity, url_filter, vector_codes as vector_codes_of, vocabulary)
+from skyledger.llm.batches import write_table
 
 #: Hosts and paths whose pages may or may not be used.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -102,3 +106,22 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = segmentation.sample(_table(spark, tables_dir, "documents"), vocabulary.read_file("piece_bpe_32k.model"))
     return found.select("doc_id", "sample", (F.octet_length("ids") / 4).cast("long").alias("n_ids"),
                         F.crc32("ids").alias("ids_crc32"), "log_chance", "log_inclusion")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of each embedding, the error of all embeddings with its label, and a digest of the codebooks."""
+    codes, books = vector_codes_of.encode(_table(spark, tables_dir, "embeddings"), keep=("label",))
+    codes = write_table(codes, "vector-codes")
+    by_label = write_table(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "vector-code-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = codes.join(by_label.withColumnRenamed("label", "_label"), F.col("label").eqNullSafe(F.col("_label")))
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(digest).alias("codebooks_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document by pairwise ranking; a fifth of the ids is held out of training."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = ranking.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return ranking.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
