@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import mix, slices, text_bytes
 
 WINDOW = 200
-GRAM = 32
+GRAM = 96
 #: Bytes of text in a bucket, on average.
 BUCKET_BYTES = 8_000_000
 #: Bytes of text hashed at once. The arrays of such a slice fit a processor's cache.

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, write_table
 from skyledger.llm.components import component_of
+from skyledger.llm.url_filter import BLOCKS, WORDS, bits_of
 
 #: Children of a node of the index.
 FANOUT = 8
@@ -273,7 +274,17 @@ def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4, seed: i
     # Keys that go, and keys that stay but belong to several rows.
     listed = write_table(_smallest(prints, "key", max_bits).groupBy("key", stays).agg(F.count("*").alias("rows"))
                          .where("not stays or rows > 1").select(F.col("key").alias("_listed"), "stays"), "simhash-listed")
-    keyed = docs.withColumn("_key", _row_key())
-    match = F.col("_key") == F.col("_listed")
-    once = keyed.join(listed.where("stays"), match, "left_semi").dropDuplicates(["_key"])
-    return keyed.join(listed, match, "left_anti").union(once).drop("_key")
+    # A filter of bounded size lets most rows pass where they are; only those it may hold are shuffled.
+    code = F.xxhash64("_listed")
+    held = listed.select(F.pmod(code, F.lit(BLOCKS)).alias("block"), *bits_of(code)).groupBy("block").agg(
+        *(F.bit_or(f"w{i}").alias(f"b{i}") for i in range(WORDS)))
+    keyed = docs.select(F.struct("*").alias("row"), _row_key().alias("key"))
+    code = F.xxhash64("key")
+    asked = keyed.select("*", F.pmod(code, F.lit(BLOCKS)).alias("block"), *bits_of(code)).join(F.broadcast(held), "block", "left")
+    possible = F.lit(True)
+    for i in range(WORDS):
+        possible &= F.coalesce(F.col(f"b{i}"), F.lit(0)).bitwiseAND(F.col(f"w{i}")) != 0
+    stay = asked.where(~possible).select("row.*")
+    rest = asked.where(possible).select("row", "key").join(listed, F.col("key") == F.col("_listed"), "left")
+    once = rest.where(F.coalesce("stays", F.lit(True))).dropDuplicates(["key"])  # keys that are not listed have one row
+    return stay.union(once.select("row.*"))

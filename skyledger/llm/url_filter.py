@@ -27,7 +27,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
-def _bits(key: Column) -> list[Column]:
+def bits_of(key: Column) -> list[Column]:
     """One bit in each word of a block, as a mask."""
     place = lambda i: F.pmod(F.xxhash64(key, F.lit(i)), F.lit(64)).cast("int")
     return [F.call_function("shiftleft", F.lit(1).cast("long"), place(i)).alias(f"w{i}") for i in range(WORDS)]
@@ -52,7 +52,7 @@ def judge(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -> Data
                                         F.char_length("e_path").alias("length")).distinct())
     key = F.xxhash64("e_host", "e_path")
     block = lambda k: F.pmod(k, F.lit(BLOCKS))
-    bloom = (entries.select(key.alias("key")).select(block(F.col("key")).alias("block"), *_bits(F.col("key")))
+    bloom = (entries.select(key.alias("key")).select(block(F.col("key")).alias("block"), *bits_of(F.col("key")))
              .groupBy("block").agg(*(F.bit_or(f"w{i}").alias(f"b{i}") for i in range(WORDS))))
 
     urls = rows.select("host", "path").distinct()
@@ -61,7 +61,7 @@ def judge(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -> Data
                .select("host", "path", F.expr("substring_index(host, '.', -labels)").alias("e_host"),
                        F.expr("left(path, length)").alias("e_path")))
     probed = lookups.withColumn("key", key)
-    probed = probed.select("*", block(F.col("key")).alias("block"), *_bits(F.col("key")))
+    probed = probed.select("*", block(F.col("key")).alias("block"), *bits_of(F.col("key")))
     possible = F.lit(True)
     for i in range(WORDS):
         possible &= F.col(f"b{i}").bitwiseAND(F.col(f"w{i}")) != 0
