@@ -14,7 +14,7 @@ second time, or an older batch after a newer one, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,3 +128,43 @@ def counts_by_op(changes: DataFrame) -> DataFrame:
     return changes.groupBy("op").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("stat_id").alias("keys")
     )
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many keys were inserted, updated (any value changed) and deleted between two versions."""
+    row = lambda df, name: current_rows(df).select("stat_id", F.struct(*[c for c in current_rows(df).columns if c != "stat_id"]).alias(name))
+    joined = row(before, "old").join(row(after, "new"), "stat_id", "full_outer")
+    old, new = F.col("old"), F.col("new")
+    return joined.agg(F.count_if(old.isNull()).alias("inserted"),
+                      F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("updated"),
+                      F.count_if(new.isNull()).alias("deleted"))
+
+
+#: Offsets in a row that one task puts in order at most.
+OFFSETS = 100_000
+
+
+def versions(records: DataFrame, offsets: int = OFFSETS) -> DataFrame:
+    """Every version that a row of the table ever had, numbered, with the time in which it held.
+
+    A change starts a version, unless it deletes the row, and ends the one before it.
+    A change that was delivered again, with the same key and value, counts once, at
+    its lowest offset. Changes of a key are put in order within ranges of offsets, and
+    the ranges after that, so that a key with very many changes fills no task.
+    """
+    key = F.from_json(F.col("key").cast("string"), KEY_SCHEMA).getField("stat_id").alias("stat_id")
+    once = (records.where(F.col("value").isNotNull()).groupBy(key, "value").agg(F.min("offset").alias("offset")))
+    env = F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA).alias("env")
+    changes = once.select("stat_id", "offset", env).select(
+        "stat_id", "offset", "env.after", F.struct(F.col("env.source.ts_ms").alias("ms")).alias("at"),
+        (F.col("env.op") != DELETE).cast("int").alias("starts"), F.floor(F.col("offset") / offsets).alias("range"))
+    near = Window.partitionBy("stat_id", "range").orderBy("offset")
+    ordered = changes.withColumns({"number": F.sum("starts").over(near), "next": F.lead("at").over(near)})
+    far = Window.partitionBy("stat_id").orderBy("range")
+    ranges = changes.groupBy("stat_id", "range").agg(F.sum("starts").alias("n"), F.min_by("at", "offset").alias("first")).select(
+        "stat_id", "range", (F.sum("n").over(far) - F.col("n")).alias("earlier"), F.lead("first").over(far).alias("following"))
+    time = lambda c: F.timestamp_millis(F.col(c))
+    found = ordered.where("starts = 1").join(ranges, ["stat_id", "range"]).withColumn("ends", F.coalesce("next", "following"))
+    return found.select("stat_id", (F.col("number") + F.col("earlier")).cast("int").alias("version"), "after.origin_country",
+                        F.timestamp_micros("after.window_start").alias("window_start"), "after.flight_count", "after.avg_velocity",
+                        "after.max_velocity", time("at.ms").alias("valid_from"), time("ends.ms").alias("valid_to"))

@@ -11,14 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.stats import COUNTRY, valid_speed
+from skyledger.sources.tables import read_written
 
 BATCH_ID = "batch_id"
 PARTIAL_COLUMNS = [BATCH_ID, COUNTRY, "total_flights", "velocity_count", "velocity_sum", "max_velocity"]
 
 
+PARTIALS = T.StructType([T.StructField(c, t) for c, t in zip(PARTIAL_COLUMNS, [
+    T.StringType(), T.StringType(), T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType()], strict=True)])
+
+
 def batch_partials(df: DataFrame, batch_id_col: str = BATCH_ID) -> DataFrame:
     """Partial measures per batch id and country."""
     speed = valid_speed()
@@ -76,4 +82,4 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Current country aggregates from the partials stored at ``path``."""
-    return merge_partials(spark.read.parquet(path))
+    return merge_partials(read_written(spark, path, PARTIALS))

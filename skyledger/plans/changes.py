@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.operators import cdc
 from skyledger.schemas import RECORD_ID
 from skyledger.session import run_dir
+from skyledger.sinks.copies import TableCopy
+from skyledger.sinks.files import utc_date, utc_hour
 from skyledger.sources.tables import CHANGE_TOPIC_TABLE, read_topic_table
 
 
@@ -26,45 +29,60 @@ def change_counts_by_op(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.counts_by_op(_changes(spark, tables_dir))
 
 
-def sync_copy(spark: SparkSession, changes: DataFrame, batch_col: str, path: str,
-              replay_last: bool = False, buckets: int = 16) -> DataFrame:
-    """Apply changes batch by batch (in ``batch_col`` order), each as a new table version.
+#: Changed rows for each bucket of a new copy.
+BUCKET_ROWS = 1_000_000
 
-    The copy is split into ``buckets`` by a hash of its key; choose as many as keep one
-    bucket within a task. A version holds only the buckets that its batch touches
-    (``path/copy/version=N/bucket=B``); the copy is the latest version of each bucket.
-    The decoded changes are written once, partitioned by batch, so each step reads only
-    its own batch. With ``replay_last`` the last batch is applied a second time, as a
-    retry would; the copy does not change.
-    """
-    staged, copy = f"{path}/changes", f"{path}/copy"
-    bucket = F.pmod(F.xxhash64("stat_id"), F.lit(buckets)).cast("int")
-    changes.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
-    decoded = spark.read.parquet(staged)
-    schema = cdc.apply_changes(None, decoded).schema
-    latest: dict[int, int] = {}
 
-    def read(wanted: list[int]) -> DataFrame:
-        folders = [f"{copy}/version={latest[b]}/bucket={b}" for b in wanted if b in latest]
-        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def sync_copy(spark: SparkSession, changes: DataFrame, batch_col: str, path: str, report: bool = False,
+              buckets: int | None = None) -> DataFrame:
+    """Apply changes to the lasting copy at ``path``, batch by batch in ``batch_col`` order; returns its rows.
+
+    Every call continues the copy that earlier ones left, and each batch becomes one
+    version of it. A batch that comes again, or an old one, changes nothing, as the copy
+    keeps the offset behind every row. The decoded changes are written once, partitioned
+    by batch, so each step reads only its own batch and the buckets that it touches.
 
-    batches = [r[0] for r in decoded.select(batch_col).distinct().orderBy(batch_col).collect()]
-    for version, batch in enumerate(batches + (batches[-1:] if replay_last else [])):
+    With ``report``, returns one row a batch instead: ``records``, the rows ``inserted``,
+    ``updated`` and ``deleted``, and ``copy_rows`` after it.
+    """
+    staged = f"{run_dir(spark, 'changes')}/{batch_col}"
+    changes.write.partitionBy(batch_col).parquet(staged)
+    decoded = spark.read.schema(changes.select(*[c for c in changes.columns if c != batch_col], batch_col).schema).parquet(staged)
+    schema = cdc.apply_changes(None, decoded).schema
+    copy = TableCopy(spark, path, ["stat_id"], schema, buckets=buckets or decoded.count() // BUCKET_ROWS + 1)
+    batches = decoded.groupBy(batch_col).agg(
+        F.count(F.lit(1)).alias("records"), F.collect_set(F.when(~F.col("is_tombstone"), copy.bucket())).alias("touched"))
+    size, done = cdc.current_rows(copy.rows()).count() if report else 0, []
+    for batch, records, touched in batches.orderBy(batch_col).collect():
         arrived = decoded.where(F.col(batch_col).eqNullSafe(F.lit(batch)) & ~F.col("is_tombstone"))
-        touched = [r[0] for r in arrived.select(bucket).distinct().collect()]
-        following = cdc.apply_changes(read(touched), arrived).withColumn("bucket", bucket)
-        following.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{copy}/version={version}")
-        latest |= dict.fromkeys(touched, version)
-    return cdc.current_rows(read(sorted(latest)))
+        before, after = copy.change(sorted(touched), lambda current: cdc.apply_changes(current, arrived))
+        if report:
+            counts = cdc.differences(before, after).first()
+            size += counts["inserted"] - counts["deleted"]
+            done.append((batch, records, *counts, size))
+    if report:
+        return spark.createDataFrame(done, T.StructType([changes.schema[batch_col], *(
+            T.StructField(c, T.LongType()) for c in ("records", "inserted", "updated", "deleted", "copy_rows"))]))
+    return cdc.current_rows(copy.rows())
 
 
 def sync_statistics_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics table rebuilt from its change feed, applied in daily batches of record time."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
-    changes = _changes(spark, tables_dir).withColumn("batch_day", day)
+    changes = _changes(spark, tables_dir).withColumn("batch_day", utc_date("timestamp"))
     return sync_copy(spark, changes, "batch_day", run_dir(spark, "statistics_copy"))
 
 
+def sync_statistics_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each hourly run of the sync changed in the copy of the statistics table."""
+    changes = _changes(spark, tables_dir).withColumn("hour", utc_hour("timestamp"))
+    return sync_copy(spark, changes, "hour", run_dir(spark, "statistics_hourly"), report=True)
+
+
+def statistics_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past version of every row of the statistics table, with the time in which it held."""
+    return cdc.versions(read_topic_table(spark, tables_dir, CHANGE_TOPIC_TABLE))
+
+
 CHANGE_COUNTS_SQL = """
 SELECT json_extract_string(decode(value), '$.op') AS op, count(*) AS events,
        count(DISTINCT CAST(json_extract(decode(key), '$.stat_id') AS BIGINT)) AS keys

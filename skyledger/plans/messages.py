@@ -34,8 +34,9 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected side under the shared folder; the quarantine is read back.
     """
     path = run_dir(spark, "classified_states")
-    M.write_classified(M.classify_states(_records(spark, tables_dir)), path)
-    return M.quarantine_rows(M.read_split(spark, path, M.REJECTED))
+    classified = M.classify_states(_records(spark, tables_dir))
+    M.write_classified(classified, path)
+    return M.quarantine_rows(M.read_split(spark, path, M.REJECTED, classified.schema))
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_window_country_stats(spark: SparkSession, tables_dir: str) -> DataFra
     run = _run(spark, "stream_window_stats")
     result = jobs.windowed_country_stats(jobs.narrow_stream(_state_stream(spark, tables_dir)))
     _drain(jobs.run_updates(result, run))
-    return jobs.latest_rows(spark, run.output, ["window_start", COUNTRY])
+    return jobs.latest_rows(spark, run.output, ["window_start", COUNTRY], result.schema)
 
 
 def stream_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,15 +45,15 @@ def stream_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, "stream_country_totals")
     result = jobs.country_totals(jobs.narrow_stream(_state_stream(spark, tables_dir)))
     _drain(jobs.run_updates(result, run))
-    return jobs.latest_rows(spark, run.output, [COUNTRY])
+    return jobs.latest_rows(spark, run.output, [COUNTRY], result.schema)
 
 
 def stream_dedupe_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid state records with repeated keys dropped within the lateness bound."""
     run = _run(spark, "stream_dedupe")
-    result = jobs.stream_dedupe(M.classify_states(_state_stream(spark, tables_dir)))
-    _drain(jobs.run_updates(result.select("icao24", "time_position"), run, mode="append"))
-    return spark.read.parquet(run.output).select("icao24", "time_position")
+    result = jobs.stream_dedupe(M.classify_states(_state_stream(spark, tables_dir))).select("icao24", "time_position")
+    _drain(jobs.run_updates(result, run, mode="append"))
+    return jobs.emitted_rows(spark, run.output, result.schema).select("icao24", "time_position")
 
 
 def _ingest_tables(spark: SparkSession, tables_dir: str, base: str) -> jobs.IngestTables:

@@ -15,6 +15,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Start of a timestamp's hour in UTC, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600)
+
+
 def utc_date_of_epoch(seconds: Column | str) -> Column:
     """UTC calendar date of epoch seconds."""
     s = F.col(seconds) if isinstance(seconds, str) else seconds

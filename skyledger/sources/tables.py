@@ -7,7 +7,9 @@ reach the Parquet reader as column pruning and pushed filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from skyledger.schemas import HISTORY_SCHEMA, SNAPSHOT_SCHEMA, STORED_SCHEMA, TOPIC_RECORD_SCHEMA
 
@@ -53,6 +55,16 @@ def read_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, table_path(tables_dir, STORED_TABLE))
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType, kind: str = "parquet") -> DataFrame:
+    """What jobs have written at ``path`` so far; no rows before the first write."""
+    try:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     """Topic records landed as Parquet with the Kafka source's columns."""
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)

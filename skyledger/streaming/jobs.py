@@ -26,11 +26,12 @@ from skyledger.operators.stats import COUNTRY
 from skyledger.schemas import HISTORY_SCHEMA, STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
 from skyledger.sinks.files import utc_date, utc_date_of_epoch
 from skyledger.sinks.jdbc import append_new_keys_jdbc
-from skyledger.sources.tables import read_stored
+from skyledger.sources.tables import read_stored, read_written
 from skyledger.sources.topics import read_topic_stream
 
 BATCH = "batch_id"
 RUN = "run_id"
+EMITTED = "emitted_at"
 # UTC day of a row's position time, by which appended rows are partitioned.
 DAY = "position_day"
 # Start of the last day, in epoch seconds: 2099-12-31.
@@ -91,20 +92,27 @@ def _other_batches(run: str, batch_id: int) -> Column:
 
 
 def _append_batches(path: str):
-    """A foreachBatch handler that stores each batch's rows under its batch id."""
+    """A foreachBatch handler that stores each batch's rows under its query's id and batch id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            batch.withColumns({EMITTED: F.unix_micros(F.current_timestamp()), RUN: F.lit(run_id(batch.sparkSession)),
+                               BATCH: F.lit(batch_id).cast("long")})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(RUN, BATCH)
             .parquet(path)
         )
 
     return handle
 
 
+def emitted_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that update streams stored at ``path``, with their query, batch and time."""
+    keys = [T.StructField(EMITTED, T.LongType()), T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
+    return read_written(spark, path, T.StructType(schema.fields + keys))
+
+
 # Micro-batch interval of the live jobs (fan-out, map refresh).
 LIVE_INTERVAL = "10 seconds"
 
@@ -158,11 +166,11 @@ def start_window_stats_console(records: DataFrame, checkpoint: str, processing_t
     return run_console(windowed_country_stats(narrow_stream(records)), checkpoint, processing_time=processing_time)
 
 
-def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Per key, the row emitted by the latest micro-batch: a stream's current result."""
-    emitted = spark.read.parquet(path)
-    value_cols = [c for c in emitted.columns if c not in key and c != BATCH]
-    latest = emitted.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("_row"))
+def latest_rows(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row emitted last: a stream's current result."""
+    value_cols = [c for c in schema.names if c not in key]
+    latest = emitted_rows(spark, path, schema).groupBy(*key).agg(
+        F.max_by(F.struct(*value_cols), F.struct(EMITTED, BATCH)).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
@@ -208,13 +216,7 @@ def position_day() -> Column:
 def read_appended(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
     """Rows appended at ``path`` with their day, query and batch; none before the first append."""
     keys = [T.StructField(DAY, T.DateType()), T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
-    schema = T.StructType(row_schema.fields + keys)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_written(spark, path, T.StructType(row_schema.fields + keys))
 
 
 def earlier_rows(appended: DataFrame, days: list[Row], run: str, batch_id: int) -> DataFrame:
@@ -457,7 +459,7 @@ def window_trace(records: DataFrame, run: StreamRun) -> DataFrame:
             )
         )
     trace = spark.createDataFrame(progress, "batch_id long, input_rows long, dropped_late long, watermark string")
-    emitted = spark.read.parquet(run.output)
+    emitted = emitted_rows(spark, run.output, result.schema)
     return emitted.join(trace, BATCH, "full").select(
         BATCH, "input_rows", "dropped_late", F.to_timestamp("watermark").alias("watermark"),
         "window_start", "window_end", COUNTRY, "flight_count", "avg_velocity",

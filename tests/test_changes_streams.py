@@ -56,7 +56,9 @@ def test_change_trace_any_split_and_replay(spark):
 def test_sync_copy_matches_sql(spark, sf01, tmp_path):
     assert_same(changes.sync_statistics_copy(spark, sf01), sf01, changes.SYNC_COPY_SQL)
     decoded = changes._changes(spark, sf01).withColumn("batch_day", F.to_date("timestamp"))
-    replayed = changes.sync_copy(spark, decoded, "batch_day", str(tmp_path / "copy"), replay_last=True)
+    last = decoded.agg(F.max("batch_day")).first()[0]
+    changes.sync_copy(spark, decoded, "batch_day", str(tmp_path / "copy"))
+    replayed = changes.sync_copy(spark, decoded.where(F.col("batch_day") == last), "batch_day", str(tmp_path / "copy"))
     assert_same(replayed, sf01, changes.SYNC_COPY_SQL)
     assert_same(changes.change_counts_by_op(spark, sf01), sf01, changes.CHANGE_COUNTS_SQL)
 
@@ -73,8 +75,67 @@ def test_sync_copy_rewrites_only_touched_buckets(spark, tmp_path):
     decoded = cdc.decode_changes(records).withColumn("day", F.when(F.col("offset") < 200, 1).otherwise(2))
     copy = changes.sync_copy(spark, decoded, "day", str(tmp_path), buckets=8)
     assert {r.stat_id for r in copy.collect()} == set(range(200)) - {7}
-    assert len(glob.glob(f"{tmp_path}/copy/version=0/bucket=*")) == 8
-    assert len(glob.glob(f"{tmp_path}/copy/version=1/bucket=*")) == 1
+    assert sorted(len(glob.glob(f"{folder}/bucket=*")) for folder in glob.glob(f"{tmp_path}/rows/*")) == [1, 8]
+
+
+def test_later_calls_continue_the_copy(spark, sf01, tmp_path):
+    decoded = changes._changes(spark, sf01).withColumn("batch_day", F.to_date("timestamp"))
+    half = F.col("stat_id") % 2 == 0
+    changes.sync_copy(spark, decoded.where(half), "batch_day", str(tmp_path), buckets=3)
+    both = changes.sync_copy(spark, decoded.where(~half), "batch_day", str(tmp_path), buckets=5)
+    assert_same(both, sf01, changes.SYNC_COPY_SQL)
+    assert_same(changes.sync_copy(spark, decoded.where(half), "batch_day", str(tmp_path)), sf01, changes.SYNC_COPY_SQL)
+
+
+def test_hourly_sync_reports_what_each_run_changed(spark, sf01):
+    copy, want = {}, {}
+    records = [r for r in spark.read.parquet(f"{sf01}/change_events.parquet").collect()]
+    for hour in sorted({r.timestamp.replace(minute=0, second=0, microsecond=0) for r in records}):
+        own = [r for r in records if r.timestamp.replace(minute=0, second=0, microsecond=0) == hour]
+        before = dict(copy)
+        for r in sorted(own, key=lambda r: r.offset):
+            if r.value is not None:
+                change, key = json.loads(r.value), json.loads(r.key)["stat_id"]
+                copy.pop(key, None)
+                if change["op"] != "d":
+                    copy[key] = change["after"]
+        want[hour] = (len(own), len(copy.keys() - before.keys()), sum(before[k] != copy[k] for k in copy.keys() & before.keys()),
+                      len(before.keys() - copy.keys()), len(copy))
+    assert {r.hour: tuple(r[1:]) for r in changes.sync_statistics_hourly(spark, sf01).collect()} == want
+
+
+@pytest.mark.parametrize("offsets", [5, 100_000])
+def test_versions_equal_brute_force(spark, sf01, offsets):
+    records = spark.read.parquet(f"{sf01}/change_events.parquet")
+    hot = spark.createDataFrame(TRACE + [_change(0, 10 + i, "u", 9_999_999, i // 2) for i in range(300)], TOPIC_RECORD_SCHEMA)
+    records = records.unionByName(hot)
+    seen, changed = set(), {}
+    for r in sorted((r for r in records.collect() if r.value is not None), key=lambda r: r.offset):
+        if (r.key, bytes(r.value)) not in seen:
+            changed.setdefault(json.loads(r.key)["stat_id"], []).append(json.loads(r.value))
+            seen.add((r.key, bytes(r.value)))
+    want = set()
+    for key, own in changed.items():
+        number = 0
+        for change, following in zip(own, own[1:] + [None]):
+            if change["op"] != "d":
+                number += 1
+                want.add((key, number, change["after"]["flight_count"], change["after"]["avg_velocity"], change["source"]["ts_ms"],
+                          following and following["source"]["ts_ms"]))
+    got = cdc.versions(records, offsets).select("stat_id", "version", "flight_count", "avg_velocity", F.unix_millis("valid_from"),
+                                                F.unix_millis("valid_to")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_queries_with_their_own_checkpoints_keep_each_others_rows(spark, sf01, tmp_path):
+    records = spark.read.parquet(f"{sf01}/state_messages.parquet")
+    found = set()
+    for part in (0, 1):  # two halves of the topic, one query each
+        records.where(F.col("offset") % 2 == part).write.parquet(str(tmp_path / f"half{part}"))
+        half = jobs.narrow_stream(landed_stream(spark, str(tmp_path / f"half{part}"))).select("icao24", "event_time")
+        streams._drain(jobs.run_updates(half, jobs.StreamRun(str(tmp_path / f"ck{part}"), str(tmp_path / "out")), mode="append"))
+        found.add(jobs.emitted_rows(spark, str(tmp_path / "out"), half.schema).count())
+    assert max(found) == messages.json_object_messages(spark, sf01).count() > min(found) > 0
 
 
 def test_stream_window_stats_equal_batch(spark, sf01):
