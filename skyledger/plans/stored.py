@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import audit, messages
 from skyledger.operators.stats import country_stats
 from skyledger.schemas import STATE_COLUMNS
 from skyledger.session import run_dir
 from skyledger.sinks.files import write_parquet_by_date
 from skyledger.sinks.messages import encode_json
-from skyledger.sources.tables import read_stored_table
+from skyledger.sources.tables import STATE_TOPIC_TABLE, read_history, read_stored_table, read_topic_table, read_written
 
 # Ingestion dates the range jobs cover when no other is given.
 DEFAULT_FROM = dt.date(2026, 6, 1)
@@ -50,6 +51,19 @@ def stored_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_stats(read_stored_table(spark, tables_dir))
 
 
+def reconcile_state_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the position reports that were published, archived and stored, and those that the stored table lacks.
+
+    The keys to backfill are written, each once, to the folder missing=true of this run.
+    """
+    published = messages.valid_states(messages.classify_states(read_topic_table(spark, tables_dir, STATE_TOPIC_TABLE)))
+    keys = audit.key_sources(published, read_history(spark, tables_dir), read_stored_table(spark, tables_dir))
+    keys = keys.withColumn("missing", F.col("sources").bitwiseAND(audit.STORED) == 0)
+    path = f"{run_dir(spark, 'delivery_audit')}/keys"
+    keys.write.partitionBy("missing").parquet(path)
+    return audit.delivery_by_hour(read_written(spark, path, keys.schema))
+
+
 def stored_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of ingestion: stored rows and how far ingestion trails position time.
 

@@ -8,14 +8,21 @@ unbounded on a Kafka subscription in production.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import messages as M
-from skyledger.operators.stats import COUNTRY
+from skyledger.operators.stats import COUNTRY, country_stats
+from skyledger.schemas import HISTORY_SCHEMA
 from skyledger.session import run_dir
-from skyledger.sources.tables import MAP_TOPIC_TABLE, STATE_TOPIC_TABLE, STORED_TABLE, table_glob, table_path
+from skyledger.sinks.tables import serve_folder
+from skyledger.sources.tables import (MAP_TOPIC_TABLE, STATE_TOPIC_TABLE, STORED_TABLE, read_history, read_written, table_glob,
+                                      table_path)
 from skyledger.sources.topics import landed_stream
-from skyledger.streaming import jobs
+from skyledger.streaming import jobs, positions
+
 
 def _drain(query) -> None:
     query.awaitTermination()
@@ -101,7 +108,61 @@ def stream_window_stats_to_parquet(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.schema(schema).parquet(run.output)
 
 
+def current_aircraft_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest position of every aircraft in the state stream."""
+    run = _run(spark, "current_positions")
+    _drain(positions.start_current_positions(_state_stream(spark, tables_dir), run))
+    return positions.current_positions(spark, run.output).rows().select(
+        "icao24", "callsign", "origin_country", "time_position", "latitude", "longitude", "baro_altitude", "on_ground",
+        "velocity", "true_track", "partition", "offset")
+
+
+def publish_map_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that the state stream gives for the map topic."""
+    run = _run(spark, "map_positions")
+    messages = positions.map_messages(_state_stream(spark, tables_dir))
+    _drain(positions.start_landed_topic(messages, run))
+    return read_written(spark, run.output, messages.schema)
+
+
+def publish_processed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that the state stream gives for the topic of processed flights."""
+    run = _run(spark, "processed_flights")
+    _drain(positions.start_processed_flights(_state_stream(spark, tables_dir), run))
+    return positions.processed_flights(spark, run)
+
+
+#: From when on the served statistics come from the stream instead of the archive.
+DEFAULT_CUTOFF = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+
+
+def serve_country_statistics(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Country statistics over the archive before ``cutoff`` and the stream from then on.
+
+    Both, and the statistics, can be queried by name: flights_batch, flights_streaming
+    and country_statistics.
+    """
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY_SCHEMA)
+    base = run_dir(spark, "served")
+    read_history(spark, tables_dir).write.parquet(f"{base}/batch")
+    run = jobs.StreamRun(checkpoint=f"{base}/checkpoint", output=f"{base}/streaming")
+    states = M.valid_states(M.classify_states(_state_stream(spark, tables_dir))).withColumns(
+        {"position_source": F.col("position_source").cast("int"), "fetch_time": F.col("event_time")})
+    _drain(positions.start_landed_topic(states.select(*HISTORY_SCHEMA.names), run))
+    batch = serve_folder(spark, "flights_batch", f"{base}/batch", columns)
+    stream = serve_folder(spark, "flights_streaming", run.output, columns)
+    both = batch.where(F.col("fetch_time") < F.lit(cutoff)).unionByName(stream.where(F.col("fetch_time") >= F.lit(cutoff)))
+    stats = country_stats(both)
+    stats.write.parquet(f"{base}/statistics")
+    return serve_folder(spark, "country_statistics", f"{base}/statistics",
+                        "origin_country string, total_flights bigint, avg_velocity double, max_velocity double")
+
+
 __all__ = [
+    "current_aircraft_positions",
+    "publish_map_positions",
+    "publish_processed_flights",
+    "serve_country_statistics",
     "ingest_state_messages",
     "live_map_refresh",
     "stream_country_totals",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import airfields, approaches, flights
+from skyledger.operators import airfields, approaches, flights, speeds
 from skyledger.session import written
 from skyledger.sources.tables import read_history
 
@@ -38,3 +39,8 @@ def airfield_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which airfields are linked by flights, how often each route is flown and how long it takes."""
     places = airfields.airfield_places(airfields.ground_reports(read_history(spark, tables_dir)))
     return airfields.routes(reconstruct_flights(spark, tables_dir), written(places, "airfield-places"))
+
+
+def estimate_missing_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated speeds of reports without one, and of every tenth second, whose speeds are held out to judge the rest."""
+    return speeds.estimate_speeds(read_history(spark, tables_dir), F.col("time_position") % 10 == 0)

@@ -279,7 +279,7 @@ def classify_batch(batch: DataFrame, batch_id: int, tables: IngestTables, run: s
     M.write_classified(classified, staged)
     valid = M.read_split(batch.sparkSession, staged, M.VALID, classified.schema)
     days = valid.groupBy(position_day().alias(DAY)).agg(F.min("time_position").alias("low"), F.max("time_position").alias("high"))
-    keep = [c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time"]
+    keep = [c for c in STATE_COLUMNS if c not in STORED_KEY] + ["event_time", "topic"]
     return M.first_arrivals(valid, keep), days.collect()
 
 
