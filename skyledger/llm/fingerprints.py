@@ -7,7 +7,9 @@ the longest common extension of two texts is found by binary search.
 
 A fingerprint keeps the hash of the whole text and of its prefixes and suffixes
 at lengths that grow geometrically. Two fingerprints therefore tell how far the
-texts agree from the start and from the end.
+texts agree from the start and from the end. Of the spans of INNER characters
+inside the text it keeps the smallest hashes, which tell how much two texts share
+that were changed at both ends.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ BASES = (911_382_323, 972_663_749)
 #: Marks for each doubling of the length.
 MARKS = 4
 _HEX = 6
+#: Length of inner spans, how many hashes of them are kept, and hexadecimal digits for each.
+INNER, KEPT, _INNER_HEX = 12, 32, 12
 
 
 class _Powers:
@@ -79,11 +83,11 @@ class PrefixHashes:
         return low
 
 
-_LENGTHS = np.unique(np.round(2.0 ** (np.arange(8 * MARKS, 40 * MARKS) / MARKS - 5)).astype(np.int64))
+_LENGTHS = np.unique(np.round(2.0 ** (np.arange(35 * MARKS) / MARKS)).astype(np.int64))
 
 
 def fingerprint(text: str) -> str:
-    """``length:whole:prefixes:suffixes`` in hexadecimal; equal texts have equal ones."""
+    """``length:whole:inner:prefixes:suffixes`` in hexadecimal; equal texts have equal ones."""
     hashes = PrefixHashes(text)
     n = hashes.size
     length = _LENGTHS[:np.searchsorted(_LENGTHS, n, side="right")]
@@ -91,17 +95,32 @@ def fingerprint(text: str) -> str:
     marks = [hashes.spans(none, length), hashes.spans(n - length, none + n)]
     text_of = lambda values: "".join(f"{v % 0xFFFFFD:0{_HEX}x}" for v in values.tolist())
     whole = int(hashes.spans(np.array([0]), np.array([n]))[0])
-    return f"{n:x}:{whole:016x}:{text_of(marks[0])}:{text_of(marks[1])}"
+    start = np.arange(max(n - INNER + 1, 0))
+    inner = hashes.spans(start, start + INNER) & ((1 << 4 * _INNER_HEX) - 1)
+    if len(inner) > 8 * KEPT:  # far more than are kept, even if some come twice
+        few = inner[inner < np.partition(inner, 4 * KEPT)[4 * KEPT]]
+        inner = few if len(np.unique(few)) >= KEPT else inner
+    kept = "".join(f"{v:0{_INNER_HEX}x}" for v in np.unique(inner)[:KEPT].tolist())
+    return f"{n:x}:{whole:016x}:{kept}:{text_of(marks[0])}:{text_of(marks[1])}"
+
+
+def _inner_likeness(a: str, b: str) -> float:
+    """Share of inner spans that two texts have in common, estimated from the smallest hashes of both."""
+    one, other = ({x[i:i + _INNER_HEX] for i in range(0, len(x), _INNER_HEX)} for x in (a, b))
+    smallest = sorted(one | other)[:KEPT]
+    both = sum(x in one and x in other for x in smallest) / max(len(smallest), 1)
+    return 2 * both / (1 + both)
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text that both have in common at the start and the end.
+    """Share of the longer text that both have in common.
 
-    Exact for equal texts (1); otherwise within the spacing of the marks.
+    Exact for equal texts (1). Otherwise what agrees at the start and the end, within the
+    spacing of the marks, or, where that is less than half of it, an estimate from inner spans.
     """
     if one == other:
         return 1.0
-    (n, _, *a), (m, _, *b) = one.split(":"), other.split(":")
+    (n, _, inner, *a), (m, _, other_inner, *b) = one.split(":"), other.split(":")
     n, m = int(n, 16), int(m, 16)
     shared = 0.0
     for x, y in zip(a, b):
@@ -116,7 +135,8 @@ def likeness(one: str, other: str) -> float:
         if low:
             following = int(_LENGTHS[low]) if low < top else min(n, m, int(_LENGTHS[low]))
             shared += (int(_LENGTHS[low - 1]) * following) ** 0.5
-    return min(shared, min(n, m)) / max(n, m, 1)
+    ends, inside = min(shared, min(n, m)) / max(n, m, 1), _inner_likeness(inner, other_inner) * min(n, m) / max(n, m, 1)
+    return ends if 2 * ends >= inside else inside
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Documents that the random field is fitted on at most.
-TRAINING_ROWS = 500
+#: Documents that the random field is fitted on at most, and the longest of them in bytes.
+TRAINING_ROWS, TRAINING_BYTES = 500, 50_000
 #: Places that features are hashed to.
 PLACES = 1 << 14
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -36,7 +36,7 @@ CAUTION = 3.0
 
 _TOKEN = np.ones(256, bool)
 _TOKEN[:128] = False
-_TOKEN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *b"+/_.=-"]] = True
+_TOKEN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *b"+/_.-"]] = True
 _CLASS = np.full(256, 4, np.uint8)  # digit, hex letter, other lower case, upper case, other
 _CLASS[0x30:0x3A], _CLASS[0x67:0x7B], _CLASS[0x61:0x67], _CLASS[0x41:0x5B] = 0, 2, 1, 3
 
@@ -159,16 +159,25 @@ def fit(features: np.ndarray, text: np.ndarray, tag: np.ndarray, steps: int = 40
 
 
 def _planted(text: str, rng: np.random.Generator) -> tuple[str, list[tuple[int, int]]]:
-    """The text with made-up secrets between its words, and where all its secrets are."""
+    """The text with made-up secrets between its words, and where they are.
+
+    Half of them follow a name that tells what comes, as in ``login: ...``. The others
+    follow any word of the text, stand alone, or begin with a short mark as keys of
+    many services do, so that the field learns their shape as well.
+    """
     letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
     names = ("password", "passwd", "secret", "token", "api_key", "key", "credential", "bearer", "private key", "pwd", "login")
     out, where, size = [], [], 0
-    for i, word in enumerate(re.split(r"(\s+)", text)):
+    words = re.split(r"(\s+)", text)
+    for i, word in enumerate(words):
         if i % 2 == 0 and word and rng.random() < 0.01:
             name, joint = names[rng.integers(len(names))], (" = ", ": ", "=", " ", ' "', " is ")[rng.integers(6)]
             alphabet = letters[:62] if rng.random() < 0.5 else letters
             secret = "".join(rng.choice(alphabet, rng.integers(16, 48)))
-            lead = f"{name}{joint}"
+            form = rng.random()
+            lead = f"{name if form < 0.5 else words[rng.integers(len(words) // 2 + 1) * 2]}{joint}" if form < 0.65 else ""
+            if form > 0.8:
+                secret = "".join(rng.choice(letters[26:52], rng.integers(2, 6))) + "_-"[rng.integers(2)] + secret
             where.append((size + len(lead), size + len(lead) + len(secret)))
             out.append(f"{lead}{secret} ")
             size += len(out[-1])
@@ -178,15 +187,22 @@ def _planted(text: str, rng: np.random.Generator) -> tuple[str, list[tuple[int,
 
 
 def train(docs: DataFrame, max_rows: int = TRAINING_ROWS, seed: int = 5) -> Field:
-    """Fit the random field on at most ``max_rows`` documents, chosen by a hash of their id."""
-    ids = docs.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    chosen = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select(F.coalesce("text", F.lit("")).alias("text"))
-    rows = sorted(chosen.toLocalIterator())
+    """Fit the random field on at most ``max_rows`` documents, chosen by a hash of their id.
+
+    Only texts of up to TRAINING_BYTES are learned from, one for each id. Without any, nothing is tagged.
+    """
+    known = docs.select(F.col("doc_id").alias("_id"), "text").where((F.octet_length("text") <= TRAINING_BYTES) & F.col("_id").isNotNull())
+    ids = known.select("_id").distinct().orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
+    chosen = known.join(F.broadcast(ids), "_id").groupBy("_id").agg(F.min("text").alias("text"))
+    return learn([row["text"] for row in sorted(chosen.toLocalIterator())], seed)
+
+
+def learn(found: list[str], seed: int = 5) -> Field:
+    """Fit the random field on texts that get made-up secrets."""
     rng = np.random.default_rng(seed)
     texts, secret = [], []
-    for row in rows:
-        text, planted = _planted(row.text, rng)
+    for text in found:
+        text, planted = _planted(text, rng)
         known = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         texts.append(text)
         secret.append(planted + known + [(s, e) for s, k, e in pattern_spans(text) if k])
@@ -198,9 +214,9 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS, seed: int = 5) -> Fiel
     tag = np.zeros(len(start), np.int64)
     for i, found in enumerate(secret):
         low, high = np.searchsorted(owner, [i, i + 1])
-        at = points[start[low:high]] - points[bounds[i]]
-        for s, e in found:
-            hit = low + np.arange(*np.searchsorted(at, [s, e]))
+        first, last = (points[x[low:high]] - points[bounds[i]] for x in (start, end))
+        for s, e in found:  # every token that shares a character with the secret
+            hit = low + np.arange(np.searchsorted(last, s, side="right"), np.searchsorted(first, e))
             tag[hit] = INSIDE
             tag[hit[:1]] = BEGIN
     return fit(features, owner, tag)
