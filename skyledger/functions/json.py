@@ -7,7 +7,8 @@ every value, so all of this stays in built-in, code-generated expressions:
 
 * ``try_parse_json`` rejects single quotes and ``NaN``, but stops after the
   first value. The text is therefore parsed as the first element of an array
-  whose second is a fixed word: that word is only found if nothing else follows.
+  whose second is the text's hash: it is only found there if nothing else
+  follows, and no text can hold its own hash.
 * ``schema_of_variant`` names a member's JSON type, which decides whether the
   value fits the declared column.
 """
@@ -18,9 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Follows every parsed text; no message holds it.
-_END = "b1f6d0c27a944e0f"
-
 # JSON text of an array whose elements are all integers or null.
 _INTEGER_ARRAY = r"^\[((-?[0-9]+|null)(,(-?[0-9]+|null))*)?\]$"
 
@@ -37,15 +35,15 @@ def parse_strict(text: Column) -> Column:
     ``NaN``, trailing text and empty text all give null. A
     document that is JSON ``null`` gives a variant null, not SQL null.
     """
-    return _document(_wrapped(text))
+    return _document(_wrapped(text), text)
 
 
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
-def _document(wrapped: Column) -> Column:
-    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _END, F.variant_get(wrapped, "$[0]", "variant"))
+def _document(wrapped: Column, text: Column) -> Column:
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -57,7 +55,7 @@ def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     """
     wrapped = f"_{out}_wrapped"
     staged = df.withColumn(wrapped, _wrapped(F.col(text)))
-    return staged.withColumn(out, _document(F.col(wrapped))).drop(wrapped)
+    return staged.withColumn(out, _document(F.col(wrapped), F.col(text))).drop(wrapped)
 
 
 def is_object(doc: Column) -> Column:

@@ -55,10 +55,10 @@ def read_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, table_path(tables_dir, STORED_TABLE))
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType, kind: str = "parquet") -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: T.StructType, kind: str = "parquet", **options: str) -> DataFrame:
     """What jobs have written at ``path`` so far; no rows before the first write."""
     try:
-        return spark.read.schema(schema).format(kind).load(path)
+        return spark.read.schema(schema).format(kind).options(**options).load(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)

@@ -24,16 +24,13 @@ from skyledger.operators import markers as K
 from skyledger.operators import messages as M
 from skyledger.operators.stats import COUNTRY
 from skyledger.schemas import HISTORY_SCHEMA, STATE_COLUMNS, STORED_KEY, STORED_SCHEMA
+from skyledger.sinks.appended import BATCH, DAY, RUN, read_appended
 from skyledger.sinks.files import utc_date, utc_date_of_epoch
 from skyledger.sinks.jdbc import append_new_keys_jdbc
 from skyledger.sources.tables import read_stored, read_written
 from skyledger.sources.topics import read_topic_stream
 
-BATCH = "batch_id"
-RUN = "run_id"
 EMITTED = "emitted_at"
-# UTC day of a row's position time, by which appended rows are partitioned.
-DAY = "position_day"
 # Start of the last day, in epoch seconds: 2099-12-31.
 LAST_DAY = 4102358400
 WATERMARK = "1 minute"
@@ -193,7 +190,8 @@ class IngestTables:
 
     ``stored`` lists folders whose union is the stored table as it was;
     ``appended`` is where this job appends (partitioned by day of position,
-    query and batch) and is part of the stored table too. ``classified`` keeps
+    query and batch) and is part of the stored table too; ``sinks.appended``
+    merges its files once a day is closed. ``classified`` keeps
     every record of every batch with its reason, split by status; its rejected
     side is the quarantine (see ``read_quarantine``).
     """
@@ -213,12 +211,6 @@ def position_day() -> Column:
     return utc_date_of_epoch(F.greatest(F.lit(0), F.least(F.col("time_position"), F.lit(LAST_DAY))))
 
 
-def read_appended(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
-    """Rows appended at ``path`` with their day, query and batch; none before the first append."""
-    keys = [T.StructField(DAY, T.DateType()), T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
-    return read_written(spark, path, T.StructType(row_schema.fields + keys))
-
-
 def earlier_rows(appended: DataFrame, days: list[Row], run: str, batch_id: int) -> DataFrame:
     """Appended rows of all other batches on the given days; other days' folders are not read."""
     return appended.where(F.col(DAY).isin([d[DAY] for d in days]) & _other_batches(run, batch_id))
@@ -229,7 +221,7 @@ def _append_to_folder(rows: DataFrame, path: str, row_schema: T.StructType, stor
     """Append rows whose key neither ``stored`` nor another batch at ``path`` holds."""
     spark = rows.sparkSession
     bounds = (min(d["low"] for d in days), max(d["high"] for d in days)) if days else None
-    earlier = earlier_rows(read_appended(spark, path, row_schema), days, run, batch_id)
+    earlier = earlier_rows(read_appended(spark, path, row_schema, [d[DAY] for d in days]), days, run, batch_id)
     for keys in [*stored, earlier]:
         rows = M.new_keys_only(rows, keys, bounds)
     # Files sorted by time_position give row-group statistics that let later
@@ -348,7 +340,7 @@ def fan_out_batch(batch: DataFrame, batch_id: int, tables: FanOutTables, run: st
         _append_to_folder(rows, tables.analytics, HISTORY_SCHEMA, [], days, run, batch_id)
     finally:
         first.unpersist()
-    written = read_appended(spark, tables.analytics, HISTORY_SCHEMA).where((F.col(RUN) == run) & (F.col(BATCH) == batch_id))
+    written = read_appended(spark, tables.analytics, HISTORY_SCHEMA, [d[DAY] for d in days]).where((F.col(RUN) == run) & (F.col(BATCH) == batch_id))
     (
         written.drop(DAY)
         .withColumn("date", utc_date("fetch_time"))

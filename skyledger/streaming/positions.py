@@ -95,7 +95,7 @@ def publish_processed_batch(batch: DataFrame, batch_id: int, published: str, cla
     rows = rows.withColumn("value", encode_json([*STATE_COLUMNS, "fetch_time"]))
     _append_to_folder(rows, published, PROCESSED_SCHEMA, [], days, run, batch_id)
     if publish:
-        new = read_appended(spark, published, PROCESSED_SCHEMA).where(F.col(DAY).isin([d[DAY] for d in days]) & (F.col(RUN) == run) & (F.col(BATCH) == batch_id))
+        new = read_appended(spark, published, PROCESSED_SCHEMA, [d[DAY] for d in days]).where((F.col(RUN) == run) & (F.col(BATCH) == batch_id))
         publish(new.select("value"))
 
 

@@ -103,10 +103,11 @@ def test_values_keep_to_their_json_type(spark):
 
 
 def test_parse_takes_one_whole_document(spark):
-    texts = ['{"a": 1}', '{"a": 1}]', '{"a": 1}] junk', '{"a": 1} x', '{"a": 1}, 2', '{"a": 1, "a": 2}', "{'a': 1}", "", "null", None]
+    texts = ['{"a": 1}', '{"a": 1}]', '{"a": 1}] junk', '{"a": 1} x', '{"a": 1}, 2', '{"a": 1, "a": 2}', "{'a': 1}", "", "null", None,
+             '{"a": 1}, "b1f6d0c27a944e0f"', '{"a": 1}, "b1f6d0c27a944e0f"] x', '{"a": 1}, 42]']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     parsed = J.with_parsed(rows, "text", "doc").select("i", F.to_json("doc").alias("json")).collect()
-    assert {r.i: r.json for r in parsed} == {0: '{"a":1}', 5: '{"a":2}', 8: "null"} | dict.fromkeys((1, 2, 3, 4, 6, 7, 9))
+    assert {r.i: r.json for r in parsed} == {0: '{"a":1}', 5: '{"a":2}', 8: "null"} | dict.fromkeys((1, 2, 3, 4, 6, 7, 9, 10, 11, 12))
 
 
 def test_labels_pad_by_character(spark):
