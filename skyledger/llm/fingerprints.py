@@ -28,6 +28,8 @@ MARKS = 4
 _HEX = 6
 #: Length of inner spans, how many hashes of them are kept, and hexadecimal digits for each.
 INNER, KEPT, _INNER_HEX = 12, 32, 12
+#: Bytes of text in a range of rows, on average, at most.
+RANGE_BYTES = 128_000_000
 
 
 class _Powers:
@@ -139,34 +141,39 @@ def likeness(one: str, other: str) -> float:
     return ends if 2 * ends >= inside else inside
 
 
-def with_next(docs: DataFrame) -> DataFrame:
+def with_next(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Rows (place, copied, doc_id, text) so laid out that each text's successor follows it.
 
-    The order is by descending doc_id (nulls last), then by text hash. Rows are
-    dealt into ranges of ids; the first row of each range is copied to the end of
-    the range before it, and that of the first range to the end of the last.
+    The order is by descending doc_id (nulls last), then by text hash. Rows are dealt
+    into ranges of ids, those without an id into ranges of hashes, one range a task and
+    more of them the more text there is. The first row of each range is copied to the
+    end of the range before it, and that of the first range to the end of the last.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // range_bytes))
     cuts = np.unique(np.array(rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)))
 
     @F.arrow_udf("int")
     def place_of(doc_id: pa.Array) -> pa.Array:
         return _places(doc_id, cuts)
 
-    placed = rows.withColumn("place", F.coalesce(place_of("doc_id"), F.lit(len(cuts) + 1)))
-    heads = placed.groupBy("place").agg(F.max("doc_id").alias("head")).orderBy("place").collect()
-    before = [(h.place, h.head, heads[i - 1].place) for i, h in enumerate(heads)]
-    ends = spark.createDataFrame(before, "place int, head long, before int")
-    copies = placed.join(F.broadcast(ends.withColumnRenamed("place", "own")),
-                         (F.col("place") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("head")), "left")
-    places = F.when(F.col("own").isNull(), F.array(F.struct(F.col("place"), F.lit(False).alias("copied")))).otherwise(
-        F.array(F.struct(F.col("place"), F.lit(False).alias("copied")),
-                F.struct(F.col("before").alias("place"), F.lit(True).alias("copied"))))
-    return (copies.select(F.explode(places).alias("at"), "doc_id", "text").select("at.*", "doc_id", "text")
-            .repartition(parts, "place")
-            .sortWithinPartitions("place", "copied", F.desc_nulls_last("doc_id"), F.xxhash64("text")))
+    code = F.xxhash64("text")
+    of_hash = F.floor((code / F.lit(2.0 ** 64) + 0.5) * parts).cast("int") + len(cuts) + 1
+    # The first row of a range has the largest of these.
+    first = F.struct("doc_id", F.bitwise_not(code).alias("code"))
+    placed = rows.withColumn("own", F.coalesce(place_of("doc_id"), of_hash))
+    heads = placed.groupBy("own").agg(F.max(first).alias("head")).orderBy("own").collect()
+    ranges = [(h.own, i, (i - 1) % len(heads), h.head) for i, h in enumerate(heads)]
+    ends = spark.createDataFrame(ranges, "own int, place int, before int, head struct<doc_id: long, code: long>")
+    here = F.struct("place", F.lit(False).alias("copied"))
+    there = F.struct(F.col("before").alias("place"), F.lit(True).alias("copied"))
+    places = F.when(F.col("head").eqNullSafe(first), F.array(here, there)).otherwise(F.array(here))
+    return (placed.join(F.broadcast(ends), "own")
+            .select(F.explode(places).alias("at"), "doc_id", "text").select("at.*", "doc_id", "text")
+            .repartitionById(max(len(heads), 1), "place")
+            .sortWithinPartitions("place", "copied", F.desc_nulls_last("doc_id"), code))
 
 
 def _places(doc_id: pa.Array, cuts: np.ndarray) -> pa.Array:
@@ -175,7 +182,7 @@ def _places(doc_id: pa.Array, cuts: np.ndarray) -> pa.Array:
     return pa.array((len(cuts) - np.searchsorted(cuts, value)).astype(np.int32), mask=np.asarray(doc_id.is_null()))
 
 
-def compare_with_next(docs: DataFrame, edit) -> DataFrame:
+def compare_with_next(docs: DataFrame, edit, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """For every text: itself after ``edit(text, next text)``, and three fingerprints compared.
 
     Returns doc_id, n_chars, edited_text, fingerprint, edited_fingerprint,
@@ -204,7 +211,7 @@ def compare_with_next(docs: DataFrame, edit) -> DataFrame:
                 held = None if copied else (place, doc_id, text, mark)
         yield _batch(out)
 
-    return with_next(docs).mapInArrow(run, ", ".join(f"{n} {t}" for n, t, _ in _COLUMNS))
+    return with_next(docs, range_bytes).mapInArrow(run, ", ".join(f"{n} {t}" for n, t, _ in _COLUMNS))
 
 
 _COLUMNS = [("doc_id", "long", pa.int64()), ("n_chars", "long", pa.int64()), ("edited_text", "string", pa.string()),
