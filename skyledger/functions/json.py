@@ -8,7 +8,7 @@ every value, so all of this stays in built-in, code-generated expressions:
 * ``try_parse_json`` rejects single quotes and ``NaN``, but stops after the
   first value. The text is therefore parsed as the first element of an array
   whose second is the text's hash: it is only found there if nothing else
-  follows, and no text can hold its own hash.
+  follows. To imitate that, a text would have to hold its own hash.
 * ``schema_of_variant`` names a member's JSON type, which decides whether the
   value fits the declared column.
 """
