@@ -55,8 +55,8 @@ def airfield_places(reports: DataFrame, reach_km: float = REACH_KM) -> DataFrame
     nodes = places.groupBy("node").agg(F.min(F.struct("latitude", "longitude")).alias("p")).select("node", "p.latitude", "p.longitude")
     apart = distance_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
     # Two cells may hold places within reach if the chosen ones are up to two cell diagonals further apart.
-    near = near_pairs(nodes, nodes, space, [reach_km + 4 * side] * 3).where("a.node < b.node").select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), apart.alias("km"))
+    near = near_pairs(nodes, space, [reach_km + 4 * side] * 3).select(
+        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"), apart.alias("km"))
     near = written(near.where(F.col("km") <= reach_km + 4 * side), "near-cells")
     sure = near.where(F.col("km") <= reach_km).select("a", "b")
     roots = connected(sure)

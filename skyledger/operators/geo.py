@@ -40,28 +40,38 @@ def _touched(value: Column, reach: float, size: float) -> Column:
     return F.array_distinct(F.array(F.floor((value - reach) / size), F.floor((value + reach) / size)))
 
 
+#: Side of a cell in reaches. A point is copied to each cell that it reaches into, which are few if cells are large.
+CELL_SIDE = 6
 #: Points of one cell that are kept together when cells are joined; denser cells are split.
 CELL_ROWS = 2_000
 
 
-def near_pairs(points: DataFrame, other: DataFrame, values: list[Column], reach: list[float],
-               cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Candidate pairs ``a`` (row of ``points``) and ``b`` (row of ``other``) that are within ``reach`` along every axis.
-
-    ``values`` are columns of both inputs. Every such pair comes once; the caller
-    tests the exact distance. The rows of a cell with more than ``cell_rows`` points are
-    split over several keys, each of which meets all points that look into the cell.
-    """
-    sizes = [2 * r for r in reach]
-    placed = other.select(F.struct("*").alias("b"), cell(values, sizes).alias("cell"))
-    dense = (placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cell_rows)
-             .select("cell", F.ceil(F.col("n") / cell_rows).cast("int").alias("splits")))
+def looks(points: DataFrame, values: list[Column], reach: list[float], sizes: list[float]) -> DataFrame:
+    """Each row of ``points`` as ``a`` with every ``cell`` it looks into: its own (``inside``) and those after it that it reaches."""
     names = [f"c{i}" for i in range(len(values))]
-    looking = points.select(F.struct("*").alias("a"), *(_touched(*x).alias(n) for n, *x in zip(names, values, reach, sizes)))
+    found = points.select(F.struct("*").alias("a"), cell(values, sizes).alias("own"),
+                          *(_touched(*x).alias(n) for n, *x in zip(names, values, reach, sizes)))
     for name in names:
-        looking = looking.withColumn(name, F.explode(name))
-    looking = looking.select("a", F.struct(*names).alias("cell"))
+        found = found.withColumn(name, F.explode(name))
+    found = found.select("a", F.struct(*names).alias("cell"), "own").where("cell >= own")
+    return found.select("a", "cell", (F.col("cell") == F.col("own")).alias("inside"))
+
+
+def near_pairs(points: DataFrame, values: list[Column], reach: list[float], cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Candidate pairs ``a`` and ``b`` of different rows of ``points`` that are within ``reach`` along every axis.
+
+    ``points`` are distinct rows and ``values`` their place on each axis. Every such pair
+    comes once, in either order; the caller tests the exact distance. Of two cells only
+    the points of one look into the other. The rows of a cell with more than ``cell_rows``
+    points are split over several keys, each of which meets all points that look into the cell.
+    """
+    sizes = [CELL_SIDE * r for r in reach]
+    placed = points.select(F.struct("*").alias("b"), cell(values, sizes).alias("cell"))
+    # At most one row for every cell_rows points, so it is small enough to go to every task.
+    dense = F.broadcast(placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cell_rows)
+                        .select("cell", F.ceil(F.col("n") / cell_rows).cast("int").alias("splits")))
     splits = F.coalesce("splits", F.lit(1))
     placed = placed.join(dense, "cell", "left").select("b", "cell", F.pmod(F.xxhash64("b"), splits).cast("int").alias("split"))
-    looking = looking.join(dense, "cell", "left").select("a", "cell", F.explode(F.sequence(F.lit(0), splits - 1)).alias("split"))
-    return looking.join(placed, ["cell", "split"]).select("a", "b")
+    looking = looks(points, values, reach, sizes).join(dense, "cell", "left").select(
+        "a", "inside", "cell", F.explode(F.sequence(F.lit(0), splits - 1)).alias("split"))
+    return looking.join(placed.hint("merge"), ["cell", "split"]).where("not inside or a < b").select("a", "b")

@@ -76,6 +76,14 @@ def test_close_approaches(archive, monkeypatch, cell_rows):
     assert brute.same(got, want) and want
 
 
+def test_few_copies_of_each_position_are_compared(made_up):
+    points = approaches.airborne_positions(made_up)
+    values = [*geo.axes(points.latitude, points.longitude), points.time_position, points.baro_altitude]
+    reach = [50.0, 50.0, 50.0, 60, 3000.0]
+    copies = geo.looks(points, values, reach, [geo.CELL_SIDE * r for r in reach])
+    assert copies.where("inside").count() == points.count() <= copies.count() <= 4 * points.count()
+
+
 def test_airfields_and_routes(archive):
     df, rows = archive
     got = {(r.latitude, r.longitude): tuple(r[2:]) for r in airfields.airfields(df).collect()}
