@@ -17,6 +17,11 @@ from skyledger.session import written
 REACH_KM = 2.0
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that sends neither side through the driver: both grow with the archive, and their files look small."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """node and ``root``, the smallest node that links (a, b) lead to, of every node in a link.
 
@@ -30,9 +35,9 @@ def connected(links: DataFrame) -> DataFrame:
         seen = now
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        hung = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        hung = _joined(both, least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = hung.groupBy("u").agg(F.min("v").alias("m"))
-        rest = hung.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        rest = _joined(hung, least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = written(rest.union(least).where("u != v").distinct(), "links")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
 
@@ -61,16 +66,16 @@ def airfield_places(reports: DataFrame, reach_km: float = REACH_KM) -> DataFrame
     sure = near.where(F.col("km") <= reach_km).select("a", "b")
     roots = connected(sure)
     root_of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-    doubt = near.where(F.col("km") > reach_km).join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+    doubt = _joined(_joined(near.where(F.col("km") > reach_km), root_of("a"), "a", "left"), root_of("b"), "b", "left")
     doubt = doubt.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
     own = lambda side: places.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("latitude", "longitude")))
     exact = distance_km(F.col("a_latitude"), F.col("a_longitude"), F.col("b_latitude"), F.col("b_longitude"))
-    more = written(doubt.join(own("a"), "a").join(own("b"), "b").where(exact <= reach_km).select("a", "b").distinct(), "cell-links")
+    more = written(_joined(_joined(doubt, own("a"), "a"), own("b"), "b").where(exact <= reach_km).select("a", "b").distinct(), "cell-links")
     if not more.isEmpty():
         roots = connected(sure.union(more))
-    known = places.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = _joined(places, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     southern = known.groupBy("root").agg(F.min(F.struct("latitude", "longitude")).alias("airfield"))
-    return known.join(southern, "root").select("latitude", "longitude", "reports", "airfield")
+    return _joined(known, southern, "root").select("latitude", "longitude", "reports", "airfield")
 
 
 def airfields(history: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
@@ -78,8 +83,8 @@ def airfields(history: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     reports = ground_reports(history)
     places = written(airfield_places(reports, reach_km), "airfield-places")
     sizes = places.groupBy("airfield").agg(F.count(F.lit(1)).alias("positions"), F.sum("reports").alias("reports"))
-    seen = reports.distinct().join(places, ["latitude", "longitude"]).groupBy("airfield").agg(F.count_distinct("icao24").alias("aircraft"))
-    return sizes.join(seen, "airfield").select("airfield.latitude", "airfield.longitude", "positions", "reports", "aircraft")
+    seen = _joined(reports.distinct(), places, ["latitude", "longitude"]).groupBy("airfield").agg(F.count_distinct("icao24").alias("aircraft"))
+    return _joined(sizes, seen, "airfield").select("airfield.latitude", "airfield.longitude", "positions", "reports", "aircraft")
 
 
 def routes(found: DataFrame, places: DataFrame) -> DataFrame:

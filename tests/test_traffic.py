@@ -84,6 +84,15 @@ def test_few_copies_of_each_position_are_compared(made_up):
     assert copies.where("inside").count() == points.count() <= copies.count() <= 4 * points.count()
 
 
+def test_growing_tables_stay_off_the_driver(made_up, monkeypatch):
+    plans, write = {}, airfields.written
+    monkeypatch.setattr(airfields, "written", lambda df, job: plans.setdefault(job, []).append(df) or write(df, job))
+    found = [airfields.airfields(made_up)]
+    # Near cells are found with a broadcast of the few dense ones.
+    found += [df for job, written in plans.items() if job != "near-cells" for df in written]
+    assert plans["links"] and not any("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in found)
+
+
 def test_airfields_and_routes(archive):
     df, rows = archive
     got = {(r.latitude, r.longitude): tuple(r[2:]) for r in airfields.airfields(df).collect()}
