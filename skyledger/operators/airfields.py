@@ -94,8 +94,8 @@ def routes(found: DataFrame, places: DataFrame) -> DataFrame:
     or ends elsewhere has an unknown (null) airfield there.
     """
     at = lambda end, name: places.select(F.col("latitude").alias(f"{end}_latitude"), F.col("longitude").alias(f"{end}_longitude"), F.col("airfield").alias(name))
-    known = found.join(at("start", "from"), ["start_latitude", "start_longitude"], "left").join(
-        at("end", "to"), ["end_latitude", "end_longitude"], "left")
+    known = _joined(found, at("start", "from"), ["start_latitude", "start_longitude"], "left")
+    known = _joined(known, at("end", "to"), ["end_latitude", "end_longitude"], "left")
     minutes = (F.unix_seconds("end_time") - F.unix_seconds("start_time")) / 60
     return known.groupBy("from", "to").agg(F.count(F.lit(1)).alias("flights"), F.count_distinct("icao24").alias("aircraft"),
                                            F.avg(minutes).alias("mean_minutes")).select(

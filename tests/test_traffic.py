@@ -87,7 +87,8 @@ def test_few_copies_of_each_position_are_compared(made_up):
 def test_growing_tables_stay_off_the_driver(made_up, monkeypatch):
     plans, write = {}, airfields.written
     monkeypatch.setattr(airfields, "written", lambda df, job: plans.setdefault(job, []).append(df) or write(df, job))
-    found = [airfields.airfields(made_up)]
+    places = airfields.airfield_places(airfields.ground_reports(made_up))
+    found = [airfields.airfields(made_up), airfields.routes(flights.flights(made_up), places)]
     # Near cells are found with a broadcast of the few dense ones.
     found += [df for job, written in plans.items() if job != "near-cells" for df in written]
     assert plans["links"] and not any("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in found)
