@@ -1,10 +1,12 @@
 """Document quality by pairwise ranking.
 
 A Bradley-Terry model gives every text a score such that the better of two texts is
-preferred with the logistic probability of the difference of their scores. It is
-learned from pairs of a good and a bad text by logistic loss on the differences of
-their features. The scores only rank, so the line between good and bad is a
-quantile: as large a share of the labelled texts falls below it as is labelled bad.
+preferred with a probability that grows with the difference of their scores. It is
+learned from all pairs of a good and a bad labelled text, by exponential loss on the
+differences: exp(bad - good), summed over all pairs, is the product of one sum over
+the bad texts and one over the good ones, so each pass reads every text once. The
+scores only rank, so the line between good and bad is a quantile: as large a share of
+the labelled texts falls below it as is labelled bad.
 
 Features describe the form of a text (signs, capitals, repetition, length of words
 and lines), not its words, so that they hold for every language and subject.
@@ -12,6 +14,7 @@ and lines), not its words, so that they hold for every language and subject.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import LOWER, SPACES, map_texts, mix, span_hashes, spans, text_bytes
+from skyledger.llm.batches import LOWER, SPACES, map_texts, mix, span_hashes, spans, text_bytes, write_table
 
-#: Labelled rows that a model is fitted on at most, whatever the size of the corpus.
-TRAINING_ROWS = 20_000
-#: Pairs of a good and a bad text that are compared.
-PAIRS = 60_000
 #: Steps that each measure is cut into, at quantiles of the labelled texts.
 STEPS = 12
+#: What squared weights cost, against the mean loss of a pair.
+PENALTY = 1 / 30_000
+#: Passes over the labelled texts at most; some 12 are needed.
+PASSES = 40
+#: Weights are multiples of 1 / GRAIN, so that equal scores can be counted.
+GRAIN = 1024
 #: The score of a text on the line between good and bad.
 LINE = 0.3
 
@@ -38,7 +43,7 @@ _STOPS[list(b".!?")] = True
 
 
 class Model(NamedTuple):
-    """Cuts between the steps of each measure, the weight of every step, and the score on the line."""
+    """Levels that end the steps of each measure, the weight of every step, and the score on the line."""
 
     cuts: np.ndarray
     weights: np.ndarray
@@ -83,65 +88,108 @@ def measures(texts: pa.Array) -> np.ndarray:
     ])
 
 
+def _levels(found: np.ndarray) -> np.ndarray:
+    """Measures as whole numbers in the same order, 512 for each doubling."""
+    return found.astype(np.float32).view(np.int32) >> 14
+
+
 def _steps(found: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """The number of the step that each measure of each text falls into."""
-    return np.stack([np.searchsorted(c, f, side="left") for c, f in zip(cuts, found.T)], axis=1)
+    return np.stack([np.searchsorted(c, f, side="left") for c, f in zip(cuts, _levels(found).T)], axis=1)
 
 
 def _sums(steps: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights[np.arange(steps.shape[1]), steps].sum(axis=1)
 
 
-def fit(found: np.ndarray, good: np.ndarray, pairs: int = PAIRS, l2: float = 2.0, seed: int = 5) -> Model:
-    """Learn from the measures of labelled texts. Without both kinds of text, all score alike and pass."""
-    some = found if len(found) else np.zeros((1, measures(pa.array([""])).shape[1]))
-    cuts = np.quantile(some, np.arange(1, STEPS) / STEPS, axis=0).T
-    weights = np.zeros((len(cuts), STEPS))
-    if len(found) == 0 or good.all() or not good.any():
-        return Model(cuts, weights, 0.0)
-    steps = _steps(found, cuts)
-    chance = np.random.default_rng(seed)
-    better, worse = (chance.choice(np.flatnonzero(kind), pairs) for kind in (good, ~good))
-    place = steps + np.arange(len(cuts)) * STEPS
-    w = np.zeros(weights.size)
-    for _ in range(12):  # Newton steps on the logistic loss of the differences
-        gradient, curve = -l2 * w, l2 * np.eye(len(w))
-        for at in range(0, pairs, 10_000):
-            a, b = place[better[at:at + 10_000]], place[worse[at:at + 10_000]]
-            differ = np.zeros((len(a), len(w)))
-            rows = np.arange(len(a))[:, None]
-            differ[rows, a] += 1
-            differ[rows, b] -= 1
-            doubt = 1 / (1 + np.exp(np.clip(differ @ w, -35, 35)))
-            gradient += differ.T @ doubt
-            curve += differ.T @ (differ * (doubt * (1 - doubt))[:, None])
-        step = np.linalg.solve(curve, gradient)
-        w += step
-        if np.abs(step).max() < 1e-6:
+def _found(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("found").flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def _at_ranks(rows: DataFrame, values: Callable[[np.ndarray], np.ndarray], ranks: np.ndarray) -> np.ndarray:
+    """For each column of whole numbers that ``values`` makes of the measures, those at ``ranks`` among all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, column in enumerate(values(_found(batch)).T):
+                value, n = np.unique(column, return_counts=True)
+                yield pa.record_batch({"i": np.full(len(value), i, np.int32), "value": value.astype(np.int64), "n": n})
+
+    counts = rows.mapInArrow(count, "i int, value long, n long").groupBy("i", "value").agg(F.sum("n").alias("n")).toArrow()
+    which, value, n = (counts.column(c).to_numpy() for c in ("i", "value", "n"))
+    order = np.lexsort((value, which))
+    which, value, n = which[order], value[order], n[order]
+    return np.stack([value[which == i][np.searchsorted(np.cumsum(n[which == i]), ranks, side="right")]
+                     for i in range(which.max() + 1)])
+
+
+def _class_sums(rows: DataFrame, cuts: np.ndarray, weights: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """For bad and for good texts, each weighing exp(score) or exp(-score): their weight,
+    how often each step occurs, and how often each two steps occur together."""
+    size = weights.size
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 1 + size + size * size))
+        for batch in batches:
+            steps, label = _steps(_found(batch), cuts), batch.column("label").to_numpy()
+            has = np.zeros((len(steps), size))
+            has[np.arange(len(steps))[:, None], steps + np.arange(len(cuts)) * STEPS] = 1
+            weigh = np.exp(np.where(label == 1, -1, 1) * _sums(steps, weights))
+            for kind in (0, 1):
+                own, w = has[label == kind], weigh[label == kind]
+                total[kind] += np.concatenate([[w.sum()], w @ own, ((own.T * w) @ own).ravel()])
+        yield pa.record_batch({"total": pa.array([total.ravel()], pa.list_(pa.float64()))})
+
+    parts = rows.mapInArrow(add, "total array<double>").toArrow().column("total").combine_chunks().flatten().to_numpy()
+    return [(t[0], t[1:size + 1], t[size + 1:].reshape(size, size)) for t in parts.reshape(-1, 2, 1 + size + size * size).sum(axis=0)]
+
+
+def fit(rows: DataFrame, penalty: float = PENALTY) -> Model:
+    """Learn from all ``rows`` (label 0/1, found: measures). Without both kinds of text, all score alike and pass."""
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    bad, good = sizes.get(0, 0), sizes.get(1, 0)
+    width = measures(pa.array([""])).shape[1]
+    weights = np.zeros((width, STEPS))
+    if not bad or not good:
+        return Model(np.zeros((width, STEPS - 1), np.int64), weights, 0.0)
+    cuts = _at_ranks(rows, _levels, np.arange(1, STEPS) * (bad + good - 1) // STEPS)
+    least, last = np.inf, weights
+    for _ in range(PASSES):  # Newton steps on the mean loss of all pairs
+        (low, low_has, low_both), (high, high_has, high_both) = _class_sums(rows, cuts, weights)
+        pair = low / bad * high / good
+        loss = pair + penalty / 2 * (weights**2).sum()
+        if loss > least:  # too long a step
+            weights = (weights + last) / 2
+            continue
+        low_has, high_has = low_has / low, high_has / high
+        slope = pair * (low_has - high_has) + penalty * weights.ravel()
+        curve = pair * (low_both / low + high_both / high - np.outer(low_has, high_has) - np.outer(high_has, low_has))
+        step = np.linalg.solve(curve + penalty * np.eye(len(slope)), slope).reshape(weights.shape)
+        least, last, weights = loss, weights, weights - step
+        if np.abs(step).max() < 1e-3:
             break
-    weights = w.reshape(weights.shape)
-    return Model(cuts, weights, float(np.quantile(_sums(steps, weights), 1 - good.mean())))
+    grains = np.rint(weights * GRAIN).astype(np.int64)
+    below, above = _at_ranks(rows, lambda found: _sums(_steps(found, cuts), grains)[:, None], np.array([bad - 1, bad]))[0] / GRAIN
+    return Model(cuts, grains / GRAIN, float(below + (above - below) * good / (bad + good)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
-    """Fit on the texts of ``docs`` that ``labels`` (doc_id, label 0/1) covers.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on all texts of ``docs`` that ``labels`` (doc_id, label 0/1) covers.
 
-    At most ``max_rows`` labelled ids are used, chosen by a hash of the id, so the fit
-    costs the same for every corpus size; of repeated rows with one id, the one with the
-    smallest measures counts. Rows without an id or label are left out.
+    Of repeated rows with one id, the one with the smallest measures counts, and the
+    larger label. Rows without an id or label are left out. Texts are measured where
+    they are, and only their measures are joined with the labels.
     """
-    chosen = (labels.select(F.col("doc_id").alias("_id"), F.col("label").cast("int").alias("_label"))
-              .where("_id is not null and _label in (0, 1)").groupBy("_id").agg(F.max("_label").alias("_label"))
-              .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    known = (labels.select(F.col("doc_id").cast("long").alias("id"), F.col("label").cast("int").alias("label"))
+             .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"id": batch.column("_id"), "label": batch.column("_label"),
-                                "found": pa.array(measures(batch.column("text")).tolist(), pa.list_(pa.float64()))})
+        return pa.record_batch({"id": batch.column("id"),
+                                "found": pa.array(list(measures(batch.column("text"))), pa.list_(pa.float64()))})
 
-    rows = map_texts(texts.select(F.col("_id").cast("long"), "_label", "text"), work, "id long, label int, found array<double>")
-    rows = sorted(rows.groupBy("id").agg(F.min("label").alias("label"), F.min("found").alias("found")).toLocalIterator())
-    return fit(np.array([r["found"] for r in rows]), np.array([r["label"] == 1 for r in rows], bool))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    found = map_texts(texts, work, "id long, found array<double>").groupBy("id").agg(F.min("found").alias("found"))
+    return fit(write_table(found.join(known, "id").select("label", "found"), "ranking-measures"))
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,25 @@ def test_ranking_finds_held_out_junk(spark):
     assert ranking.score(docs.limit(0), model).count() == 0
 
 
+def test_ranking_learns_from_every_pair_of_labelled_texts(spark):
+    chance = random.Random(4)
+    texts = [" ".join(chance.choice(["lora", "mitun", "Ta9", "vo.", "#", "qu"]) for _ in range(chance.randint(3, 12))) for _ in range(21_000)]
+    good = np.array([chance.random() > 0.002 * (1 + 5 * t.count("#")) for t in texts])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([*enumerate(map(int, good))], "doc_id long, label int")
+    model = ranking.train(docs, labels)
+    steps = ranking._steps(ranking.measures(pa.array(texts)), model.cuts)
+    score = ranking._sums(steps, model.weights)
+    # At the least loss of all pairs, its slope is zero for every weight.
+    pairs = np.exp(score[~good][:, None] - score[good])
+    slope = ranking.PENALTY * model.weights
+    for m, k in np.ndindex(slope.shape):
+        has = steps[:, m] == k
+        slope[m, k] += (pairs.sum(axis=1) @ has[~good] - pairs.sum(axis=0) @ has[good]) / pairs.size
+    assert np.abs(slope).max() < 1e-3
+    assert abs((score < model.line).sum() - (~good).sum()) <= (score == model.line).sum()
+
+
 def nodes_by_brute_force(talks):
     """All columns of every node, from each conversation's list of (role, text)."""
     members, ends = defaultdict(list), defaultdict(list)
