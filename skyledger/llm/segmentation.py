@@ -89,19 +89,24 @@ class Lattice:
         self.source = np.concatenate([*source, opening[lacking]])
         self.target = np.concatenate([*target, following[lacking]])
         self.piece = np.concatenate([*piece, np.full(int(lacking.sum()), _BYTES, np.int32)])
+        # Edges come in a few sorted runs, which a stable sort merges; later sorts find them almost in order.
+        order = np.argsort(self.source, kind="stable")
+        self.source, self.target, self.piece = self.source[order], self.target[order], self.piece[order]
         weight = np.where(self.piece == _BYTES, -_RARE, -np.log(np.maximum(self.piece, 1)))
         # Sums over all completions, from the ends of the words towards their beginnings.
         left = end[self.source] - self.source
-        order = np.argsort(left << 32 | self.source)
+        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
         total = np.zeros(len(data) + 1)
         for rows in np.split(order, np.flatnonzero(np.diff(left[order])) + 1) if len(order) else []:
-            from_, first = np.unique(self.source[rows], return_index=True)
+            from_ = self.source[rows]
+            first = np.flatnonzero(np.append(True, from_[1:] != from_[:-1]))
             # A word's last place and the next word's first are one index: an end counts as complete.
-            rest = np.where(self.target[rows] == end[self.source[rows]], 0.0, total[self.target[rows]])
-            total[from_] = np.logaddexp.reduceat(weight[rows] + rest, first)
+            to = self.target[rows]
+            rest = np.where(to == end[from_], 0.0, total[to])
+            total[from_[first]] = np.logaddexp.reduceat(weight[rows] + rest, first)
         rest = np.where(self.target == end[self.source], 0.0, total[self.target])
         chance = np.exp(weight + rest - total[self.source])
-        order = np.argsort(self.source + 0.5 * (1 - np.minimum(chance, 1)))
+        order = np.argsort(self.source + 0.5 * (1 - np.minimum(chance, 1)), kind="stable")
         self.source, self.target, self.piece = self.source[order], self.target[order], self.piece[order]
         self.chance = chance[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(self.source, minlength=len(data)))])
@@ -124,12 +129,16 @@ class Lattice:
         while len(who):
             edge = self.draw(place, _uniform(seed[who] + np.uint64(step)))
             found.append((who, edge))
-            going = self.target[edge] < end[who]
-            who, place, step = who[going], self.target[edge[going]], step + 1
-        if not found:
-            return who, who
-        word, edge = (np.concatenate(x) for x in zip(*found))
-        return edge[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(start))
+            target = self.target[edge]
+            going = target < end[who]
+            who, place, step = who[going], target[going], step + 1
+        size = np.zeros(len(start), np.int64)
+        for who, _ in found:
+            size[who] += 1
+        first, path = np.cumsum(size) - size, np.empty(int(size.sum()), np.int64)
+        for step, (who, edge) in enumerate(found):
+            path[first[who] + step] = edge
+        return path, size
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -175,13 +184,14 @@ def _distinct(lattice: Lattice, rounds: list[tuple[np.ndarray, np.ndarray]], sto
         at = int(parent.branch.argmax())
         word = int(np.searchsorted(np.cumsum(parent.size), at, side="right"))
         place = lattice.source[parent.edge[at]]
-        options = np.arange(lattice.first[place], lattice.first[place + 1])
+        option = int(lattice.first[place])
         used = parent.used.setdefault(at, [int(parent.edge[at])])
-        chance = np.where(np.isin(options, used), 0.0, lattice.chance[options])
+        chance = lattice.chance[option:lattice.first[place + 1]].copy()
+        chance[np.array(used) - option] = 0.0
         draw = lambda i: _uniform(salt(1000 + 4099 * number + i))
         fresh = np.flatnonzero(chance)
         pick = np.searchsorted(np.cumsum(chance[fresh]), draw(0)[0] * chance.sum(), side="right")
-        taken = [int(options[fresh[min(int(pick), len(fresh) - 1)]])]
+        taken = [option + int(fresh[min(int(pick), len(fresh) - 1)])]
         used.append(taken[0])
         left = chance.sum() - lattice.chance[taken[0]]
         mass = parent.before[at] + np.log(left) if left > 1e-12 else -np.inf
@@ -223,11 +233,11 @@ def segment(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samples:
     if words:
         lattice = Lattice(vocabulary, np.frombuffer(b"".join(words), np.uint8), limits)
     keys = mix(keys.astype(np.uint64) + _STEP)
-    number = (np.arange(len(text)) - np.searchsorted(text, text)).astype(np.uint64)
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    number = (np.arange(len(text)) - cuts[text]).astype(np.uint64)
     seed = mix(keys[text] + number)
     rounds = [lattice.paths(limits[which], limits[which + 1], mix(seed + np.uint64(i))) if words else None
               for i in range(samples)]
-    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
     parts = [np.concatenate([[0], np.cumsum(size)])[cuts] for _, size in rounds] if words else []
     out = []
     for i, (low, high) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
