@@ -28,6 +28,18 @@ def test_strict_json_objects(spark):
     assert kept == {0, 1, 2}
 
 
+def test_few_members_are_read_from_the_same_objects(spark):
+    # Made-up texts, most of them deliberately broken or no objects.
+    values = ['{"a": 1, "b": "x"}', "{}", '{"a": null}', '{"a": {"b": 2}} ', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": NaN}', "{'a': 1}",
+              '[{"a": 1}]', "null", "1", "", None, '{"a": 1}]', '{"a": 1', '{"b": [1, 2], "a": 1.5}']
+    records = _records(spark, values)
+    found = []
+    for staged, m in (M.staged_members(M.json_objects(records), ["a", "b"]), M.object_members(records, ["a", "b"])):
+        columns = [f(n) for n in ("a", "b") for f in (lambda n: F.to_json(m.value(n)), m.json_type)]
+        found.append(sorted(map(tuple, staged.select("offset", *columns).collect())))
+    assert found[0] == found[1] and [r[0] for r in found[1]] == [0, 1, 2, 3, 15]
+
+
 def test_callsign_cleaning(spark):
     df = spark.createDataFrame([("FL1     ",), ("\tFL1\n",), ("",), (None,), ("        ",), ("A B",),
                                 (" X\u001c",)], "c string")
